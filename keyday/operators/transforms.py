@@ -51,9 +51,10 @@ def fact_transform_staged(staged: DataFrame, keep: list[str] = ()) -> DataFrame:
     )
 
 
-def users_transform(users: DataFrame) -> DataFrame:
-    """Raw or staged accounts to user-dimension rows."""
+def users_transform(users: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Raw or staged accounts to user-dimension rows (plus any ``keep`` columns)."""
     return users.select(
+        *keep,
         strict_long("id", "user id").alias("user_id"),
         F.col("location").alias("user_location"),
         F.col("name").alias("username"),
@@ -63,9 +64,9 @@ def users_transform(users: DataFrame) -> DataFrame:
     )
 
 
-def places_transform(places: DataFrame) -> DataFrame:
-    """Raw or staged places to place-dimension rows."""
-    return places.select(F.col("id").alias("place_id"), "country", "full_name",
+def places_transform(places: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Raw or staged places to place-dimension rows (plus any ``keep`` columns)."""
+    return places.select(*keep, F.col("id").alias("place_id"), "country", "full_name",
                          "place_type")
 
 
