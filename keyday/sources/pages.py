@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 PAGE_KEYS = ["run_id", "page_no", "keyword", "day"]
 
 
-def flatten_tweets(pages: DataFrame) -> DataFrame:
-    """One row per post element of every page's ``data``."""
-    return pages.select(*PAGE_KEYS, F.inline("data"))
+def flatten_tweets(pages: DataFrame, keep: tuple = ()) -> DataFrame:
+    """One row per post element of every page's ``data`` (plus ``keep`` page columns)."""
+    return pages.select(*PAGE_KEYS, *keep, F.inline("data"))
 
 
 def flatten_users(pages: DataFrame) -> DataFrame:
