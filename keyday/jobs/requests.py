@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyday.functions.columns import id_cast, place_id_extract, strict_long
+from keyday.functions.columns import id_cast, keyword_date_key, place_id_extract, strict_long
 from keyday.operators import search
 from keyday.operators.sentiment import sentiment_scores
 from keyday.operators.sizing import broadcast_if_small
@@ -227,10 +227,9 @@ def verified_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyword_day_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Mean positive and negative sentiment per keyword-day."""
-    b = _batches(spark, folder).select("keyword_date", "id", "text")
-    posts = b.select("id", "text").distinct()
-    scores = sentiment_scores(posts, archive.lexicon(spark, folder), key="id")
-    return (b.select("keyword_date", "id").join(scores, "id")
+    b = _batches(spark, folder).select("keyword", "day", "id", "text")
+    scores = sentiment_scores(b, archive.lexicon(spark, folder), key=["keyword", "day", "id"])
+    return (scores.withColumn("keyword_date", keyword_date_key("keyword", "day"))
             .groupBy("keyword_date").agg(F.count("*").alias("tweets"),
                                          F.avg("pos_score").alias("avg_pos"),
                                          F.avg("neg_score").alias("avg_neg")))

@@ -133,13 +133,14 @@ def keyword_tag(archive: DataFrame, keywords: DataFrame) -> DataFrame:
 def latest_per(df: DataFrame, keys: list[str], ts: str = "collected_at") -> DataFrame:
     """One row per key: the row with the greatest ``ts``.
 
-    An aggregate (not a window) so map-side partial aggregation shrinks a hot
-    key before the shuffle. Rows equal in key and ``ts`` must be copies.
+    A ``row_number() = 1`` window: column pruning passes through it, so only
+    the columns a caller uses are shuffled, and Spark's window group limit
+    keeps one row per key in each map task before the shuffle. Rows equal in
+    key and ``ts`` must be copies.
     """
-    others = [c for c in df.columns if c not in keys]
-    return (df.groupBy(*keys)
-            .agg(F.max_by(F.struct(*others), F.col(ts)).alias("_r"))
-            .select(*keys, "_r.*"))
+    w = Window.partitionBy(*keys).orderBy(F.col(ts).desc())
+    return (df.withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") == 1).drop("_rn"))
 
 
 def first_per(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:

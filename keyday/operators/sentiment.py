@@ -51,18 +51,21 @@ def words_of(text: Column) -> Column:
     return F.filter(stripped, lambda w: F.length(w) >= 2)
 
 
-def sentiment_scores(posts: DataFrame, lexicon: DataFrame, key: str = "tweet_id",
+def sentiment_scores(posts: DataFrame, lexicon: DataFrame, key="tweet_id",
                      text: str = "text") -> DataFrame:
-    """(key, pos_score, neg_score) for every row of ``posts``; no words gives 0, 0.
+    """(key..., pos_score, neg_score) for every row of ``posts``; no words gives 0, 0.
 
-    ``key`` must identify a row of ``posts``.
+    ``key`` (a column name or a list of them) must identify a row of
+    ``posts``. Passing the columns ``posts`` is already hash-partitioned by
+    lets the per-post windows and sums run without another shuffle.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     lex = broadcast_if_small(
         lexicon.select(F.col("token").alias("_lw"), F.col("kind").alias("_kind"),
                        F.col("valence").alias("_val")), 1_000_000)
     t = F.col(text)
     prepared = posts.select(
-        F.col(key),
+        *keys,
         words_of(t).alias("_words"),
         _count_char(F.coalesce(t, F.lit("")), "!").alias("_ex"),
         _count_char(F.coalesce(t, F.lit("")), "?").alias("_qm"),
@@ -70,13 +73,13 @@ def sentiment_scores(posts: DataFrame, lexicon: DataFrame, key: str = "tweet_id"
                  F.exists("_words", _is_caps)
                  & F.exists("_words", lambda w: ~_is_caps(w)))
     words = (prepared
-             .select(key, "_ex", "_qm", "_capdiff",
+             .select(*keys, "_ex", "_qm", "_capdiff",
                      F.posexplode_outer("_words").alias("_pos", "_word"))
              .withColumn("_lw", F.lower("_word"))
              .join(lex, "_lw", "left"))
 
-    w = Window.partitionBy(key).orderBy("_pos")
-    whole = Window.partitionBy(key)
+    w = Window.partitionBy(*keys).orderBy("_pos")
+    whole = Window.partitionBy(*keys)
     kind = F.col("_kind")
     v = F.when(kind == "valence", F.coalesce(F.col("_val"), F.lit(0.0))).otherwise(F.lit(0.0))
     is_val = kind == "valence"
@@ -98,7 +101,7 @@ def sentiment_scores(posts: DataFrame, lexicon: DataFrame, key: str = "tweet_id"
         .when(F.col("_pos") > F.col("_c"), F.col("_v") * AFTER_CONTRAST)
         .otherwise(F.col("_v")))
 
-    sums = scored.groupBy(key).agg(
+    sums = scored.groupBy(*keys).agg(
         F.sum(F.when(F.col("_v") > 0, F.col("_v") + 1)).alias("_p"),
         F.sum(F.when(F.col("_v") < 0, 1 - F.col("_v"))).alias("_n"),
         F.count(F.when(F.col("_word").isNotNull() & (F.col("_v") == 0), 1)).alias("_z"),
@@ -112,7 +115,7 @@ def sentiment_scores(posts: DataFrame, lexicon: DataFrame, key: str = "tweet_id"
     n2 = F.when(n > p, n + amp).otherwise(n)
     total = p2 + n2 + F.col("_z")
     return sums.select(
-        key,
+        *keys,
         F.when(total > 0, F.bround(p2 / total, 3)).otherwise(0.0).alias("pos_score"),
         F.when(total > 0, F.bround(n2 / total, 3)).otherwise(0.0).alias("neg_score"),
     )
