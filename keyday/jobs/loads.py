@@ -90,6 +90,128 @@ GROUP BY r.keyword, r.day
 
 CHECK_LANDED_SQL = CHECK_LOADED_SQL.replace("index_rows", "n_rows")
 
+# Posts each (keyword, day) pair finds, one row per post at its latest fetch.
+_FOUND_SQL = r"""
+WITH kw AS (
+  SELECT keyword, regexp_extract_all(lower(keyword), '[\p{L}\p{Nd}_]+') AS ktoks
+  FROM (SELECT DISTINCT keyword FROM keyword_requests
+        UNION SELECT 'Quorvel' UNION SELECT 'skyrail')
+),
+found AS (
+  SELECT kw.keyword, CAST(substr(t.created_at, 1, 10) AS DATE) AS day, t.*
+  FROM tweet_archive t
+  JOIN kw ON len(kw.ktoks) > 0
+         AND list_has_all(regexp_extract_all(lower(t.text), '[\p{L}\p{Nd}_]+'), kw.ktoks)
+  WHERE t.lang = 'en' AND NOT t.is_retweet AND NOT t.is_reply
+  QUALIFY row_number() OVER (PARTITION BY kw.keyword, t.id ORDER BY t.collected_at DESC) = 1
+),
+prof AS (SELECT DISTINCT id FROM user_archive),
+pl AS (SELECT DISTINCT id FROM place_archive)
+"""
+
+RESTART_LOAD_SQL = _FOUND_SQL + """
+, b AS (SELECT * FROM found WHERE keyword = 'Quorvel' AND day = DATE '2026-03-14')
+SELECT 'fact_tweets' AS table_name, count(*) AS rows FROM b
+UNION ALL SELECT 'mapping_table', count(*) FROM b
+UNION ALL SELECT 'dim_users', count(DISTINCT b.author_id) FROM b JOIN prof ON b.author_id = prof.id
+UNION ALL SELECT 'dim_places', count(DISTINCT b.geo.place_id) FROM b JOIN pl ON b.geo.place_id = pl.id
+"""
+
+KEYWORD_DAY_LOAD_SQL = _FOUND_SQL + """
+, n AS (SELECT least(count(*), 5000) AS n FROM found
+        WHERE keyword = 'Quorvel' AND day = DATE '2026-03-14')
+SELECT 'Quorvel' AS keyword, DATE '2026-03-14' AS day, n AS landed_rows, n AS index_rows,
+       n > 0 AS landed_ok, n > 0 AS loaded_ok
+FROM n
+"""
+
+BACKFILL_SQL = _FOUND_SQL + """
+, req AS (
+  SELECT keyword, day, max(max_page) AS max_page FROM keyword_requests
+  WHERE day >= DATE '2026-03-09' AND day < DATE '2026-03-15' GROUP BY keyword, day
+),
+n AS (
+  SELECT r.keyword, r.day, least(count(f.id), r.max_page * 100) AS n
+  FROM req r LEFT JOIN found f ON f.keyword = r.keyword AND f.day = r.day
+  GROUP BY r.keyword, r.day, r.max_page
+)
+SELECT keyword, day, n AS landed_rows, n AS index_rows, n > 0 AS ok FROM n
+"""
+
+LAKE_WRITE_SQL = _FOUND_SQL + """
+, req AS (SELECT DISTINCT keyword, day FROM keyword_requests),
+b AS (SELECT f.* FROM found f JOIN req r ON f.keyword = r.keyword AND f.day = r.day)
+SELECT 'tweets' AS entity, keyword, day, count(*) AS rows FROM b GROUP BY keyword, day
+UNION ALL
+SELECT 'users', keyword, day, count(DISTINCT author_id) FROM b JOIN prof ON b.author_id = prof.id
+GROUP BY keyword, day
+UNION ALL
+SELECT 'places', keyword, day, count(DISTINCT b.geo.place_id) FROM b
+JOIN pl ON b.geo.place_id = pl.id GROUP BY keyword, day
+"""
+
+STAGE_REPLACE_SQL = _FOUND_SQL + """
+, b AS (SELECT * FROM found WHERE keyword = 'skyrail' AND day = DATE '2026-03-14')
+SELECT 'staging_tweets' AS table_name, count(*) AS rows FROM b
+UNION ALL SELECT 'staging_users', count(DISTINCT b.author_id) FROM b
+          JOIN prof ON b.author_id = prof.id
+UNION ALL SELECT 'staging_places', count(DISTINCT b.geo.place_id) FROM b
+          JOIN pl ON b.geo.place_id = pl.id
+"""
+
+TABLE_APPEND_SQL = "SELECT * FROM tweet_archive"
+
+FACT_INSERT_NEW_SQL = r"""
+WITH kw AS (
+  SELECT DISTINCT regexp_extract_all(lower(keyword), '[\p{L}\p{Nd}_]+') AS ktoks
+  FROM keyword_requests
+),
+m AS (
+  SELECT DISTINCT t.* FROM tweet_archive t JOIN kw
+    ON len(kw.ktoks) > 0
+   AND list_has_all(regexp_extract_all(lower(t.text), '[\p{L}\p{Nd}_]+'), kw.ktoks)
+  WHERE t.lang = 'en' AND NOT t.is_retweet AND NOT t.is_reply
+),
+late AS (
+  SELECT * FROM m WHERE collected_at >= TIMESTAMPTZ '2026-03-15 00:00:00+00'
+    AND id NOT IN (SELECT id FROM m WHERE collected_at < TIMESTAMPTZ '2026-03-15 00:00:00+00')
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY collected_at DESC) = 1
+)
+SELECT CAST(id AS BIGINT) AS tweet_id, possibly_sensitive,
+       strptime(substr(created_at, 1, 19), '%Y-%m-%dT%H:%M:%S') AS dt,
+       geo.place_id AS place_id, CAST(author_id AS BIGINT) AS user_id,
+       coalesce(length(edit_history_tweet_ids[2]) > 0, false) AS is_edited, text,
+       public_metrics.retweet_count AS retweet_cnt, public_metrics.reply_count AS reply_cnt,
+       public_metrics.like_count AS like_cnt, public_metrics.quote_count AS quote_cnt,
+       public_metrics.impression_count AS impression_cnt
+FROM late
+"""
+
+USERS_INSERT_NEW_SQL = """
+SELECT CAST(id AS BIGINT) AS user_id, location AS user_location, name AS username,
+       CASE WHEN verified = false THEN false ELSE true END AS verified, verified_type,
+       description AS user_description
+FROM user_archive
+WHERE collected_at >= TIMESTAMPTZ '2026-03-15 00:00:00+00'
+  AND id NOT IN (SELECT id FROM user_archive
+                 WHERE collected_at < TIMESTAMPTZ '2026-03-15 00:00:00+00')
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY collected_at DESC, name NULLS FIRST,
+        location NULLS FIRST, description NULLS FIRST, verified NULLS FIRST,
+        verified_type NULLS FIRST) = 1
+"""
+
+PLACES_INSERT_NEW_SQL = """
+WITH refs AS (
+  SELECT geo.place_id AS id, min(substr(created_at, 1, 10)) AS first_day
+  FROM tweet_archive WHERE geo.place_id IS NOT NULL GROUP BY 1
+)
+SELECT p.id AS place_id, p.country, p.full_name, p.place_type
+FROM place_archive p JOIN refs r ON p.id = r.id
+WHERE r.first_day >= '2026-03-15'
+QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY p.full_name NULLS FIRST,
+        p.country NULLS FIRST, p.place_type NULLS FIRST) = 1
+"""
+
 
 def _tables(spark: SparkSession, folder: str):
     return (archive.tweets(spark, folder), archive.users(spark, folder),
@@ -97,11 +219,11 @@ def _tables(spark: SparkSession, folder: str):
 
 
 def run_batches(spark: SparkSession, folder: str, requests: DataFrame, work: str,
-                cap: bool = True, stop_after_dimensions: bool = False):
+                cap: bool = True, stop_after_dimensions: bool = False, fresh: bool = True):
     """Collect, land, check, stage and load every request; return
     (lake, warehouse, landed report, failed batches)."""
     tweets, users, places = _tables(spark, folder)
-    lake = Lake(spark, f"{work}/lake")
+    lake = Lake(spark, f"{work}/lake", fresh=fresh)
     wh = Warehouse(spark, f"{work}/warehouse")
     collected = L.collect(tweets, users, places, requests, f"{work}/run", cap=cap)
     L.land(lake, collected, requests)
@@ -159,7 +281,7 @@ def check_landed(spark: SparkSession, folder: str) -> DataFrame:
     reqs = archive.requests(spark, folder)
     tweets, users, places = _tables(spark, folder)
     work = new_work_dir(spark, "check-landed")
-    lake = Lake(spark, f"{work}/lake")
+    lake = Lake(spark, f"{work}/lake", fresh=True)
     L.land(lake, L.collect(tweets, users, places, reqs, f"{work}/run", cap=False), reqs)
     return L.check_landed(lake, reqs)
 
@@ -177,7 +299,7 @@ def lake_write(spark: SparkSession, folder: str) -> DataFrame:
     reqs = archive.requests(spark, folder)
     tweets, users, places = _tables(spark, folder)
     work = new_work_dir(spark, "lake-write")
-    lake = Lake(spark, f"{work}/lake")
+    lake = Lake(spark, f"{work}/lake", fresh=True)
     collected = L.collect(tweets, users, places, reqs, f"{work}/run", cap=False)
     L.land(lake, collected, reqs)
     L.land(lake, collected, reqs)
@@ -199,7 +321,7 @@ def stage_json(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEYWORD,
     """Land one keyword-day, then read its posts back in the staging shape
     under the declared schema (malformed lines fail the read)."""
     work = new_work_dir(spark, "stage-json")
-    lake = Lake(spark, f"{work}/lake")
+    lake = Lake(spark, f"{work}/lake", fresh=True)
     request = _land_batch(spark, folder, lake, keyword, day, f"{work}/run")
     staged = L.stage(lake, request, mode="FAILFAST")["tweets"]
     return staged.select(*[f.name for f in STAGING_TABLES["staging_tweets"].fields])
@@ -208,7 +330,7 @@ def stage_json(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEYWORD,
 def stage_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Stage two batches in turn; the staging tables end up holding the second only."""
     work = new_work_dir(spark, "stage-replace")
-    lake = Lake(spark, f"{work}/lake")
+    lake = Lake(spark, f"{work}/lake", fresh=True)
     wh = Warehouse(spark, f"{work}/warehouse")
     first = _land_batch(spark, folder, lake, "Quorvel", "2026-03-13", f"{work}/run1")
     second = _land_batch(spark, folder, lake, "skyrail", "2026-03-14", f"{work}/run2")
@@ -304,7 +426,7 @@ def restart_load(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEYWOR
     work = new_work_dir(spark, "restart-load")
     run_batches(spark, folder, request, work, cap=False, stop_after_dimensions=True)
     for _ in range(2):
-        run_batches(spark, folder, request, work, cap=False)
+        run_batches(spark, folder, request, work, cap=False, fresh=False)
     wh = Warehouse(spark, f"{work}/warehouse")
     parts = [wh.read(t).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(t).alias("table_name"), "rows")
@@ -325,7 +447,7 @@ def fact_insert_new(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTO
     for part in (matched.where(F.col("collected_at") < t),
                  matched.where(F.col("collected_at") >= t)):
         facts = fact_columns(search.latest_per(part, ["id"])).withColumn("day", F.to_date("dt"))
-        inserted = wh.insert_new("fact_tweets", facts)
+        inserted = wh.insert_new("fact_tweets", facts, return_inserted=True)
     return inserted
 
 
@@ -336,7 +458,8 @@ def users_insert_new(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUT
     wh = Warehouse(spark, new_work_dir(spark, "users-insert-new"))
     for part in (accounts.where(F.col("collected_at") < t),
                  accounts.where(F.col("collected_at") >= t)):
-        inserted = wh.insert_new("dim_users", users_transform(latest_profiles(part)))
+        inserted = wh.insert_new("dim_users", users_transform(latest_profiles(part)),
+                                 return_inserted=True)
     return inserted
 
 
@@ -349,5 +472,6 @@ def places_insert_new(spark: SparkSession, folder: str, first_day: str = "2026-0
     wh = Warehouse(spark, new_work_dir(spark, "places-insert-new"))
     for part in (posts.where(F.col("_d") < first_day), posts.where(F.col("_d") >= first_day)):
         ids = part.where(F.col("id").isNotNull()).select("id").distinct()
-        inserted = wh.insert_new("dim_places", places_transform(known.join(ids, "id")))
+        inserted = wh.insert_new("dim_places", places_transform(known.join(ids, "id")),
+                                 return_inserted=True)
     return inserted

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyday.operators.sizing import broadcast_if_small
 from keyday.schemas import STAGING_TABLES, WAREHOUSE_TABLES
 
 # Tables stored with a ``day`` partition column (the post's UTC creation day).
@@ -94,23 +95,29 @@ class Warehouse:
         cols = [f.name for f in _stored_schema(name).fields]
         self._write(df.select(*cols), name, "append")
 
-    def insert_new(self, name: str, incoming: DataFrame) -> DataFrame:
-        """Insert rows whose key is not stored yet; return the inserted rows.
+    def insert_new(self, name: str, incoming: DataFrame, return_inserted: bool = False):
+        """Insert rows whose key is not stored yet.
 
-        ``incoming`` must already hold one row per key. The new rows are first
-        written to an insert log next to the table (cutting lineage, and
-        keeping an exact record of the load), then appended to the table.
+        ``incoming`` must already hold one row per key. The anti-join reads
+        the table's current files and the append commits new files at job end,
+        so the write never sees its own output. With ``return_inserted`` the
+        new rows are first written to an insert log next to the table (an exact
+        record of the load, also cutting lineage), appended from there, and
+        returned.
         """
         keys = KEYS[name]
         with_day = name in DAY_PARTITIONED
         target = self.read(name, with_day=with_day)
         join_keys = keys + (["day"] if with_day else [])
         if with_day:
-            days = incoming.select("day").distinct()
-            target = target.join(F.broadcast(days), "day", "left_semi")
+            days = broadcast_if_small(incoming.select("day").distinct(), 100_000)
+            target = target.join(days, "day", "left_semi")
         new = incoming.join(target.select(*join_keys), join_keys, "left_anti")
         cols = [f.name for f in _stored_schema(name).fields]
         new = require_keys(new.select(*cols), keys, name)
+        if not return_inserted:
+            self.append(name, new)
+            return None
         log = f"{self.root}/_inserts/{name}-{uuid.uuid4().hex[:12]}"
         new.write.mode("overwrite").parquet(log)
         inserted = self.spark.read.schema(_stored_schema(name)).parquet(log)

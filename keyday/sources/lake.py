@@ -31,9 +31,14 @@ def _with_partitions(schema: T.StructType) -> T.StructType:
 
 
 class Lake:
-    def __init__(self, spark: SparkSession, root: str):
+    """JSON lake under ``root``. ``fresh=True`` says the root was created by
+    this run, so an entity's first write has no older partitions to clear."""
+
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._fresh = fresh
+        self._written: set[str] = set()
 
     def path(self, entity: str) -> str:
         return f"{self.root}/{entity}"
@@ -59,7 +64,9 @@ class Lake:
         (keyword, day) being written; replaces those batches' partitions."""
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("keyword", "day").json(self.path(entity)))
-        self._clear_stale(entity, rows, batches)
+        if not (self._fresh and entity not in self._written):
+            self._clear_stale(entity, rows, batches)
+        self._written.add(entity)
 
     def _clear_stale(self, entity: str, rows: DataFrame, batches: DataFrame) -> None:
         existing = self.read(entity, mode="PERMISSIVE").select(
