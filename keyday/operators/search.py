@@ -22,6 +22,14 @@ from keyday.operators.sizing import bounded_collect, broadcast_if_small
 # lists are matched with a token join instead.
 INLINE_KEYWORD_LIMIT = 512
 
+# Up to this many keywords, rows are first screened with plain substring tests
+# on the lower-cased text, so only candidates pay for tokenization.
+SCREEN_KEYWORD_LIMIT = 64
+
+# Requests spanning up to this many distinct days restrict the archive scan to
+# those days (a pushed creation-time range plus an exact day list).
+INLINE_DAY_LIMIT = 10_000
+
 # Columns a search returns for a post (author id and edit history included,
 # since staging expects them).
 SEARCH_FIELDS = ["id", "author_id", "created_at", "text", "possibly_sensitive",
@@ -49,6 +57,22 @@ def on_day(df: DataFrame, day, col: str = "created_at") -> DataFrame:
     return df.where((F.col(col) >= d.isoformat()) & (F.col(col) < nxt.isoformat()))
 
 
+def on_days(df: DataFrame, days, col: str = "created_at") -> DataFrame:
+    """Rows created on any of ``days`` (UTC calendar days).
+
+    The overall range reaches the Parquet scan as pushed filters; the exact
+    day list is a cheap test on the text's date prefix.
+    """
+    ds = sorted({_as_date(d) for d in days})
+    if not ds:
+        return df.where(F.lit(False))
+    lo, hi = ds[0].isoformat(), (ds[-1] + dt.timedelta(days=1)).isoformat()
+    kept = (F.col(col) >= lo) & (F.col(col) < hi)
+    if len(ds) < (ds[-1] - ds[0]).days + 1:
+        kept = kept & F.substring(F.col(col), 1, 10).isin([d.isoformat() for d in ds])
+    return df.where(kept)
+
+
 def trailing_window(df: DataFrame, as_of: str, hours: int = 24,
                     col: str = "created_at") -> DataFrame:
     """Rows created at or after ``as_of`` minus ``hours``; no upper bound."""
@@ -69,7 +93,24 @@ def keyword_tokens(keywords: DataFrame) -> DataFrame:
             .where(F.size("tokens") > 0))
 
 
+def _screen(specs: list, text_col: str) -> Column:
+    """A necessary condition for any keyword to match: the lower-cased text
+    contains each of the keyword's tokens as a substring. A token of the
+    lower-cased text that equals a keyword token is such a substring, so no
+    match is lost; most non-matching rows skip tokenization."""
+    low = F.lower(F.col(text_col))
+    cond = F.lit(False)
+    for _, toks in specs:
+        every = F.lit(True)
+        for t in toks:
+            every = every & low.contains(t)
+        cond = cond | every
+    return cond
+
+
 def _inline_match(posts: DataFrame, specs: list, text_col: str) -> DataFrame:
+    if len(specs) <= SCREEN_KEYWORD_LIMIT:
+        posts = posts.where(_screen(specs, text_col))
     vocab = sorted({t for _, toks in specs for t in toks})
     hits = F.array_intersect(
         F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(TOKEN_PATTERN), 0),
@@ -160,10 +201,15 @@ def request_posts(archive: DataFrame, requests: DataFrame) -> DataFrame:
     """Archive rows found by each requested keyword-day (repeats kept).
 
     Adds ``keyword`` and ``day``; rows are joined to the requests on
-    (keyword, day) with a size-checked broadcast.
+    (keyword, day) with a size-checked broadcast. When the requests span a
+    bounded number of days, only those days are scanned and matched.
     """
     keys = requests.select("keyword", "day").distinct()
-    matched = match_keywords(searchable(archive), keys.select("keyword"))
+    posts = searchable(archive)
+    days = bounded_collect(keys.select("day").distinct(), INLINE_DAY_LIMIT)
+    if days is not None:
+        posts = on_days(posts, [r.day for r in days if r.day is not None])
+    matched = match_keywords(posts, keys.select("keyword"))
     matched = matched.withColumn("day", day_of("created_at"))
     return matched.join(broadcast_if_small(keys), ["keyword", "day"])
 

@@ -10,6 +10,7 @@ rows fail validation is left out of the load while the others continue.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,8 +61,10 @@ def collect(tweets: DataFrame, users: DataFrame, places: DataFrame, requests: Da
 
     authors = (posts.where(F.col("author_id").isNotNull())
                .select("keyword", "day", F.col("author_id").alias("id")).distinct())
-    profiles = latest_profiles(users).select("id", "name", "location", "description",
-                                             "verified", "verified_type")
+    # Only the run's authors' fetches are ranked, not the whole account archive.
+    wanted = broadcast_if_small(authors.select("id").distinct())
+    profiles = latest_profiles(users.join(wanted, "id", "left_semi")).select(
+        "id", "name", "location", "description", "verified", "verified_type")
     batch_users = authors.join(profiles, "id")
     batch_users.write.mode("overwrite").parquet(f"{work}/collected/users")
 
@@ -135,12 +138,14 @@ def load(wh: Warehouse, staged: dict[str, DataFrame], requests: DataFrame,
     one load, a key seen in several batches keeps the row of the batch that
     comes first (newest day, then keyword position), then the smallest values.
     """
+    spark = wh.spark
+    work = f"{wh.root}/_runs/{uuid.uuid4().hex[:12]}"
     prio = broadcast_if_small(requests.groupBy("keyword", "day").agg(
         F.min("position").alias("_pos")))
     failed = _bad_post_batches(staged["tweets"])
-    failed.write.mode("overwrite").parquet(f"{wh.root}/_failed_batches")
-    failed = wh.spark.read.parquet(f"{wh.root}/_failed_batches")
-    good = {k: v.join(F.broadcast(failed), ["keyword", "day"], "left_anti")
+    failed.write.mode("overwrite").parquet(f"{work}/failed_batches")
+    failed = broadcast_if_small(spark.read.parquet(f"{work}/failed_batches"))
+    good = {k: v.join(failed, ["keyword", "day"], "left_anti")
             .join(prio, ["keyword", "day"]) for k, v in staged.items()}
     order = [F.col("day").desc(), F.col("_pos").asc()]
     batch_cols = ["keyword", "day", "_pos"]
@@ -152,14 +157,17 @@ def load(wh: Warehouse, staged: dict[str, DataFrame], requests: DataFrame,
     if stop_after_dimensions:
         return failed
 
-    facts = fact_transform_staged(good["tweets"], keep=["keyword", "_pos"]).withColumn(
+    # Parse and type the staged posts once; facts and index both read this.
+    typed = fact_transform_staged(good["tweets"], keep=["keyword", "_pos"]).withColumn(
         "day", F.to_date("dt"))
-    facts = one_per_key(facts, ["tweet_id"], order).drop("keyword", "_pos")
+    typed.write.mode("overwrite").parquet(f"{work}/typed_posts")
+    typed = spark.read.parquet(f"{work}/typed_posts")
+
+    facts = one_per_key(typed, ["tweet_id"], order).drop("keyword", "_pos")
     wh.insert_new("fact_tweets", facts)
 
-    index = (fact_transform_staged(good["tweets"], keep=["keyword"])
-             .select("tweet_id", keyword_date_key("keyword", F.to_date("dt")).alias("keyword_date"),
-                     F.to_date("dt").alias("day"))
+    index = (typed.select("tweet_id", keyword_date_key("keyword", "day").alias("keyword_date"),
+                          "day")
              .distinct())
     wh.insert_new("mapping_table", index)
     return failed

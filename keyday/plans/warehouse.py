@@ -63,10 +63,14 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def _write(self, df: DataFrame, name: str, mode: str) -> None:
-        writer = df.write.mode(mode)
         if name in DAY_PARTITIONED:
-            writer = writer.partitionBy("day")
-        writer.parquet(self.path(name))
+            # Rows of one day go to few tasks (a busy day is split by adaptive
+            # execution), so each day folder gets a few right-sized files
+            # instead of one small file per task.
+            df.hint("rebalance", "day").write.mode(mode).partitionBy("day").parquet(
+                self.path(name))
+        else:
+            df.write.mode(mode).parquet(self.path(name))
 
     def create_tables(self, names=None) -> None:
         """Drop and recreate tables, empty, with their fixed columns."""

@@ -62,7 +62,10 @@ class Lake:
     def write(self, entity: str, rows: DataFrame, batches: DataFrame) -> None:
         """Land ``rows`` (with keyword and day columns) for the ``batches``
         (keyword, day) being written; replaces those batches' partitions."""
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # One batch's lines go to few tasks (a large batch is split by
+        # adaptive execution), so a partition holds a few right-sized files.
+        (rows.hint("rebalance", "keyword", "day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy("keyword", "day").json(self.path(entity)))
         if not (self._fresh and entity not in self._written):
             self._clear_stale(entity, rows, batches)
