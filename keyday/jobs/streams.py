@@ -62,7 +62,8 @@ def daily_incremental(spark: SparkSession, folder: str) -> DataFrame:
     for _ in range(2):
         wh = incremental.daily_incremental(
             spark, _source(folder, "tweet_archive"), rows.schema,
-            archive.requests(spark, folder), f"{work}/warehouse", f"{work}/checkpoint")
+            archive.requests(spark, folder), f"{work}/warehouse", f"{work}/checkpoint",
+            users=archive.users(spark, folder), places=archive.places(spark, folder))
     return wh.read("mapping_table").groupBy("keyword_date").agg(
         F.count_distinct("tweet_id").alias("tweets"))
 

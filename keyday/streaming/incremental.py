@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from keyday.functions.columns import id_cast, keyword_date_key
 from keyday.operators import search
-from keyday.operators.transforms import fact_columns
+from keyday.operators.sizing import broadcast_if_small
+from keyday.operators.transforms import (
+    canonical_places, fact_columns, latest_profiles, places_transform, users_transform,
+)
 from keyday.plans.warehouse import Warehouse, one_per_key
 from keyday.sources.pages import flatten_tweets
 
@@ -26,14 +29,35 @@ def _run(query_builder, checkpoint: str):
     return query
 
 
+def _load_dimensions(wh: Warehouse, facts: DataFrame, users: DataFrame,
+                     places: DataFrame) -> None:
+    """Insert the account and place records that ``facts`` refer to and that
+    are not stored yet, so no stored fact points ahead of its dimensions."""
+    if users is not None:
+        authors = broadcast_if_small(
+            facts.where(F.col("user_id").isNotNull())
+            .select(F.col("user_id").cast("string").alias("id")).distinct())
+        profiles = latest_profiles(users.join(authors, "id", "left_semi"))
+        wh.insert_new("dim_users", users_transform(profiles))
+    if places is not None:
+        ids = broadcast_if_small(
+            facts.where(F.col("place_id").isNotNull())
+            .select(F.col("place_id").alias("id")).distinct())
+        known = canonical_places(places.join(ids, "id", "left_semi"))
+        wh.insert_new("dim_places", places_transform(known))
+
+
 def daily_incremental(spark: SparkSession, source: str, schema, requests: DataFrame,
-                      warehouse_root: str, checkpoint: str, max_files_per_batch: int = 1) -> Warehouse:
+                      warehouse_root: str, checkpoint: str, max_files_per_batch: int = 1,
+                      users: DataFrame = None, places: DataFrame = None) -> Warehouse:
     """Stream archive rows from ``source`` (a path or glob of Parquet files)
     into facts and index. Facts keep the first row that arrived per post;
     the index holds distinct (post, keyword-day) pairs of the requests.
 
-    Returns the warehouse; running again with the same checkpoint only loads
-    files that arrived since the last run.
+    With the ``users`` and ``places`` archives given, each micro-batch first
+    inserts the profiles and places its new facts refer to. Returns the
+    warehouse; running again with the same checkpoint only loads files that
+    arrived since the last run.
     """
     wh = Warehouse(spark, warehouse_root)
     reqs = requests.select("keyword", "day").distinct()
@@ -49,6 +73,9 @@ def daily_incremental(spark: SparkSession, source: str, schema, requests: DataFr
         first = one_per_key(found.drop("keyword", "day").dropDuplicates(),
                             ["id"], [F.col("collected_at").asc()])
         facts = fact_columns(first).withColumn("day", F.to_date("dt"))
+        facts.write.mode("overwrite").parquet(f"{warehouse_root}/_batches/{batch_id}")
+        facts = s.read.parquet(f"{warehouse_root}/_batches/{batch_id}")
+        _load_dimensions(wh, facts, users, places)
         wh.insert_new("fact_tweets", facts)
         index = found.select(id_cast("id").alias("tweet_id"),
                              keyword_date_key("keyword", "day").alias("keyword_date"),

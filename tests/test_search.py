@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pandas as pd
+import regex
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,3 +107,42 @@ def test_result_cap_matches_pandas(spark):
     got = got.sort_values(key).reset_index(drop=True)
     exp = exp.sort_values(key).reset_index(drop=True)
     pd.testing.assert_frame_equal(got, exp, check_dtype=False)
+
+
+def test_on_days_keeps_only_listed_days(spark):
+    rows = [post(0, "x", "2026-03-13T08:00:00.000Z"), post(1, "x", "2026-03-14T08:00:00.000Z"),
+            post(2, "x", "2026-03-15T23:59:59.999Z"), post(3, "x", "2026-03-16T00:00:00.000Z")]
+    df = search.on_days(spark.createDataFrame(rows, ARCHIVE_DDL),
+                        [dt.date(2026, 3, 15), dt.date(2026, 3, 13)])
+    assert sorted(r.id for r in df.collect()) == ["1000", "1002"]
+    assert search.on_days(spark.createDataFrame(rows, ARCHIVE_DDL), []).count() == 0
+
+
+def _brute_force_request_posts(tweets, requests):
+    """Every (keyword, day, id, collected_at) a request finds, in plain Python."""
+    token = regex.compile(r"[\p{L}\p{Nd}_]+")
+    wanted = {(r["keyword"], r["day"]) for _, r in requests.iterrows()}
+    ktoks = {k: set(token.findall(k.lower())) for k, _ in wanted}
+    out = set()
+    for _, t in tweets.iterrows():
+        if t["lang"] != "en" or t["is_retweet"] or t["is_reply"]:
+            continue
+        day = dt.date.fromisoformat(t["created_at"][:10])
+        toks = set(token.findall(t["text"].lower()))
+        for k, kt in ktoks.items():
+            if (k, day) in wanted and kt and kt <= toks:
+                out.add((k, day, t["id"], t["collected_at"]))
+    return out
+
+
+def test_request_posts_match_brute_force_on_odd_rows(spark):
+    folder = data_dir("odd")
+    tweets = archive.tweets(spark, folder)
+    requests = archive.requests(spark, folder)
+    got = {(r.keyword, r.day, r.id, r.collected_at.replace(tzinfo=None))
+           for r in search.request_posts(tweets, requests).collect()}
+    tp = tweets.select("id", "text", "created_at", "lang", "is_retweet", "is_reply",
+                       "collected_at").toPandas()
+    tp["collected_at"] = [c.to_pydatetime().replace(tzinfo=None) for c in tp["collected_at"]]
+    exp = _brute_force_request_posts(tp, requests.select("keyword", "day").toPandas())
+    assert got == exp and len(got) > 0
