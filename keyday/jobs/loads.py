@@ -400,7 +400,11 @@ def mapping_load(spark: SparkSession, folder: str) -> DataFrame:
     posts = search.request_batches(archive.tweets(spark, folder), reqs)
     index = posts.select(id_cast("id").alias("tweet_id"), "keyword_date",
                          F.col("day")).distinct()
-    wh = Warehouse(spark, new_work_dir(spark, "mapping-load"))
+    work = new_work_dir(spark, "mapping-load")
+    # The match runs once; both loads read the found pairs from here.
+    index.write.parquet(f"{work}/found")
+    index = spark.read.parquet(f"{work}/found")
+    wh = Warehouse(spark, f"{work}/warehouse")
     wh.insert_new("mapping_table", index)
     wh.insert_new("mapping_table", index)
     return wh.read("mapping_table")

@@ -164,10 +164,10 @@ def load(wh: Warehouse, staged: dict[str, DataFrame], requests: DataFrame,
     typed = spark.read.parquet(f"{work}/typed_posts")
 
     facts = one_per_key(typed, ["tweet_id"], order).drop("keyword", "_pos")
-    wh.insert_new("fact_tweets", facts)
+    wh.insert_new("fact_tweets", facts, days=typed)
 
     index = (typed.select("tweet_id", keyword_date_key("keyword", "day").alias("keyword_date"),
                           "day")
              .distinct())
-    wh.insert_new("mapping_table", index)
+    wh.insert_new("mapping_table", index, days=typed)
     return failed

@@ -99,12 +99,16 @@ class Warehouse:
         cols = [f.name for f in _stored_schema(name).fields]
         self._write(df.select(*cols), name, "append")
 
-    def insert_new(self, name: str, incoming: DataFrame, return_inserted: bool = False):
+    def insert_new(self, name: str, incoming: DataFrame, return_inserted: bool = False,
+                   days: DataFrame = None):
         """Insert rows whose key is not stored yet.
 
         ``incoming`` must already hold one row per key. The anti-join reads
         the table's current files and the append commits new files at job end,
-        so the write never sees its own output. With ``return_inserted`` the
+        so the write never sees its own output. For day-partitioned tables only
+        the days ``incoming`` falls on are read; a caller that knows a cheap
+        superset of those days passes it as ``days`` (a ``day`` column), which
+        spares a pass over ``incoming``'s lineage. With ``return_inserted`` the
         new rows are first written to an insert log next to the table (an exact
         record of the load, also cutting lineage), appended from there, and
         returned.
@@ -114,7 +118,8 @@ class Warehouse:
         target = self.read(name, with_day=with_day)
         join_keys = keys + (["day"] if with_day else [])
         if with_day:
-            days = broadcast_if_small(incoming.select("day").distinct(), 100_000)
+            source = incoming if days is None else days
+            days = broadcast_if_small(source.select("day").distinct(), 100_000)
             target = target.join(days, "day", "left_semi")
         new = incoming.join(target.select(*join_keys), join_keys, "left_anti")
         cols = [f.name for f in _stored_schema(name).fields]
