@@ -190,11 +190,13 @@ def engagement_totals(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_authors(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct authors per keyword-day.
 
-    rsd 0.01 keeps the estimate well within 5% of the true count; the sketch
-    merges map-side, so no per-author shuffle happens.
+    rsd 0.01 keeps the estimate well within 5% of the true count. Repeated
+    fetches cannot raise a sketch, so matched rows feed it directly, without
+    a per-post deduplication; sketches merge map-side and only they shuffle.
     """
-    return _batches(spark, folder).groupBy("keyword_date").agg(
-        F.approx_count_distinct("author_id", rsd).alias("authors_est"))
+    found = search.request_posts(archive.tweets(spark, folder), _requests(spark, folder))
+    return (found.groupBy(keyword_date_key("keyword", "day").alias("keyword_date"))
+            .agg(F.approx_count_distinct("author_id", rsd).alias("authors_est")))
 
 
 def approx_impression_percentiles(spark: SparkSession, folder: str,
