@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyday.functions.columns import id_cast, keyword_date_key, place_id_extract, strict_long
@@ -282,3 +282,94 @@ def build_requests(spark: SparkSession, folder: str, as_of: str = "2026-03-15",
     span = F.sequence(F.date_sub(end, days), F.date_sub(end, 1))
     keywords = _requests(spark, folder).select("keyword", "position").distinct()
     return keywords.select("keyword", F.explode(span).alias("day"), "position")
+
+
+KEYWORD_HOURLY_VOLUME_SQL = _BATCH_SQL + """
+SELECT keyword_date, CAST(substr(created_at, 12, 2) AS INTEGER) AS hour, count(*) AS tweets
+FROM batch GROUP BY 1, 2
+"""
+
+
+def keyword_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts per keyword-day and UTC hour of creation, to see when a keyword
+    peaks within its day. Hours without posts are left out."""
+    hour = F.substring("created_at", 12, 2).cast("int").alias("hour")
+    return _batches(spark, folder).groupBy("keyword_date", hour).agg(
+        F.count(F.lit(1)).alias("tweets"))
+
+
+FETCH_GROWTH_SQL = _BATCH_SQL + """
+, per AS (
+  SELECT keyword || '_' || strftime(day, '%Y-%m-%d') AS keyword_date,
+         arg_min(public_metrics, collected_at) AS f, arg_max(public_metrics, collected_at) AS l,
+         min(collected_at) AS first_at, max(collected_at) AS last_at
+  FROM rp GROUP BY keyword, day, id
+)
+SELECT keyword_date, count(*) AS posts, count(*) FILTER (WHERE last_at > first_at) AS refetched,
+       coalesce(sum(l.retweet_count::BIGINT - f.retweet_count), 0)::BIGINT AS retweets_gained,
+       coalesce(sum(l.like_count::BIGINT - f.like_count), 0)::BIGINT AS likes_gained,
+       coalesce(sum(l.impression_count::BIGINT - f.impression_count), 0)::BIGINT
+         AS impressions_gained
+FROM per GROUP BY keyword_date
+"""
+
+
+def fetch_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each keyword-day's posts grew between their first and latest
+    fetch: posts, posts fetched more than once, and the retweets, likes and
+    impressions gained (impressions only where both fetches report them).
+
+    Shows how far the counters a first load stores (first write wins) lag
+    behind later fetches. Every fetch is kept until the per-post aggregate,
+    which is partial, so a much-fetched post collapses map-side.
+    """
+    found = search.request_posts(archive.tweets(spark, folder), _requests(spark, folder))
+    m = F.col("public_metrics")
+    per_post = found.groupBy("keyword", "day", "id").agg(
+        F.min_by(m, "collected_at").alias("f"), F.max_by(m, "collected_at").alias("l"),
+        F.min("collected_at").alias("first_at"), F.max("collected_at").alias("last_at"))
+
+    def gained(field):
+        delta = F.col(f"l.{field}").cast("long") - F.col(f"f.{field}").cast("long")
+        return F.coalesce(F.sum(delta), F.lit(0)).cast("long")
+
+    return (per_post.groupBy(keyword_date_key("keyword", "day").alias("keyword_date"))
+            .agg(F.count(F.lit(1)).alias("posts"),
+                 F.count(F.when(F.col("last_at") > F.col("first_at"), 1)).alias("refetched"),
+                 gained("retweet_count").alias("retweets_gained"),
+                 gained("like_count").alias("likes_gained"),
+                 gained("impression_count").alias("impressions_gained")))
+
+
+AUTHOR_REACH_SQL = _BATCH_SQL + """
+, per AS (
+  SELECT keyword_date, CAST(author_id AS BIGINT) AS user_id, count(*) AS tweets,
+         coalesce(sum(public_metrics.impression_count), 0)::BIGINT AS impressions
+  FROM batch WHERE author_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT keyword_date,
+       CAST(row_number() OVER (PARTITION BY keyword_date
+                               ORDER BY tweets DESC, impressions DESC, user_id) AS INTEGER) AS rank,
+       user_id, tweets, impressions
+FROM per QUALIFY rank <= 10
+"""
+
+
+def author_reach(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per keyword-day, the ``k`` accounts that carry it: most posts, then most
+    summed impressions, then smallest id; ranked from 1.
+
+    Posts per (key, author) are aggregated partially, so the busiest account
+    is pre-summed in each task; the ranking window then sees one row per
+    author and keeps only the top ``k`` per task before its shuffle.
+    """
+    per_author = (_batches(spark, folder).where(F.col("author_id").isNotNull())
+                  .groupBy("keyword_date", strict_long("author_id", "author id").alias("user_id"))
+                  .agg(F.count(F.lit(1)).alias("tweets"),
+                       F.coalesce(F.sum("public_metrics.impression_count"), F.lit(0))
+                       .cast("long").alias("impressions")))
+    w = Window.partitionBy("keyword_date").orderBy(
+        F.col("tweets").desc(), F.col("impressions").desc(), F.col("user_id").asc())
+    return (per_author.withColumn("rank", F.row_number().over(w))
+            .where(F.col("rank") <= k)
+            .select("keyword_date", "rank", "user_id", "tweets", "impressions"))
