@@ -39,3 +39,40 @@ def test_increment_stores_dimensions_and_restarts_cleanly(spark):
     run()
     after = [wh.count(t) for t in ("fact_tweets", "mapping_table", "dim_users", "dim_places")]
     assert before == after == [3, 3, 2, 1]
+
+
+def test_restart_after_new_files_equals_one_run_over_all(spark):
+    work = tempfile.mkdtemp(prefix="keyday-stream-")
+    rows = archive_rows(second_fetch=True)
+    # Made-up late arrival: a post created on the batch day but fetched a week later.
+    late = list(rows[0])
+    late[0] = str(BASE + 9)
+    late[11] = late[11].replace(day=22)
+    rows.append(tuple(late))
+    requests = spark.createDataFrame([("spark", DAY, 0, 50)], REQ_DDL)
+    schema = spark.createDataFrame([], ARCHIVE_DDL).schema
+
+    def stored(wh):
+        facts = sorted((r.tweet_id, r.impression_cnt) for r in wh.read("fact_tweets").collect())
+        index = sorted((r.tweet_id, r.keyword_date) for r in wh.read("mapping_table").collect())
+        return facts, index
+
+    # In parts: two files first, then a third arrives and the query restarts.
+    source = f"{work}/in-parts"
+    for i, part in enumerate([rows[:2], rows[2:4], rows[4:]]):
+        spark.createDataFrame(part, ARCHIVE_DDL).coalesce(1).write.parquet(f"{source}/part{i}")
+    parts = f"{source}/part*/*.parquet"
+    first = incremental.daily_incremental(spark, f"{source}/part[01]/*.parquet", schema,
+                                          requests, f"{work}/wh", f"{work}/ckpt")
+    assert len(stored(first)[0]) == 3
+    again = incremental.daily_incremental(spark, parts, schema, requests,
+                                          f"{work}/wh", f"{work}/ckpt")
+
+    whole = f"{work}/whole"
+    spark.createDataFrame(rows, ARCHIVE_DDL).coalesce(1).write.parquet(whole)
+    once = incremental.daily_incremental(spark, whole, schema, requests,
+                                         f"{work}/wh-once", f"{work}/ckpt-once")
+    facts, index = stored(again)
+    assert [t - BASE for t, _ in facts] == [1, 2, 3, 9]
+    assert index == stored(once)[1]
+    assert len(index) == 4
