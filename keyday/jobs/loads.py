@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from keyday.functions.columns import id_cast, keyword_date_key, timestamp_parse
 from keyday.jobs import DEFAULT_DAY, DEFAULT_KEYWORD
 from keyday.operators import search
-from keyday.operators.sizing import broadcast_if_small
+from keyday.operators.sizing import bounded_collect, broadcast_if_small
 from keyday.operators.transforms import (
     canonical_places, fact_columns, latest_profiles, places_transform, users_transform,
 )
@@ -29,6 +29,9 @@ from keyday.sources.lake import Lake
 
 DEFAULT_CUTOFF = "2026-03-15T00:00:00Z"
 
+# Reports over up to this many distinct days prune the index to those days.
+MAX_REPORTED_DAYS = 10_000
+
 MAPPING_LOAD_SQL = r"""
 WITH req AS (SELECT DISTINCT keyword, day FROM keyword_requests),
 kw AS (
@@ -236,10 +239,18 @@ def run_batches(spark: SparkSession, folder: str, requests: DataFrame, work: str
 
 
 def _index_counts(wh: Warehouse, requests: DataFrame) -> DataFrame:
+    """Index rows per request. An index row's day is its post's creation day,
+    which is the request's day, so only the requested days' partitions of the
+    index are read."""
     keys = requests.select("keyword", "day").distinct().withColumn(
         "keyword_date", keyword_date_key("keyword", "day"))
-    counts = wh.read("mapping_table").groupBy("keyword_date").agg(
-        F.count(F.lit(1)).alias("index_rows"))
+    index = wh.read("mapping_table", with_day=True)
+    days = bounded_collect(keys.select("day").distinct(), MAX_REPORTED_DAYS)
+    if days is not None:
+        index = index.where(F.col("day").isin([r.day for r in days if r.day is not None]))
+    counts = (index.join(broadcast_if_small(keys.select("keyword_date")), "keyword_date",
+                         "left_semi")
+              .groupBy("keyword_date").agg(F.count(F.lit(1)).alias("index_rows")))
     return (keys.join(counts, "keyword_date", "left")
             .select("keyword", "day", F.coalesce("index_rows", F.lit(0)).alias("index_rows")))
 

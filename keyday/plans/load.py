@@ -88,9 +88,9 @@ def land(lake: Lake, collected: Collected, requests: DataFrame) -> None:
 
 def check_landed(lake: Lake, requests: DataFrame) -> DataFrame:
     """(keyword, day, n_rows, ok) per request: did its posts reach the lake?"""
-    landed = lake.read("tweets", mode="PERMISSIVE").groupBy("keyword", "day").agg(
-        F.count(F.lit(1)).alias("n_rows"))
     reqs = requests.select("keyword", "day").distinct()
+    landed = lake.read_batches("tweets", reqs, mode="PERMISSIVE").groupBy("keyword", "day").agg(
+        F.count(F.lit(1)).alias("n_rows"))
     return (reqs.join(landed, ["keyword", "day"], "left")
             .select("keyword", "day", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
             .withColumn("ok", F.col("n_rows") >= 1))
@@ -102,14 +102,14 @@ def stage(lake: Lake, requests: DataFrame, mode: str = "PERMISSIVE") -> dict[str
     In PERMISSIVE mode a malformed line is kept in ``_corrupt`` so the batch
     holding it can be failed alone; FAILFAST fails the read instead.
     """
-    keys = broadcast_if_small(requests.select("keyword", "day").distinct())
+    keys = requests.select("keyword", "day").distinct()
     out = {}
     for entity in LAKE_ENTITIES:
         corrupt = "_corrupt" if mode == "PERMISSIVE" else None
-        df = lake.read(entity, mode=mode, corrupt_column=corrupt)
+        df = lake.read_batches(entity, keys, mode=mode, corrupt_column=corrupt)
         if corrupt is None:
             df = df.withColumn("_corrupt", F.lit(None).cast("string"))
-        out[entity] = df.join(keys, ["keyword", "day"], "left_semi")
+        out[entity] = df
     return out
 
 

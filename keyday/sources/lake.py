@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyday.operators.sizing import bounded_collect
+from keyday.operators.sizing import bounded_collect, broadcast_if_small
 from keyday.schemas import LAKE_ENTITIES
 
 PARTITION_FIELDS = [T.StructField("keyword", T.StringType()),
@@ -25,6 +25,10 @@ PARTITION_FIELDS = [T.StructField("keyword", T.StringType()),
 # Stale partitions cleared per write are bounded by the requests of the run.
 MAX_STALE_PARTITIONS = 100_000
 
+# Batch lists up to this size become partition filters, so only their folders
+# are listed and read; longer lists are matched by a join after the scan.
+MAX_PRUNED_BATCHES = 100_000
+
 
 def _with_partitions(schema: T.StructType) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name != "keyword"] + PARTITION_FIELDS)
@@ -59,6 +63,29 @@ class Lake:
                 return self.spark.createDataFrame([], schema)
             raise
 
+    def read_batches(self, entity: str, batches: DataFrame, schema: T.StructType = None,
+                     mode: str = "FAILFAST", corrupt_column: str = None) -> DataFrame:
+        """Lines of the given (keyword, day) batches only.
+
+        The batches' keywords and days become partition filters, so only
+        their folders are listed and parsed, however large the lake grows; a
+        semi-join then drops other keyword/day combinations.
+        """
+        keys = batches.select("keyword", "day").distinct()
+        df = self._pruned(self.read(entity, schema, mode, corrupt_column), keys)
+        return df.join(broadcast_if_small(keys), ["keyword", "day"], "left_semi")
+
+    @staticmethod
+    def _pruned(df: DataFrame, keys: DataFrame) -> DataFrame:
+        """``df`` limited to the keywords and days of ``keys`` by partition
+        filters (a superset of the keys; exact matching is left to a join)."""
+        rows = bounded_collect(keys, MAX_PRUNED_BATCHES)
+        if rows is None:
+            return df
+        words = sorted({r.keyword for r in rows if r.keyword is not None})
+        days = sorted({r.day for r in rows if r.day is not None})
+        return df.where(F.col("keyword").isin(words) & F.col("day").isin(days))
+
     def write(self, entity: str, rows: DataFrame, batches: DataFrame) -> None:
         """Land ``rows`` (with keyword and day columns) for the ``batches``
         (keyword, day) being written; replaces those batches' partitions."""
@@ -72,12 +99,13 @@ class Lake:
         self._written.add(entity)
 
     def _clear_stale(self, entity: str, rows: DataFrame, batches: DataFrame) -> None:
-        existing = self.read(entity, mode="PERMISSIVE").select(
-            "keyword", "day", F.input_file_name().alias("_file"))
         written = rows.select("keyword", "day").distinct()
-        stale = (existing.join(batches.select("keyword", "day").distinct(),
-                               ["keyword", "day"], "left_semi")
-                 .join(written, ["keyword", "day"], "left_anti")
+        emptied = batches.select("keyword", "day").distinct().join(
+            written, ["keyword", "day"], "left_anti")
+        # The file name is taken at the scan, before any join.
+        existing = self._pruned(self.read(entity, mode="PERMISSIVE"), emptied).select(
+            "keyword", "day", F.input_file_name().alias("_file"))
+        stale = (existing.join(broadcast_if_small(emptied), ["keyword", "day"], "left_semi")
                  .select("_file").distinct())
         files = bounded_collect(stale, MAX_STALE_PARTITIONS)
         if files is None:
