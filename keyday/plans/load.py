@@ -25,7 +25,7 @@ from keyday.operators.transforms import (
 )
 from keyday.plans.warehouse import Warehouse, one_per_key
 from keyday.schemas import LAKE_ENTITIES
-from keyday.sources.lake import Lake
+from keyday.sources.lake import BatchSelector, Lake
 
 PAGE_SIZE = 100  # posts per response page; a batch's cap is max_page pages
 
@@ -102,11 +102,11 @@ def stage(lake: Lake, requests: DataFrame, mode: str = "PERMISSIVE") -> dict[str
     In PERMISSIVE mode a malformed line is kept in ``_corrupt`` so the batch
     holding it can be failed alone; FAILFAST fails the read instead.
     """
-    keys = requests.select("keyword", "day").distinct()
+    batches = BatchSelector.of(requests)
     out = {}
     for entity in LAKE_ENTITIES:
         corrupt = "_corrupt" if mode == "PERMISSIVE" else None
-        df = lake.read_batches(entity, keys, mode=mode, corrupt_column=corrupt)
+        df = lake.read_batches(entity, batches, mode=mode, corrupt_column=corrupt)
         if corrupt is None:
             df = df.withColumn("_corrupt", F.lit(None).cast("string"))
         out[entity] = df

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyday.operators.sizing import bounded_collect, broadcast_if_small
+from keyday.operators.sizing import bounded_collect
 from keyday.schemas import LAKE_ENTITIES
 
 PARTITION_FIELDS = [T.StructField("keyword", T.StringType()),
@@ -34,6 +34,32 @@ def _with_partitions(schema: T.StructType) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name != "keyword"] + PARTITION_FIELDS)
 
 
+class BatchSelector:
+    """Which (keyword, day) batches to read, decided once.
+
+    Up to ``MAX_PRUNED_BATCHES`` batches are collected (one small job) into a
+    partition filter on keyword and day, and the batch list is broadcast for
+    the exact semi-join. A longer list is left to a shuffled semi-join.
+    """
+
+    def __init__(self, keys: DataFrame, cond=None):
+        self.keys = keys
+        self.cond = cond
+
+    @classmethod
+    def of(cls, batches: DataFrame) -> "BatchSelector":
+        keys = batches.select("keyword", "day").distinct()
+        rows = bounded_collect(keys, MAX_PRUNED_BATCHES)
+        if rows is None:
+            return cls(keys)
+        words = sorted({r.keyword for r in rows if r.keyword is not None})
+        days = sorted({r.day for r in rows if r.day is not None})
+        return cls(F.broadcast(keys), F.col("keyword").isin(words) & F.col("day").isin(days))
+
+    def prune(self, df: DataFrame) -> DataFrame:
+        return df if self.cond is None else df.where(self.cond)
+
+
 class Lake:
     """JSON lake under ``root``. ``fresh=True`` says the root was created by
     this run, so an entity's first write has no older partitions to clear."""
@@ -63,28 +89,19 @@ class Lake:
                 return self.spark.createDataFrame([], schema)
             raise
 
-    def read_batches(self, entity: str, batches: DataFrame, schema: T.StructType = None,
+    def read_batches(self, entity: str, batches, schema: T.StructType = None,
                      mode: str = "FAILFAST", corrupt_column: str = None) -> DataFrame:
         """Lines of the given (keyword, day) batches only.
 
-        The batches' keywords and days become partition filters, so only
-        their folders are listed and parsed, however large the lake grows; a
-        semi-join then drops other keyword/day combinations.
+        ``batches`` is a DataFrame with keyword and day columns, or a
+        ``BatchSelector`` made once and reused across entities. The batches'
+        keywords and days become partition filters, so only their folders are
+        parsed, however large the lake grows; a semi-join then drops other
+        keyword/day combinations.
         """
-        keys = batches.select("keyword", "day").distinct()
-        df = self._pruned(self.read(entity, schema, mode, corrupt_column), keys)
-        return df.join(broadcast_if_small(keys), ["keyword", "day"], "left_semi")
-
-    @staticmethod
-    def _pruned(df: DataFrame, keys: DataFrame) -> DataFrame:
-        """``df`` limited to the keywords and days of ``keys`` by partition
-        filters (a superset of the keys; exact matching is left to a join)."""
-        rows = bounded_collect(keys, MAX_PRUNED_BATCHES)
-        if rows is None:
-            return df
-        words = sorted({r.keyword for r in rows if r.keyword is not None})
-        days = sorted({r.day for r in rows if r.day is not None})
-        return df.where(F.col("keyword").isin(words) & F.col("day").isin(days))
+        sel = batches if isinstance(batches, BatchSelector) else BatchSelector.of(batches)
+        df = sel.prune(self.read(entity, schema, mode, corrupt_column))
+        return df.join(sel.keys, ["keyword", "day"], "left_semi")
 
     def write(self, entity: str, rows: DataFrame, batches: DataFrame) -> None:
         """Land ``rows`` (with keyword and day columns) for the ``batches``
@@ -102,10 +119,11 @@ class Lake:
         written = rows.select("keyword", "day").distinct()
         emptied = batches.select("keyword", "day").distinct().join(
             written, ["keyword", "day"], "left_anti")
+        sel = BatchSelector.of(emptied)
         # The file name is taken at the scan, before any join.
-        existing = self._pruned(self.read(entity, mode="PERMISSIVE"), emptied).select(
+        existing = sel.prune(self.read(entity, mode="PERMISSIVE")).select(
             "keyword", "day", F.input_file_name().alias("_file"))
-        stale = (existing.join(broadcast_if_small(emptied), ["keyword", "day"], "left_semi")
+        stale = (existing.join(sel.keys, ["keyword", "day"], "left_semi")
                  .select("_file").distinct())
         files = bounded_collect(stale, MAX_STALE_PARTITIONS)
         if files is None:
