@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyday.operators.sizing import broadcast_if_small
+from keyday.operators.sizing import BROADCAST_ROW_LIMIT, at_most, broadcast_if_small
 from keyday.schemas import STAGING_TABLES, WAREHOUSE_TABLES
 
 # Tables stored with a ``day`` partition column (the post's UTC creation day).
@@ -121,7 +121,13 @@ class Warehouse:
             source = incoming if days is None else days
             days = broadcast_if_small(source.select("day").distinct(), 100_000)
             target = target.join(days, "day", "left_semi")
-        new = incoming.join(target.select(*join_keys), join_keys, "left_anti")
+        stored = target.select(*join_keys)
+        incoming_keys = incoming.select(*join_keys)
+        if at_most(incoming_keys, BROADCAST_ROW_LIMIT):
+            # Few incoming keys: find which of them are stored with a broadcast
+            # semi-join (the table is scanned, not shuffled), then drop those.
+            stored = F.broadcast(stored.join(F.broadcast(incoming_keys), join_keys, "left_semi"))
+        new = incoming.join(stored, join_keys, "left_anti")
         cols = [f.name for f in _stored_schema(name).fields]
         new = require_keys(new.select(*cols), keys, name)
         if not return_inserted:
