@@ -34,6 +34,13 @@ def _with_partitions(schema: T.StructType) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name != "keyword"] + PARTITION_FIELDS)
 
 
+def _without_scheme(path: str) -> str:
+    """A path without a ``scheme:`` prefix or repeated slashes, for comparing
+    the lake root with the file URIs Spark reports."""
+    rest = path.split(":", 1)[1] if ":" in path.split("/", 1)[0] else path
+    return posixpath.normpath("/" + rest.lstrip("/"))
+
+
 class BatchSelector:
     """Which (keyword, day) batches to read, decided once.
 
@@ -129,7 +136,12 @@ class Lake:
         if files is None:
             raise RuntimeError("too many stale lake partitions to clear in one write")
         empty = self.spark.createDataFrame([], LAKE_ENTITIES[entity])
+        home = _without_scheme(self.path(entity)) + "/"
         for leaf in sorted({posixpath.dirname(r["_file"]) for r in files}):
+            # Only keyword/day folders of this lake's own entity are replaced.
+            rel = _without_scheme(leaf)[len(home):] if _without_scheme(leaf).startswith(home) else ""
+            if not rel.startswith("keyword=") or rel.count("/") != 1 or "/day=" not in rel:
+                raise RuntimeError(f"refusing to replace {leaf}: not a partition of {home}")
             empty.drop("keyword").write.mode("overwrite").json(leaf)
 
     def counts(self) -> DataFrame:
