@@ -21,7 +21,7 @@ ORDER = 3
 #: Labelled documents that a language is learned from, about; rarer languages use all of theirs.
 SAMPLE = 4000
 #: Context-and-byte counts kept for a language, and contexts kept in all: they bound the model's size.
-GRAMS, CONTEXTS = 200_000, 20_000
+GRAMS, CONTEXTS = 200_000, 8_000
 #: Bytes handled at once.
 PIECE = 1 << 20
 
