@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyday.llm.tables import stored
+
 SCHEMA = "blob string, rule string, kind string, spans array<struct<start:long,end:long>>"
 
 
@@ -105,7 +107,7 @@ def findings(spark, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 def with_findings(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """Every version with ``secrets``, the array of its findings (empty if clean)."""
-    found = findings(versions.sparkSession, ledger, rules).withColumnRenamed("found", "secrets")
+    found = stored(findings(versions.sparkSession, ledger, rules), "findings").withColumnRenamed("found", "secrets")
     own = [F.col(f"version.{c}") for c in versions.columns]
     empty = F.array().cast(found.schema["secrets"].dataType)
     return (versions.select(F.struct("*").alias("version"), blob_of(F.col(text)).alias("blob"))
