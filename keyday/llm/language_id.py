@@ -147,7 +147,7 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> Model | None:
     picked = docs.where(F.rand(7) < share[F.col("lang")])
     heavy = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     counts = (gram_counts(picked).withColumn("place", F.row_number().over(heavy)).where(F.col("place") <= GRAMS)
-              .toPandas().sort_values(["lang", "gram"]))
+              .toArrow().to_pandas().sort_values(["lang", "gram"]))
     langs = sorted(counts["lang"].unique())
     if not langs:
         return None

@@ -30,7 +30,8 @@ BEFORE = 0.2
 LEAST_PAIR = 2
 END = np.uint64(0x5851F42D4C957F2D)
 START = np.uint64(0x14057B7EF767814F)
-TOGETHER = 1 << 19
+#: Tokens scored at once, and bytes of text whose n-grams are summed in one group.
+TOGETHER, RANGE = 1 << 19, 1 << 24
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -39,30 +40,57 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, starts[1:], END), starts + np.arange(len(starts))
 
 
-def pairs(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The token before each token, and the hash of both."""
+def pairs(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The hash of each token with the one before it."""
     before = np.empty_like(words)
     before[1:] = words[:-1]
     before[starts[:-1]] = START
-    return before, mix(before * np.uint64(3) + mix(words))
+    return mix(before * np.uint64(3) + mix(words))
+
+
+def _summed(grams: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams in order, and the sum of their counts (1 each by default)."""
+    if n is None:
+        grams = np.sort(grams)
+    else:
+        order = np.argsort(grams)
+        grams, n = grams[order], n[order]
+    new = np.flatnonzero(np.diff(grams, prepend=~grams[:1]))
+    return grams[new], np.diff(new, append=len(grams)) if n is None else np.add.reduceat(n, new) if len(n) else n
 
 
 def ngram_counts(texts: DataFrame) -> DataFrame:
-    """How often each word (order 1) and pair (order 2) occurs in the column ``text``."""
+    """How often each word (order 1) and pair (order 2) occurs in the column ``text``.
+
+    Tasks count what they read and send whole ranges of hashes, not single rows,
+    to be summed. The more text there is, the more and narrower are the ranges.
+    Pairs that occur less than LEAST_PAIR times are left out.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(64, size // RANGE)
+    edges = np.array([k * 2**64 // ranges for k in range(ranges)], np.uint64)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, starts = tokens(batch["text"])
-            for order, grams in ((1, words), (2, pairs(words, starts)[1])):
-                for at in range(0, len(grams), TOGETHER):
-                    part = np.sort(grams[at:at + TOGETHER])
-                    new = np.flatnonzero(np.diff(part, prepend=~part[:1]))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(new), order, np.int8)), pa.array(part[new].view(np.int64)),
-                         pa.array(np.diff(new, append=len(part)))], ["order", "gram", "n"])
-
-    return (texts.select("text").mapInArrow(counted, "order byte, gram long, n long")
-            .groupBy("order", "gram").agg(F.sum("n").alias("n")))
+            for order, grams in ((1, words), (2, pairs(words, starts))):
+                grams, n = _summed(grams)
+                cuts = np.append(np.searchsorted(grams, edges), len(grams))
+                used = np.flatnonzero(np.diff(cuts))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(used), order, np.int8)), pa.array(used),
+                     *(pa.array([x[cuts[k]:cuts[k + 1]].tobytes() for k in used], pa.binary())
+                       for x in (grams, n.astype(np.uint32)))], ["order", "range", "grams", "n"])
+
+    def summed(key: tuple, rows: pa.Table) -> pa.Table:
+        grams, n = _summed(*(np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("grams", np.uint64), ("n", np.uint32))))
+        order = key[0].as_py()
+        kept = n >= (LEAST_PAIR if order == 2 else 1)
+        return pa.table({"order": pa.array(np.full(kept.sum(), order, np.int8)), "gram": grams[kept].view(np.int64),
+                         "n": n[kept].astype(np.int64)})
+
+    return (texts.select("text").mapInArrow(counted, "order byte, range long, grams binary, n binary")
+            .groupBy("order", "range").applyInArrow(summed, "order byte, gram long, n long"))
 
 
 def _bits(grams: np.ndarray, entry: int, probes: int) -> np.ndarray:
@@ -132,19 +160,19 @@ class Model:
 
     def log_probabilities(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """log10 probability of each token: its pair's share of the word before, smoothed by its own."""
-        before, both = pairs(words, starts)
+        both = pairs(words, starts)
         count = lambda level: np.where(level > 1, 1.5 * 2.0 ** (level - 1), level)  # the middle of a level
-        single, changed = np.unique(np.concatenate([words, before]), return_inverse=True)
-        singles = count(levels(self.filled, single))[changed]
-        own, context = singles[:len(words)], singles[len(words):]
-        context = np.where(before == START, len(starts) - 1, context)
+        single, place = np.unique(words, return_inverse=True)
+        own = count(levels(self.filled, single))[place]
+        context = np.append(0, own[:-1])
+        context[starts[:-1]] = count(levels(self.filled, np.array([END])))[0]  # texts start as often as they end
         share = np.where(context > 0, np.minimum(count(levels(self.filled, both)) / np.maximum(context, 1), 1), 0)
         return np.log10(BEFORE * share + (1 - BEFORE) * (own + 1) / (self.tokens + self.words + 1))
 
 
 def train(texts: DataFrame) -> tuple[Model, DataFrame]:
     """A model of the column ``text``, and the exact counts of all words (gram, n)."""
-    counts = stored(ngram_counts(texts).where((F.col("order") == 1) | (F.col("n") >= LEAST_PAIR)), "ngrams")
+    counts = stored(ngram_counts(texts), "ngrams")
     words = counts.where("order = 1").select("gram", "n")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
     room, least = HEAD, 1
@@ -154,9 +182,9 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
         if room < 0:
             least = 2 ** (row["level"] + 1)
             break
-    head = words.where(F.col("n") >= least).toPandas().sort_values("gram")
-    return Model(bloom_filter(counts), size["n"], size["words"], head["gram"].to_numpy(np.int64),
-                 head["n"].to_numpy(np.int64)), words
+    head = words.where(F.col("n") >= least).toArrow().sort_by("gram")
+    return Model(bloom_filter(counts), size["n"], size["words"], head["gram"].to_numpy(),
+                 head["n"].to_numpy()), words
 
 
 def score(docs: DataFrame, model: Model, words: DataFrame, text: str = "text") -> DataFrame:

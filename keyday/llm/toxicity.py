@@ -142,7 +142,7 @@ def train(docs: DataFrame, categories: list[str], sample: int = SAMPLE) -> Chain
     def used(texts: pa.Array) -> pa.Array:
         return pa.FixedSizeListArray.from_arrays(pa.array(shares(texts, terms).ravel()), len(terms)).cast(pa.list_(pa.float32()))
 
-    rows = picked.select(used("text").alias("_used"), *categories).toPandas()
+    rows = picked.select(used("text").alias("_used"), *categories).toArrow().to_pandas()
     seen = np.stack(rows["_used"]).astype(float)
     scale = 1 / np.maximum(np.sqrt((seen**2).mean(0)), 1e-6)
     seen *= scale
