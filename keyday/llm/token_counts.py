@@ -6,6 +6,7 @@ there in the whole text too, since how a text is split from a given place on
 depends only on what follows.
 """
 
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -60,6 +61,29 @@ def count_tokens(tokenizer: Tokenizer, text: str, chunk: int = CHUNK, overlap: i
     return total + left.tokens - counted
 
 
+class _Words:
+    """Token counts of texts from those of their words, so that a word is encoded once for many texts.
+
+    A space before anything but white space always starts a new word of the tokenizer.
+    """
+
+    #: Words remembered before the memory is emptied.
+    MOST = 300_000
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.known = tokenizer, {}
+
+    def count(self, texts: list[str]) -> list[int]:
+        parts = [re.split(r"(?= \S)", text) for text in texts]
+        if len(self.known) > self.MOST:
+            self.known.clear()
+        new = list({word for words in parts for word in words} - self.known.keys())
+        if new:
+            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            self.known.update(zip(new, np.bincount(np.array(found.word_ids, int), minlength=len(new)).tolist()))
+        return [sum(map(self.known.__getitem__, words)) for words in parts]
+
+
 def _tokenizer(content: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(content)
     tokenizer.no_truncation()
@@ -81,13 +105,13 @@ def token_count(text: Column, tokenizer: str) -> Column:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
         own = _tokenizer(content)
+        words = _Words(own)
         for batch in batches:
             found = np.zeros(len(batch), np.int64)
             for at in range(0, len(batch), TOGETHER):
                 texts = [t or "" for t in batch[at:at + TOGETHER].to_pylist()]
                 short = [k for k, t in enumerate(texts) if len(t) <= CHUNK]
-                for k, x in zip(short, own.encode_batch_fast([texts[k] for k in short], add_special_tokens=False)):
-                    found[at + k] = len(x)
+                found[at + np.array(short, int)] = words.count([texts[k] for k in short])
                 for k, t in enumerate(texts):
                     if len(t) > CHUNK:
                         found[at + k] = count_tokens(own, t)
