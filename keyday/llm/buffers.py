@@ -3,8 +3,11 @@
 Words are runs of anything but ASCII white space, with A-Z in lower case.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 
 #: Bytes handled at once; a longer word is not cut.
 PIECE = 1 << 20
@@ -21,6 +24,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def slices(texts: pa.Array, size: int = 1 << 22) -> Iterator[pa.Array]:
+    """The array in parts of about ``size`` bytes at most; a longer text is a part of its own."""
+    length = np.cumsum(pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < len(texts):
+        before = length[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(length, before + size, "right")))
+        yield texts[first:last]
+        first = last
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes."""
     x = x ^ x >> np.uint64(32)

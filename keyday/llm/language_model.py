@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyday.llm.buffers import mix, text_bytes, word_hashes
+from keyday.llm.buffers import mix, slices, text_bytes, word_hashes
 from keyday.llm.tables import stored
 
 #: The filter: segments that are filled apart, and bytes of each.
@@ -30,8 +30,8 @@ BEFORE = 0.2
 LEAST_PAIR = 2
 END = np.uint64(0x5851F42D4C957F2D)
 START = np.uint64(0x14057B7EF767814F)
-#: Tokens scored at once, and bytes of text whose n-grams are summed in one group.
-TOGETHER, RANGE = 1 << 19, 1 << 24
+#: Bytes of text whose n-grams a task counts at once, and whose n-grams are summed in one group.
+COUNTED, RANGE = 1 << 23, 1 << 24
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,8 +71,8 @@ def ngram_counts(texts: DataFrame) -> DataFrame:
     edges = np.array([k * 2**64 // ranges for k in range(ranges)], np.uint64)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, starts = tokens(batch["text"])
+        for texts in (part for batch in batches for part in slices(batch["text"], COUNTED)):
+            words, starts = tokens(texts)
             for order, grams in ((1, words), (2, pairs(words, starts))):
                 grams, n = _summed(grams)
                 cuts = np.append(np.searchsorted(grams, edges), len(grams))
@@ -187,6 +187,22 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
                  head["n"].to_numpy()), words
 
 
+def _scored(model: Model, texts: pa.Array) -> pa.StructArray:
+    """Sums over each text's tokens, and the hashes of those that the exact table lacks."""
+    hashes, starts = tokens(texts)
+    signed = hashes.view(np.int64)
+    place = np.searchsorted(model.head, signed)
+    found = np.append(model.head, 0)[place] == signed
+    found &= place < len(model.head)
+    count = np.where(found, np.append(model.head_counts, 0)[place], 0)
+    known, logs, scores = (np.add.reduceat(x, starts[:-1]) if len(x) else x for x in (
+        found.astype(np.int64), np.log10(count + 1.0), model.log_probabilities(hashes, starts)))
+    upto = np.concatenate([[0], np.cumsum(~found)])[starts].astype(np.int32)
+    rare = pa.ListArray.from_arrays(pa.array(upto), pa.array(signed[~found]))
+    return pa.StructArray.from_arrays([pa.array(np.diff(starts)), pa.array(known), pa.array(logs), pa.array(scores), rare],
+                                      ["n_tokens", "n_known", "logs", "score", "rare"])
+
+
 def score(docs: DataFrame, model: Model, words: DataFrame, text: str = "text") -> DataFrame:
     """Scores of every document beside its other columns.
 
@@ -201,28 +217,8 @@ def score(docs: DataFrame, model: Model, words: DataFrame, text: str = "text") -
     @F.arrow_udf("n_tokens long, n_known long, logs double, score double, rare array<long>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = Model(**shared.value)
-        for texts in batches:
-            hashes, starts = tokens(texts)
-            known, logs, scores = (np.zeros(len(texts), t) for t in (np.int64, float, float))
-            is_rare = np.zeros(len(hashes), bool)
-            first = 0
-            while first < len(texts):  # some texts at once; a very long one alone
-                stop = max(first + 1, int(np.searchsorted(starts, starts[first] + TOGETHER, "right")) - 1)
-                lo, hi = starts[first], starts[stop]
-                part, cuts = hashes[lo:hi], starts[first:stop + 1] - lo
-                signed = part.view(np.int64)
-                place = np.minimum(np.searchsorted(own.head, signed), max(len(own.head) - 1, 0))
-                found = own.head[place] == signed if len(own.head) else np.zeros(len(part), bool)
-                count = np.where(found, own.head_counts[place], 0) if len(own.head) else np.zeros(len(part))
-                is_rare[lo:hi] = ~found
-                for total, each in ((known, found.astype(np.int64)), (logs, np.log10(count + 1.0)),
-                                    (scores, own.log_probabilities(part, cuts))):
-                    total[first:stop] = np.add.reduceat(each, cuts[:-1])
-                first = stop
-            upto = np.concatenate([[0], np.cumsum(is_rare)])[starts].astype(np.int32)
-            rare = pa.ListArray.from_arrays(pa.array(upto), pa.array(hashes[is_rare].view(np.int64)))
-            yield pa.StructArray.from_arrays([pa.array(np.diff(starts)), pa.array(known), pa.array(logs), pa.array(scores),
-                                              rare], ["n_tokens", "n_known", "logs", "score", "rare"])
+        for batch in batches:
+            yield pa.concat_arrays([_scored(own, texts) for texts in slices(batch)] or [_scored(own, batch)])
 
     others = [c for c in docs.columns if c != text]
     rows = stored(docs.select(F.struct(*others).alias("doc"), F.monotonically_increasing_id().alias("row"),
