@@ -82,7 +82,8 @@ def telling_terms(docs: DataFrame, categories: list[str], keep: int = TERMS) ->
                                     *(F.sum(F.col("x") * F.col(c)).alias(c) for c in categories))
     kept = set()
     for c in categories:
-        inside, outside = max(sizes[c], 1), max(sizes["_n"] - sizes[c], 1)
+        positive = sizes[c] or 0
+        inside, outside = max(positive, 1), max(sizes["_n"] - positive, 1)
         apart = F.abs(F.col(c) / inside - (F.col("_x") - F.col(c)) / outside) / F.sqrt(F.col("_xx"))
         kept |= {r["term"] for r in sums.where("_n >= 5").orderBy(F.desc(apart), "term").select("term").limit(keep).collect()}
     return np.sort(np.array(sorted(kept), np.int64).view(np.uint64))
