@@ -81,7 +81,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     labels = (spark.read.parquet(f"{folder}/labels.parquet")
               .select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic"))
-    chain = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"), ["poor", "toxic"])
+    chain = toxicity.train(docs, labels, ["poor", "toxic"])
     if chain is None:
         return docs.select("doc_id", F.lit(None).cast("boolean").alias("toxic"),
                            F.lit(None).cast("double").alias("toxic_score"), F.lit(None).cast("double").alias("poor_score"))

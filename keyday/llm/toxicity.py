@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyday.llm.buffers import text_bytes
+from keyday.llm.tables import stored
 
 #: Labelled documents that the chain learns from, about; terms that it keeps for each category.
 SAMPLE, TERMS = 10_000, 300
 #: A term is the first so many bytes of a word, in lower case. Suffixes then don't hide a stem.
 STEMS = (5, 6, 7, 8)
-FOLDS, PENALTY = 5, 1.0
+FOLDS, PENALTY = 3, 1.0
 LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
 LOWER = np.arange(256, dtype=np.uint8) + 32 * np.isin(np.arange(256), range(65, 91)).astype(np.uint8)
 #: Texts whose terms are held at once, in bytes.
@@ -126,15 +127,17 @@ class Chain:
         return seen[:, len(self.terms):]
 
 
-def train(docs: DataFrame, categories: list[str], sample: int = SAMPLE) -> Chain | None:
-    """Learn from the rows of ``docs`` (text, and 0 or 1 for each category).
+def train(docs: DataFrame, labels: DataFrame, categories: list[str], sample: int = SAMPLE) -> Chain | None:
+    """Learn from the texts of ``docs`` and their ``labels`` (0 or 1 for each category), joined by doc_id.
 
-    Rows with a null text or label are left out; of the others about ``sample``
-    are used. None if there are none.
+    Rows with a null text, id or label are left out; of the labels about
+    ``sample`` are used, so few that they can go to where the texts are read.
+    None if there are none.
     """
-    docs = docs.select("text", *(F.col(c).cast("long").alias(c) for c in categories)).dropna()
-    total = docs.count()
-    picked = docs.where(F.rand(11) * total < sample)
+    labels = labels.select("doc_id", *(F.col(c).cast("long").alias(c) for c in categories)).dropna()
+    total = labels.count()
+    few = stored(labels.where(F.rand(11) * total < sample), "labels")
+    picked = stored(docs.select("doc_id", "text").dropna().join(F.broadcast(few), "doc_id"), "labelled")
     terms = telling_terms(picked, categories)
     if not len(terms):
         return None

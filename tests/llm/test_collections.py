@@ -66,12 +66,12 @@ def test_toxicity_chain_on_held_out_documents(spark):
         text[:2] = ["Vilefoo" + word(), "vilefoo"] if toxic else text[:2]
         text[5:7] = ["spamfoo", "spamfoo" + word()] if poor else text[5:7]
         rows.append((k, " ".join(text), int(poor), int(toxic)))
-    docs = spark.createDataFrame(rows + [(900, None, 1, 1), (901, "x", None, 1)], "k long, text string, poor int, toxic int")
-    chain = toxicity.train(docs.where("k % 5 != 0"), ["poor", "toxic"])
-    told = docs.where("k % 5 = 0").select("text", "toxic", toxicity.predict(F.col("text"), chain).alias("p")).toPandas()
+    docs = spark.createDataFrame(rows + [(900, None, 1, 1), (901, "x", None, 1)], "doc_id long, text string, poor int, toxic int")
+    chain = toxicity.train(docs, docs.where("doc_id % 5 != 0"), ["poor", "toxic"])
+    told = docs.where("doc_id % 5 = 0").select("text", "toxic", toxicity.predict(F.col("text"), chain).alias("p")).toPandas()
     right = [(p["toxic"] >= 0.5) == toxic for p, toxic, text in zip(told["p"], told["toxic"], told["text"]) if text]
     assert np.mean(right) > 0.95
-    assert toxicity.train(docs.where("k < 0"), ["poor", "toxic"]) is None
+    assert toxicity.train(docs, docs.where("doc_id < 0"), ["poor", "toxic"]) is None
 
 
 @pytest.mark.parametrize("empty", [False, True])
