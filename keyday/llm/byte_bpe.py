@@ -11,6 +11,8 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keyday.llm.buffers import slices
+
 #: Splits text before merging; the rank files were made with it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: No match of SPLIT joins a letter to the white space after it, so a text may be
@@ -34,6 +36,16 @@ def parts(text: str, size: int = PART) -> Iterator[str]:
     yield text[at:]
 
 
+def _encoded(encoding: tiktoken.Encoding, texts: pa.Array) -> pa.ListArray:
+    found, upto = [], [0]
+    for text in texts:
+        own = [encoding.encode_to_numpy(part, disallowed_special=()) for part in parts(text.as_py() or "")]
+        found += own
+        upto.append(upto[-1] + sum(map(len, own)))
+    return pa.ListArray.from_arrays(pa.array(upto, pa.int32()),
+                                    pa.array(np.concatenate([np.zeros(0, np.uint32), *found]).view(np.int32)))
+
+
 def encode(text: Column, ranks: str) -> Column:
     """Token ids (array of int) of a text column, without special tokens.
 
@@ -46,11 +58,7 @@ def encode(text: Column, ranks: str) -> Column:
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = _encoding(content)
         for batch in texts:
-            found = [np.concatenate([encoding.encode_to_numpy(part, disallowed_special=())
-                                     for part in parts(text.as_py() or "")]) for text in batch]
-            offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            values = np.concatenate([np.zeros(0, np.uint32), *found]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+            yield pa.concat_arrays([_encoded(encoding, part) for part in slices(batch)] or [_encoded(encoding, batch)])
 
     return ids(text)
 

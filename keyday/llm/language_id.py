@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyday.llm.buffers import text_bytes
+from keyday.llm.buffers import slices, text_bytes
 
 #: Bytes of context.
 ORDER = 3
@@ -163,7 +163,7 @@ def predict(text: Column, model: Model | None) -> Column:
     @F.arrow_udf("lang string, score double")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            logs = model.log_probabilities(texts)
+            logs = np.concatenate([np.zeros((0, len(model.langs))), *map(model.log_probabilities, slices(texts))])
             best = logs.argmax(1)
             score = 1 / np.exp(logs - logs.max(1, keepdims=True)).sum(1)
             yield pa.StructArray.from_arrays([pa.array(np.array(model.langs, object)[best], pa.string()), pa.array(score)],
