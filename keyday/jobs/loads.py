@@ -422,10 +422,17 @@ def mapping_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every request's posts (no cap) twice; return the stored facts."""
+    """Load every request's posts (no cap) twice; return the stored facts.
+
+    Fails if any batch holds a row that can't be loaded: the facts would be
+    incomplete without it.
+    """
     reqs = archive.requests(spark, folder)
     work = new_work_dir(spark, "warehouse-load")
-    _, wh, _, _ = run_batches(spark, folder, reqs, work, cap=False)
+    _, wh, _, failed = run_batches(spark, folder, reqs, work, cap=False)
+    if bad := failed.limit(5).collect():
+        raise ValueError("batches with rows that can't be loaded, for example: "
+                         + ", ".join(f"{r.keyword} on {r.day}" for r in bad))
     staged = L.stage(Lake(spark, f"{work}/lake"), reqs)
     L.load(wh, staged, reqs)
     return wh.read("fact_tweets")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyday.functions.columns import (
-    TOKEN_PATTERN, day_of, id_cast, keyword_date_key, text_tokens,
+    TOKEN_PATTERN, day_of, keyword_date_key, text_tokens,
 )
 from keyday.operators.sizing import bounded_collect, broadcast_if_small
 
@@ -239,14 +239,15 @@ def result_cap(posts: DataFrame, cap, group: list[str], salt_buckets: int = 32)
     """Keep the ``cap`` newest posts per group, ranked 1 (newest) upward.
 
     ``cap`` is an int or a column name. Order: created_at, then numeric id,
-    both descending. Two-phase top-k: the first pass ranks inside
+    both descending; a malformed id comes last and is left for the load to
+    judge. Two-phase top-k: the first pass ranks inside
     (group, salt) so a hot keyword-day is spread over ``salt_buckets`` tasks;
     the second pass ranks at most ``cap * salt_buckets`` survivors per group.
     """
     cap_col = F.col(cap) if isinstance(cap, str) else F.lit(cap)
-    posts = posts.withColumn("_tid", id_cast("id"))
+    posts = posts.withColumn("_tid", F.col("id").try_cast("long"))
     order = [F.col("created_at").desc(), F.col("_tid").desc()]
-    salt = F.pmod(F.xxhash64("_tid"), F.lit(salt_buckets))
+    salt = F.pmod(F.xxhash64("id"), F.lit(salt_buckets))
     first = (posts.withColumn("_salt", salt)
              .withColumn("_r1", F.row_number().over(
                  Window.partitionBy(*group, "_salt").orderBy(*order)))

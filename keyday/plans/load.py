@@ -130,6 +130,11 @@ def _bad_post_batches(staged: DataFrame) -> DataFrame:
     return staged.where(bad).select("keyword", "day").distinct()
 
 
+def _bad_record_batches(staged: DataFrame, key: Column) -> DataFrame:
+    """Batches with a malformed account or place line, or one without a valid key."""
+    return staged.where(F.col("_corrupt").isNotNull() | key.isNull()).select("keyword", "day").distinct()
+
+
 def load(wh: Warehouse, staged: dict[str, DataFrame], requests: DataFrame,
          stop_after_dimensions: bool = False) -> DataFrame:
     """Insert-only load of users, places, facts and index from staged batches.
@@ -142,7 +147,9 @@ def load(wh: Warehouse, staged: dict[str, DataFrame], requests: DataFrame,
     work = f"{wh.root}/_runs/{uuid.uuid4().hex[:12]}"
     prio = broadcast_if_small(requests.groupBy("keyword", "day").agg(
         F.min("position").alias("_pos")))
-    failed = _bad_post_batches(staged["tweets"])
+    failed = (_bad_post_batches(staged["tweets"])
+              .unionByName(_bad_record_batches(staged["users"], F.col("id").try_cast("long")))
+              .unionByName(_bad_record_batches(staged["places"], F.col("id"))).distinct())
     failed.write.mode("overwrite").parquet(f"{work}/failed_batches")
     failed = broadcast_if_small(spark.read.parquet(f"{work}/failed_batches"))
     good = {k: v.join(failed, ["keyword", "day"], "left_anti")
@@ -164,10 +171,10 @@ def load(wh: Warehouse, staged: dict[str, DataFrame], requests: DataFrame,
     typed = spark.read.parquet(f"{work}/typed_posts")
 
     facts = one_per_key(typed, ["tweet_id"], order).drop("keyword", "_pos")
-    wh.insert_new("fact_tweets", facts, days=typed)
+    wh.insert_new("fact_tweets", facts)
 
     index = (typed.select("tweet_id", keyword_date_key("keyword", "day").alias("keyword_date"),
                           "day")
              .distinct())
-    wh.insert_new("mapping_table", index, days=typed)
+    wh.insert_new("mapping_table", index)
     return failed

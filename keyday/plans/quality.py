@@ -13,7 +13,7 @@ CREATED_AT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
 
 def _bad_long(c) -> F.Column:
-    return ~c.rlike(r"^[0-9]+$") | c.try_cast("long").isNull()
+    return ~c.rlike(r"\A[0-9]+\z") | c.try_cast("long").isNull()
 
 
 def rejection_reason(posts: DataFrame) -> F.Column:

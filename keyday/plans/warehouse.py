@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyday.operators.sizing import BROADCAST_ROW_LIMIT, at_most, broadcast_if_small
+from keyday.operators.sizing import BROADCAST_ROW_LIMIT, at_most, bounded_collect
 from keyday.schemas import STAGING_TABLES, WAREHOUSE_TABLES
 
 # Tables stored with a ``day`` partition column (the post's UTC creation day).
@@ -83,7 +83,9 @@ class Warehouse:
         schema = _stored_schema(name)
         try:
             df = self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             df = self.spark.createDataFrame([], schema)
         if name in DAY_PARTITIONED and not with_day:
             df = df.drop("day")
@@ -99,16 +101,13 @@ class Warehouse:
         cols = [f.name for f in _stored_schema(name).fields]
         self._write(df.select(*cols), name, "append")
 
-    def insert_new(self, name: str, incoming: DataFrame, return_inserted: bool = False,
-                   days: DataFrame = None):
+    def insert_new(self, name: str, incoming: DataFrame, return_inserted: bool = False):
         """Insert rows whose key is not stored yet.
 
         ``incoming`` must already hold one row per key. The anti-join reads
         the table's current files and the append commits new files at job end,
         so the write never sees its own output. For day-partitioned tables only
-        the days ``incoming`` falls on are read; a caller that knows a cheap
-        superset of those days passes it as ``days`` (a ``day`` column), which
-        spares a pass over ``incoming``'s lineage. With ``return_inserted`` the
+        the days ``incoming`` falls on are read. With ``return_inserted`` the
         new rows are first written to an insert log next to the table (an exact
         record of the load, also cutting lineage), appended from there, and
         returned.
@@ -117,10 +116,16 @@ class Warehouse:
         with_day = name in DAY_PARTITIONED
         target = self.read(name, with_day=with_day)
         join_keys = keys + (["day"] if with_day else [])
+        # Written once: the day list, the size check, the key lookup and the
+        # insert all read this instead of deriving the rows again.
+        batch = f"{self.root}/_inserts/{name}-batch-{uuid.uuid4().hex[:12]}"
+        incoming.write.parquet(batch)
+        incoming = self.spark.read.schema(incoming.schema).parquet(batch)
         if with_day:
-            source = incoming if days is None else days
-            days = broadcast_if_small(source.select("day").distinct(), 100_000)
-            target = target.join(days, "day", "left_semi")
+            # As literals the days prune the table's partitions before the scan.
+            found = bounded_collect(incoming.select("day").distinct(), 10_000)
+            if found is not None:
+                target = target.where(F.col("day").isin([r.day for r in found]))
         stored = target.select(*join_keys)
         incoming_keys = incoming.select(*join_keys)
         if at_most(incoming_keys, BROADCAST_ROW_LIMIT):

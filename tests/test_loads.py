@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from keyday.jobs import loads
 from keyday.plans import load as L
 from keyday.plans.warehouse import Warehouse
 from keyday.sources.lake import Lake
@@ -104,7 +105,8 @@ def test_rerun_with_empty_batch_leaves_no_stale_lines(spark, work):
     assert lake.read("tweets").count() == 0
 
 
-def test_bad_rows_fail_only_their_batch(spark, work):
+@pytest.mark.parametrize("cap", [False, True])
+def test_bad_rows_fail_only_their_batch(spark, work, cap):
     rows = archive_rows(False) + [
         tweet(5, "13", "2023-02-14T05:00:00.000Z", "rain again", False, None, 1, 3, T1)]
     bad = list(rows[-1])
@@ -115,20 +117,32 @@ def test_bad_rows_fail_only_their_batch(spark, work):
     places = spark.createDataFrame([("p1", "Norway", "Oslo", "city", None, None)], PLACE_DDL)
     req = spark.createDataFrame([("spark", DAY, 0, 50), ("rain", DAY, 1, 50)], REQ_DDL)
     lake, wh = Lake(spark, f"{work}/lake"), Warehouse(spark, f"{work}/wh")
-    L.land(lake, L.collect(tweets, users, places, req, f"{work}/run", cap=False), req)
+    L.land(lake, L.collect(tweets, users, places, req, f"{work}/run", cap=cap), req)
     failed = [(r.keyword, r.day) for r in L.load(wh, L.stage(lake, req), req).collect()]
     assert failed == [("rain", DAY)]
     assert counts(wh) == (3, 3, 2)
 
 
-def test_malformed_json_line(spark, work):
+def test_load_of_everything_fails_on_a_bad_row(spark, work):
+    bad = ("12x", *archive_rows(False)[0][1:])  # made-up malformed id for the test
+    for name, rows, ddl in (("tweet_archive", [*archive_rows(False), bad], ARCHIVE_DDL),
+                            ("user_archive", users_rows(False), USER_DDL),
+                            ("place_archive", [("p1", "Norway", "Oslo", "city", None, None)], PLACE_DDL),
+                            ("keyword_requests", [("spark", DAY, 0, 50)], REQ_DDL)):
+        spark.createDataFrame(rows, ddl).write.parquet(f"{work}/{name}.parquet")
+    with pytest.raises(ValueError, match="spark on 2023-02-14"):
+        loads.warehouse_load(spark, work)
+
+
+@pytest.mark.parametrize("entity", ["tweets", "users", "places"])
+def test_malformed_json_line(spark, work, entity):
     lake, _, _, _ = run(spark, work, False, "spark", 0, "a")
-    leaf = f"{work}/lake/tweets/keyword=spark/day=2023-02-14"
+    leaf = f"{work}/lake/{entity}/keyword=spark/day=2023-02-14"
     with open(os.path.join(leaf, "part-zz-broken.json"), "w") as fh:
         fh.write('{"id": "1625000000000000009", "text": \n')  # made-up broken line
     req = spark.createDataFrame([("spark", DAY, 0, 50)], REQ_DDL)
     with pytest.raises(Exception):
-        L.stage(lake, req, mode="FAILFAST")["tweets"].collect()
+        L.stage(lake, req, mode="FAILFAST")[entity].collect()
     wh = Warehouse(spark, f"{work}/wh2")
     failed = L.load(wh, L.stage(lake, req), req).collect()
     assert [(r.keyword, r.day) for r in failed] == [("spark", DAY)]
