@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keyday.llm import language_id, secret_scan, simhash
 from keyday.llm.queries import encoding_digests, mixed, sized
-from keyday.llm.tables import stored
+from keyday.llm.tables import in_small_batches, stored
 from keyday.session import new_work_dir
 
 #: A document with all its columns, whatever their names.
@@ -19,6 +19,7 @@ WHOLE = "struct(*) AS doc"
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in which a language can be told; a missing ``lang`` is filled in."""
+    in_small_batches(spark)
     told = language_id.predict(F.col("text"), language_id.train(docs))
     doc = F.col("doc").withField("lang", F.coalesce("doc.lang", "told.lang")).alias("doc")
     return (docs.select(F.expr(WHOLE), told.alias("told")).where("told.lang != 'und'").select(doc).select("doc.*"))
@@ -26,6 +27,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that of the least id, of each group of near duplicates."""
+    in_small_batches(spark)
     printed = stored(docs.select(F.expr(WHOLE), F.monotonically_increasing_id().alias("row"),
                                  simhash.fingerprint(F.col("text"), words=4).alias("fingerprint")), "fingerprinted")
     groups = simhash.grouped(printed.select("row", F.col("doc.doc_id").alias("id"), "fingerprint"), radius=4)
@@ -51,6 +53,7 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text, and prove by decoding that nothing was lost."""
+    in_small_batches(spark)
     return encoding_digests(docs)
 
 
