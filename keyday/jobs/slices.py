@@ -15,7 +15,7 @@ from keyday.functions.columns import id_cast, keyword_date_key, text_length
 from keyday.jobs import DEFAULT_DAY, DEFAULT_KEYWORD
 from keyday.operators.histogram import equal_width_histogram
 from keyday.operators.search import (
-    match_keyword, match_keywords, latest_per, on_day, searchable, slice_posts,
+    holds_keyword, match_keywords, latest_per, on_day, searchable, slice_posts,
 )
 from keyday.operators.sentiment import sentiment_scores as score_sentiment
 from keyday.operators.sizing import broadcast_if_small
@@ -234,12 +234,9 @@ def keyword_day_like(spark: SparkSession, folder: str, keyword: str = DEFAULT_KE
 def index_vs_like_diff(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEYWORD,
                        day=DEFAULT_DAY) -> DataFrame:
     """Posts that exactly one of the keyword index and the substring test finds."""
-    stored = _stored_on_day(spark, folder, day)
-    by_index = match_keyword(stored, keyword).select("id").withColumn("_i", F.lit(True))
-    flagged = (stored.join(by_index, "id", "left")
-               .select(id_cast("id").alias("tweet_id"),
-                       F.coalesce("_i", F.lit(False)).alias("by_index"),
-                       F.col("text").contains(keyword).alias("by_like")))
+    flagged = _stored_on_day(spark, folder, day).select(
+        id_cast("id").alias("tweet_id"), holds_keyword("text", keyword).alias("by_index"),
+        F.col("text").contains(keyword).alias("by_like"))
     return (flagged.where(F.col("by_index") != F.col("by_like"))
             .select("tweet_id", F.when(F.col("by_index"), "index")
                     .otherwise("like").alias("found_by")))

@@ -73,10 +73,10 @@ def stream_keyword_day_counts(spark: SparkSession, folder: str) -> DataFrame:
     rows = archive.tweets(spark, folder)
     work = new_work_dir(spark, "stream-counts")
     for _ in range(2):
-        incremental.stream_keyword_day_counts(
+        counts = incremental.stream_keyword_day_counts(
             spark, _source(folder, "tweet_archive"), rows.schema,
             archive.requests(spark, folder), f"{work}/counts", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/counts")
+    return counts
 
 
 def stream_page_flatten(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +84,7 @@ def stream_page_flatten(spark: SparkSession, folder: str) -> DataFrame:
     pages = archive.pages(spark, folder)
     work = new_work_dir(spark, "stream-pages")
     for _ in range(2):
-        incremental.stream_page_flatten(
-            spark, _source(folder, "collector_pages"), pages.schema, f"{work}/tables",
+        posts = incremental.stream_page_flatten(
+            spark, _source(folder, "collector_pages"), pages.schema, f"{work}/page_posts",
             f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/tables/page_posts")
+    return posts

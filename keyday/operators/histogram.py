@@ -1,7 +1,7 @@
 """Equal-width histograms with the bin rule of the usual plotting libraries.
 
-The range is taken from the values themselves (two scalars reach the driver);
-every value is then binned map-side and only per-bin partial counts shuffle.
+Each distinct value is counted once and the counts are stored. The range (two
+scalars reach the driver) and the bins both come from these counts.
 Empty bins are kept so a chart can be drawn straight from the result.
 """
 
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyday.session import new_work_dir
+
 
 def equal_width_histogram(values: DataFrame, col: str, bins: int = 50) -> DataFrame:
     """(bin, bin_lo, bin_hi, cnt) over the non-NULL, non-NaN values of ``col``.
@@ -22,6 +24,9 @@ def equal_width_histogram(values: DataFrame, col: str, bins: int = 50) -> DataFr
     spark = values.sparkSession
     x = F.col(col).cast("double")
     v = values.select(x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
+    path = new_work_dir(spark, "histogram")
+    v.groupBy("x").agg(F.count("*").alias("n")).write.parquet(path)
+    v = spark.read.parquet(path)
     stats = v.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     lo, hi = stats["lo"], stats["hi"]
     if lo is None:
@@ -40,7 +45,7 @@ def equal_width_histogram(values: DataFrame, col: str, bins: int = 50) -> DataFr
                        .when((F.col("_i") < bins - 1) & (F.col("x") >= edge(F.col("_i") + 1)),
                              F.col("_i") + 1)
                        .otherwise(F.col("_i"))))
-    counts = idx.groupBy(F.col("_i").alias("bin")).agg(F.count("*").alias("cnt"))
+    counts = idx.groupBy(F.col("_i").alias("bin")).agg(F.sum("n").alias("cnt"))
     frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (frame.join(F.broadcast(counts), "bin", "left")
             .select("bin",

@@ -128,21 +128,24 @@ def _inline_match(posts: DataFrame, specs: list, text_col: str) -> DataFrame:
 
 
 def _join_match(posts: DataFrame, ktoks: DataFrame, text_col: str) -> DataFrame:
-    """Token-join match for long keyword lists.
+    """Match for long keyword lists, in batches and streams alike.
 
-    Rows that are equal in (id, collected_at) are copies, so that pair names a
-    row's content; matches are found per pair and joined back.
+    A keyword is looked up by its longest token only, so each row meets it at
+    most once; the keyword's other tokens are then checked within the row.
     """
-    kt = broadcast_if_small(ktoks.select(
-        "keyword", F.size("tokens").alias("n"), F.explode("tokens").alias("token")))
-    pt = posts.select("id", "collected_at",
-                      F.explode(text_tokens(text_col)).alias("token"))
-    pairs = (pt.join(kt, "token")
-             .groupBy("id", "collected_at", "keyword", "n")
-             .agg(F.count_distinct("token").alias("m"))
-             .where(F.col("m") == F.col("n"))
-             .select("id", "collected_at", "keyword"))
-    return posts.join(pairs, ["id", "collected_at"])
+    longest = F.array_max(F.transform("tokens", lambda t: F.struct(F.length(t), t.alias("token"))))["token"]
+    wanted = broadcast_if_small(ktoks.select("keyword", "tokens", longest.alias("_token")))
+    return (posts.withColumn("_tokens", text_tokens(text_col))
+            .withColumn("_token", F.explode("_tokens"))
+            .join(wanted, "_token")
+            .where(F.size(F.array_except("tokens", "_tokens")) == 0)
+            .select(*posts.columns, "keyword"))
+
+
+def holds_keyword(text: str, keyword: str) -> Column:
+    """Whether every token of ``keyword`` is one of the text's tokens."""
+    wanted = text_tokens(F.lit(keyword))
+    return (F.size(wanted) > 0) & (F.size(F.array_except(wanted, text_tokens(text))) == 0)
 
 
 def match_keywords(posts: DataFrame, keywords: DataFrame,

@@ -8,19 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Rows of a dimension-like side that may be shipped to every executor.
+# Rows and bytes of text that may be shipped to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has no more than ``limit`` rows (reads at most limit+1)."""
-    return df.limit(limit + 1).count() <= limit
+BROADCAST_TEXT_LIMIT = 256 * 1024 * 1024
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is within ``limit``."""
-    return F.broadcast(df) if at_most(df, limit) else df
+    """Mark ``df`` for broadcast when its rows and the text in them are within bounds."""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)).cast("long")
+             for f in df.schema if isinstance(f.dataType, T.StringType)]
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(sum(texts, F.lit(0)))).first()
+    return F.broadcast(df) if rows <= limit and (size or 0) <= BROADCAST_TEXT_LIMIT else df
 
 
 def bounded_collect(df: DataFrame, limit: int):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyday.operators.sizing import BROADCAST_ROW_LIMIT, at_most, bounded_collect
+from keyday.operators.sizing import BROADCAST_ROW_LIMIT, bounded_collect
 from keyday.schemas import STAGING_TABLES, WAREHOUSE_TABLES
 
 # Tables stored with a ``day`` partition column (the post's UTC creation day).
@@ -52,6 +52,12 @@ def require_keys(df: DataFrame, keys: list[str], table: str) -> DataFrame:
     return df
 
 
+def replace_days(df: DataFrame, path: str) -> None:
+    """Write ``df`` over the ``day`` partitions it has rows for."""
+    (df.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
+
+
 class Warehouse:
     """Staging and warehouse tables as Parquet folders under ``root``."""
 
@@ -96,6 +102,10 @@ class Warehouse:
         cols = [f.name for f in _stored_schema(name).fields]
         self._write(df.select(*cols), name, "overwrite")
 
+    def replace_days(self, name: str, df: DataFrame) -> None:
+        """Replace the days that ``df`` has rows for; other days stay as they are."""
+        replace_days(df.select(*[f.name for f in _stored_schema(name).fields]), self.path(name))
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows, binding columns by name; stored rows are untouched."""
         cols = [f.name for f in _stored_schema(name).fields]
@@ -128,7 +138,7 @@ class Warehouse:
                 target = target.where(F.col("day").isin([r.day for r in found]))
         stored = target.select(*join_keys)
         incoming_keys = incoming.select(*join_keys)
-        if at_most(incoming_keys, BROADCAST_ROW_LIMIT):
+        if incoming_keys.count() <= BROADCAST_ROW_LIMIT:
             # Few incoming keys: find which of them are stored with a broadcast
             # semi-join (the table is scanned, not shuffled), then drop those.
             stored = F.broadcast(stored.join(F.broadcast(incoming_keys), join_keys, "left_semi"))

@@ -2,16 +2,14 @@
 keyword and day (``{root}/{entity}/keyword=K/day=D/part-*.json``).
 
 A rerun of a batch replaces its partition (dynamic partition overwrite). A
-batch that now has no rows has its old partition overwritten with an empty
-write, so no stale lines survive. Reads always use a declared schema: keys
+batch that now has no rows gets a blank line in place of its old lines; JSON
+readers skip it, so no stale lines survive. Reads always use a declared schema: keys
 bind to columns by name, nested values can be kept as JSON text, and
 ``keyword`` is read as text so '007' stays '007'.
 """
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,9 +20,6 @@ from keyday.schemas import LAKE_ENTITIES
 PARTITION_FIELDS = [T.StructField("keyword", T.StringType()),
                     T.StructField("day", T.DateType())]
 
-# Stale partitions cleared per write are bounded by the requests of the run.
-MAX_STALE_PARTITIONS = 100_000
-
 # Batch lists up to this size become partition filters, so only their folders
 # are listed and read; longer lists are matched by a join after the scan.
 MAX_PRUNED_BATCHES = 100_000
@@ -34,13 +29,6 @@ def _with_partitions(schema: T.StructType) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name != "keyword"] + PARTITION_FIELDS)
 
 
-def _without_scheme(path: str) -> str:
-    """A path without a ``scheme:`` prefix or repeated slashes, for comparing
-    the lake root with the file URIs Spark reports."""
-    rest = path.split(":", 1)[1] if ":" in path.split("/", 1)[0] else path
-    return posixpath.normpath("/" + rest.lstrip("/"))
-
-
 class BatchSelector:
     """Which (keyword, day) batches to read, decided once.
 
@@ -123,26 +111,13 @@ class Lake:
         self._written.add(entity)
 
     def _clear_stale(self, entity: str, rows: DataFrame, batches: DataFrame) -> None:
+        """Replace the partitions of batches that have no rows any more, all in one write."""
         written = rows.select("keyword", "day").distinct()
         emptied = batches.select("keyword", "day").distinct().join(
             written, ["keyword", "day"], "left_anti")
-        sel = BatchSelector.of(emptied)
-        # The file name is taken at the scan, before any join.
-        existing = sel.prune(self.read(entity, mode="PERMISSIVE")).select(
-            "keyword", "day", F.input_file_name().alias("_file"))
-        stale = (existing.join(sel.keys, ["keyword", "day"], "left_semi")
-                 .select("_file").distinct())
-        files = bounded_collect(stale, MAX_STALE_PARTITIONS)
-        if files is None:
-            raise RuntimeError("too many stale lake partitions to clear in one write")
-        empty = self.spark.createDataFrame([], LAKE_ENTITIES[entity])
-        home = _without_scheme(self.path(entity)) + "/"
-        for leaf in sorted({posixpath.dirname(r["_file"]) for r in files}):
-            # Only keyword/day folders of this lake's own entity are replaced.
-            rel = _without_scheme(leaf)[len(home):] if _without_scheme(leaf).startswith(home) else ""
-            if not rel.startswith("keyword=") or rel.count("/") != 1 or "/day=" not in rel:
-                raise RuntimeError(f"refusing to replace {leaf}: not a partition of {home}")
-            empty.drop("keyword").write.mode("overwrite").json(leaf)
+        (emptied.withColumn("value", F.lit("")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("keyword", "day").text(self.path(entity)))
 
     def counts(self) -> DataFrame:
         """(entity, keyword, day, rows) for every partition with at least one line."""

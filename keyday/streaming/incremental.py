@@ -1,27 +1,30 @@
 """Daily loads as restartable Structured Streaming queries.
 
 The archive (or a folder of response pages) is read as a file stream. Each
-micro-batch is loaded insert-only into stored tables inside ``foreachBatch``,
-so replaying a batch after a failure writes nothing twice; the streaming
-checkpoint records which input files are done. No watermark is used: posts
-arrive up to days late and backfills arrive newest day first, so nothing may
-be dropped as too late.
+micro-batch adds its rows, with their fetch times, to a table of arrivals, and
+the days it touches are derived again from all arrivals of those days. So the
+result depends neither on the order of the files nor on restarts, and no state
+is held in memory; the streaming checkpoint records which input files are done.
+No watermark is used: posts arrive up to days late, and none may be dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyday.functions.columns import id_cast, keyword_date_key
 from keyday.operators import search
-from keyday.operators.sizing import broadcast_if_small
+from keyday.operators.sizing import bounded_collect, broadcast_if_small
 from keyday.operators.transforms import (
     canonical_places, fact_columns, latest_profiles, places_transform, users_transform,
 )
-from keyday.plans.warehouse import Warehouse, one_per_key
+from keyday.plans.warehouse import Warehouse, one_per_key, replace_days
 from keyday.sources.pages import flatten_tweets
 
+# Up to this many touched days prune the stored tables; with more, all days are derived again.
+INLINE_DAYS = 10_000
+
 
 def _run(query_builder, checkpoint: str):
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -29,6 +32,25 @@ def _run(query_builder, checkpoint: str):
     return query
 
 
+class Arrivals:
+    """Everything a stream has found so far, by micro-batch and ``day``."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a micro-batch's rows and return them; a replay replaces them."""
+        path = f"{self.path}/batch={batch_id}"
+        rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def of_days(self, added: DataFrame) -> tuple[DataFrame, Column]:
+        """All arrivals of the days in ``added``, and the condition that selects these days."""
+        days = bounded_collect(added.select("day").distinct(), INLINE_DAYS)
+        touched = F.lit(True) if days is None else F.col("day").isin([r.day for r in days])
+        return added.sparkSession.read.schema(added.schema).parquet(self.path).where(touched).select(*added.columns), touched
+
+
 def _load_dimensions(wh: Warehouse, facts: DataFrame, users: DataFrame,
                      places: DataFrame) -> None:
     """Insert the account and place records that ``facts`` refer to and that
@@ -48,11 +70,12 @@ def _load_dimensions(wh: Warehouse, facts: DataFrame, users: DataFrame,
 
 
 def daily_incremental(spark: SparkSession, source: str, schema, requests: DataFrame,
-                      warehouse_root: str, checkpoint: str, max_files_per_batch: int = 1,
+                      warehouse_root: str, checkpoint: str, max_files_per_batch: int = 100_000,
                       users: DataFrame = None, places: DataFrame = None) -> Warehouse:
     """Stream archive rows from ``source`` (a path or glob of Parquet files)
-    into facts and index. Facts keep the first row that arrived per post;
-    the index holds distinct (post, keyword-day) pairs of the requests.
+    into facts and index. Facts keep the row fetched first per post, in whatever
+    order the files arrive; the index holds distinct (post, keyword-day) pairs of
+    the requests. Facts that other loads stored stay.
 
     With the ``users`` and ``places`` archives given, each micro-batch first
     inserts the profiles and places its new facts refer to. Returns the
@@ -60,28 +83,29 @@ def daily_incremental(spark: SparkSession, source: str, schema, requests: DataFr
     arrived since the last run.
     """
     wh = Warehouse(spark, warehouse_root)
+    arrivals = Arrivals(f"{warehouse_root}/_arrivals")
     reqs = requests.select("keyword", "day").distinct()
     reqs.write.mode("overwrite").parquet(f"{warehouse_root}/_requests")
+    earliest = [F.col("collected_at").asc()]
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        keys = s.read.parquet(f"{warehouse_root}/_requests")
-        found = search.request_posts(batch, keys).persist()
-        if found.isEmpty():
-            found.unpersist()
+        found = fact_columns(search.request_posts(batch, s.read.parquet(f"{warehouse_root}/_requests")),
+                             keep=["keyword", "day", "collected_at"])
+        added = arrivals.add(one_per_key(found, ["keyword", "day", "tweet_id"], earliest), batch_id)
+        if added.isEmpty():
             return
-        first = one_per_key(found.drop("keyword", "day").dropDuplicates(),
-                            ["id"], [F.col("collected_at").asc()])
-        facts = fact_columns(first).withColumn("day", F.to_date("dt"))
-        facts.write.mode("overwrite").parquet(f"{warehouse_root}/_batches/{batch_id}")
-        facts = s.read.parquet(f"{warehouse_root}/_batches/{batch_id}")
-        _load_dimensions(wh, facts, users, places)
-        wh.insert_new("fact_tweets", facts)
-        index = found.select(id_cast("id").alias("tweet_id"),
-                             keyword_date_key("keyword", "day").alias("keyword_date"),
-                             "day").distinct()
-        wh.insert_new("mapping_table", index)
-        found.unpersist()
+        _load_dimensions(wh, added, users, places)
+        arrived, touched = arrivals.of_days(added)
+        first = one_per_key(arrived, ["tweet_id"], earliest).drop("keyword", "collected_at")
+        others = wh.read("fact_tweets", with_day=True).where(touched).join(
+            arrived.select("tweet_id"), "tweet_id", "left_anti")
+        # Written aside first, as the days that it replaces are also read for it.
+        merged = f"{warehouse_root}/_merged/{batch_id}"
+        first.unionByName(others).write.mode("overwrite").parquet(merged)
+        wh.replace_days("fact_tweets", s.read.parquet(merged))
+        wh.insert_new("mapping_table", added.select(
+            "tweet_id", keyword_date_key("keyword", "day").alias("keyword_date"), "day").distinct())
 
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files_per_batch).parquet(source))
@@ -90,32 +114,34 @@ def daily_incremental(spark: SparkSession, source: str, schema, requests: DataFr
 
 
 def stream_keyword_day_counts(spark: SparkSession, source: str, schema, requests: DataFrame,
-                              table: str, checkpoint: str) -> None:
+                              table: str, checkpoint: str) -> DataFrame:
     """Keep distinct-post counts per keyword-day current as archive rows stream in.
 
-    State: the (key, post) pairs seen so far (streaming deduplication) and the
-    per-key counts; both live in the checkpoint. Every micro-batch rewrites
-    the counts table with the complete, current counts.
+    Every micro-batch counts the days it touches again, from the stored arrivals.
+    Returns the counts: keyword_date, cnt.
     """
     keys = requests.select("keyword", "day").distinct()
-    rows = spark.readStream.schema(schema).parquet(source)
-    found = search.request_posts(rows, keys).select(
-        keyword_date_key("keyword", "day").alias("keyword_date"), "id")
-    counts = found.dropDuplicates(["keyword_date", "id"]).groupBy("keyword_date").agg(
-        F.count(F.lit(1)).alias("cnt"))
+    arrivals = Arrivals(f"{table}-arrivals")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        found = search.request_posts(batch, keys).select("keyword", "day", "id").distinct()
+        arrived, _ = arrivals.of_days(arrivals.add(found, batch_id))
+        replace_days(arrived.distinct().groupBy("keyword", "day").agg(F.count(F.lit(1)).alias("cnt")), table)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _run(spark.readStream.schema(schema).parquet(source).writeStream.foreachBatch(count_batch), checkpoint)
+    stored = spark.read.schema("keyword string, cnt long, day date").parquet(table)
+    return stored.select(keyword_date_key("keyword", "day").alias("keyword_date"), "cnt")
 
 
-def stream_page_flatten(spark: SparkSession, source: str, schema, table_root: str,
-                        checkpoint: str) -> Warehouse:
+def stream_page_flatten(spark: SparkSession, source: str, schema, table: str,
+                        checkpoint: str) -> DataFrame:
     """Land posts from response pages as they arrive: one row per
-    (keyword, day, post), keeping the counters of the earliest-fetched copy.
-    Later copies (reruns of a keyword-day) never change a stored row."""
-    pages = spark.readStream.schema(schema).parquet(source)
+    (keyword, day, post), keeping the counters of the earliest-fetched copy,
+    whichever page arrives first. Returns the stored posts."""
+    arrivals = Arrivals(f"{table}-arrivals")
+    key = ["keyword", "day", "tweet_id"]
+    earliest = [F.col("fetched_at").asc(), F.col("run_id").asc(), F.col("page_no").asc()]
+    columns = [*key, "impression_cnt", "like_cnt"]
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         rows = (flatten_tweets(batch, keep=("fetched_at",))
@@ -123,18 +149,9 @@ def stream_page_flatten(spark: SparkSession, source: str, schema, table_root: st
                         id_cast("id").alias("tweet_id"),
                         F.col("public_metrics.impression_count").alias("impression_cnt"),
                         F.col("public_metrics.like_count").alias("like_cnt")))
-        first = one_per_key(rows, ["keyword", "day", "tweet_id"],
-                            [F.col("fetched_at").asc(), F.col("run_id").asc(),
-                             F.col("page_no").asc()])
-        target = f"{table_root}/page_posts"
-        try:
-            stored = batch.sparkSession.read.parquet(target).select("keyword", "day", "tweet_id")
-            first = first.join(stored, ["keyword", "day", "tweet_id"], "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-        (first.select("keyword", "day", "tweet_id", "impression_cnt", "like_cnt")
-         .write.mode("append").parquet(target))
-
-    _run(pages.writeStream.foreachBatch(load_batch), checkpoint)
-    return Warehouse(spark, table_root)
+        arrived, _ = arrivals.of_days(arrivals.add(one_per_key(rows, key, earliest), batch_id))
+        replace_days(one_per_key(arrived, key, earliest).select(*columns), table)
+
+    _run(spark.readStream.schema(schema).parquet(source).writeStream.foreachBatch(load_batch), checkpoint)
+    return (spark.read.schema("keyword string, tweet_id long, impression_cnt int, like_cnt int, day date")
+            .parquet(table).select(*columns))
