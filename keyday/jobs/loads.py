@@ -26,6 +26,7 @@ from keyday.schemas import STAGING_TABLES
 from keyday.session import new_work_dir
 from keyday.sources import archive
 from keyday.sources.lake import Lake
+from keyday.sources.pages import first_copies
 
 DEFAULT_CUTOFF = "2026-03-15T00:00:00Z"
 
@@ -215,6 +216,21 @@ QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY p.full_name NULLS FIRST,
         p.country NULLS FIRST, p.place_type NULLS FIRST) = 1
 """
 
+RESPONSE_PAGE_LOAD_SQL = """
+WITH e AS (
+  SELECT fetched_at, run_id, page_no, unnest(data) AS t, generate_subscripts(data, 1) AS pos
+  FROM collector_pages WHERE data IS NOT NULL
+)
+SELECT CAST(t.id AS BIGINT) AS tweet_id, t.possibly_sensitive,
+       strptime(substr(t.created_at, 1, 19), '%Y-%m-%dT%H:%M:%S') AS dt,
+       t.geo.place_id AS place_id, CAST(t.author_id AS BIGINT) AS user_id,
+       len(t.edit_history_tweet_ids) >= 2 AS is_edited, t.text,
+       t.public_metrics.retweet_count AS retweet_cnt, t.public_metrics.reply_count AS reply_cnt,
+       t.public_metrics.like_count AS like_cnt, t.public_metrics.quote_count AS quote_cnt,
+       t.public_metrics.impression_count AS impression_cnt
+FROM e QUALIFY row_number() OVER (PARTITION BY t.id ORDER BY fetched_at, run_id, page_no, pos) = 1
+"""
+
 
 def _tables(spark: SparkSession, folder: str):
     return (archive.tweets(spark, folder), archive.users(spark, folder),
@@ -225,12 +241,19 @@ def run_batches(spark: SparkSession, folder: str, requests: DataFrame, work: str
                 cap: bool = True, stop_after_dimensions: bool = False, fresh: bool = True):
     """Collect, land, check, stage and load every request; return
     (lake, warehouse, landed report, failed batches)."""
-    tweets, users, places = _tables(spark, folder)
+    collected = L.collect(*_tables(spark, folder), requests, f"{work}/run", cap=cap)
+    return load_collected(spark, collected, requests, work, stop_after_dimensions, fresh)
+
+
+def load_collected(spark: SparkSession, collected: L.Collected, requests: DataFrame, work: str,
+                   stop_after_dimensions: bool = False, fresh: bool = True):
+    """``run_batches`` from the landing on, for records that are already collected."""
     lake = Lake(spark, f"{work}/lake", fresh=fresh)
     wh = Warehouse(spark, f"{work}/warehouse")
-    collected = L.collect(tweets, users, places, requests, f"{work}/run", cap=cap)
     L.land(lake, collected, requests)
-    landed = L.check_landed(lake, requests)
+    # The report is read by every later step, so the lake is counted once for all.
+    L.check_landed(lake, requests).write.mode("overwrite").parquet(f"{work}/run/landed")
+    landed = spark.read.parquet(f"{work}/run/landed")
     ok_requests = requests.join(landed.where("ok").select("keyword", "day"),
                                 ["keyword", "day"], "left_semi")
     staged = L.stage(lake, ok_requests)
@@ -421,6 +444,12 @@ def mapping_load(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("mapping_table")
 
 
+def _require_none(failed: DataFrame) -> None:
+    if bad := failed.limit(5).collect():
+        raise ValueError("batches with rows that can't be loaded, for example: "
+                         + ", ".join(f"{r.keyword} on {r.day}" for r in bad))
+
+
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load every request's posts (no cap) twice; return the stored facts.
 
@@ -430,9 +459,7 @@ def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     reqs = archive.requests(spark, folder)
     work = new_work_dir(spark, "warehouse-load")
     _, wh, _, failed = run_batches(spark, folder, reqs, work, cap=False)
-    if bad := failed.limit(5).collect():
-        raise ValueError("batches with rows that can't be loaded, for example: "
-                         + ", ".join(f"{r.keyword} on {r.day}" for r in bad))
+    _require_none(failed)
     staged = L.stage(Lake(spark, f"{work}/lake"), reqs)
     L.load(wh, staged, reqs)
     return wh.read("fact_tweets")
@@ -497,3 +524,23 @@ def places_insert_new(spark: SparkSession, folder: str, first_day: str = "2026-0
         inserted = wh.insert_new("dim_places", places_transform(known.join(ids, "id")),
                                  return_inserted=True)
     return inserted
+
+
+def response_page_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the posts, accounts and places of stored response pages; return the facts.
+
+    The pages hold what a search returned, so nothing is matched or capped again.
+    A record keeps the values of the page fetched first. A row that can't be
+    loaded fails the load; a run without posts does not.
+    """
+    pages = archive.pages(spark, folder)
+    work = new_work_dir(spark, "response-page-load")
+    parts = {}
+    for name, records in (("tweets", "data"), ("users", "includes.users"), ("places", "includes.places")):
+        first_copies(pages, records).write.parquet(f"{work}/run/collected/{name}")
+        parts[name] = spark.read.parquet(f"{work}/run/collected/{name}")
+    requests = pages.select("keyword", "day", F.lit(0).alias("position")).distinct()
+    _, wh, landed, failed = load_collected(spark, L.Collected(**parts), requests, work)
+    _require_none(failed)
+    landed.join(_index_counts(wh, requests), ["keyword", "day"]).write.parquet(f"{work}/checks")
+    return wh.read("fact_tweets")

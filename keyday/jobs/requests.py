@@ -373,3 +373,51 @@ def author_reach(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return (per_author.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k)
             .select("keyword_date", "rank", "user_id", "tweets", "impressions"))
+
+
+KEYWORD_COOCCURRENCE_SQL = _BATCH_SQL + """
+SELECT a.day, a.keyword AS keyword_a, b.keyword AS keyword_b, count(DISTINCT a.id) AS tweets
+FROM rp a JOIN rp b ON a.id = b.id AND a.collected_at = b.collected_at AND a.day = b.day
+                   AND a.keyword < b.keyword
+GROUP BY 1, 2, 3
+"""
+
+
+def keyword_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how many posts each pair of requested keywords shares, to see
+    which tracked terms travel together.
+
+    Pairs are formed within a post, from the few keywords that found it.
+    """
+    found = search.request_posts(archive.tweets(spark, folder), _requests(spark, folder))
+    held = (found.groupBy("day", "id", "collected_at")
+            .agg(F.array_sort(F.collect_set("keyword")).alias("held")).where(F.size("held") > 1))
+    first = held.select("day", "id", "held", F.posexplode("held").alias("at", "keyword_a"))
+    pairs = first.select("day", "id", "keyword_a", F.explode(
+        F.slice("held", F.col("at") + 2, F.size("held"))).alias("keyword_b"))
+    return (pairs.distinct().groupBy("day", "keyword_a", "keyword_b")
+            .agg(F.count(F.lit(1)).alias("tweets")))
+
+
+VOLUME_TREND_SQL = _BATCH_SQL + """
+, n AS (
+  SELECT req.keyword, req.day, count(batch.id) AS tweets
+  FROM req LEFT JOIN batch ON batch.keyword = req.keyword AND batch.day = req.day GROUP BY 1, 2
+)
+SELECT a.keyword, a.day, a.tweets, avg(b.tweets) AS baseline,
+       a.tweets / nullif(avg(b.tweets), 0) AS change
+FROM n a LEFT JOIN n b ON b.keyword = a.keyword AND b.day >= a.day - 7 AND b.day < a.day
+GROUP BY a.keyword, a.day, a.tweets
+"""
+
+
+def volume_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each requested keyword-day's posts against the mean of the keyword's
+    requested days in the week before, to see when interest rises or falls."""
+    keys = _requests(spark, folder).select("keyword", "day").distinct()
+    counts = _batches(spark, folder).groupBy("keyword", "day").agg(F.count(F.lit(1)).alias("tweets"))
+    week = Window.partitionBy("keyword").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    return (keys.join(counts, ["keyword", "day"], "left")
+            .select("keyword", "day", F.coalesce("tweets", F.lit(0)).alias("tweets"))
+            .withColumn("baseline", F.avg("tweets").over(week))
+            .withColumn("change", F.col("tweets") / F.nullif("baseline", F.lit(0.0))))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from keyday.functions.columns import id_cast, place_id_extract, strict_long
 from keyday.operators import search
 from keyday.operators.sizing import broadcast_if_small
-from keyday.operators.transforms import canonical_places, latest_profiles
+from keyday.operators.transforms import canonical_places, latest_profiles, users_transform
+from keyday.session import new_work_dir
 from keyday.sources import archive
 
 # Shared DuckDB fragment: stored posts and canonical places.
@@ -144,3 +145,45 @@ def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(p.isNotNull() & F.col("_p").isNull(), 1)).alias("place_unknown"),
         F.count(F.lit(1)).alias("stored"))
     return counts.unpivot([], counts.columns, "check_name", "n_rows")
+
+
+PROFILE_HISTORY_SQL = """
+WITH f AS (
+  SELECT CAST(id AS BIGINT) AS user_id, collected_at, name AS username, location AS user_location,
+         description AS user_description, verified IS DISTINCT FROM false AS verified, verified_type
+  FROM user_archive
+  QUALIFY row_number() OVER (PARTITION BY CAST(id AS BIGINT), collected_at ORDER BY name NULLS FIRST,
+          location NULLS FIRST, description NULLS FIRST, user_archive.verified NULLS FIRST,
+          verified_type NULLS FIRST) = 1
+),
+v AS (
+  SELECT *, row(username, user_location, user_description, verified, verified_type) AS profile FROM f
+),
+starts AS (
+  SELECT * FROM v WINDOW w AS (PARTITION BY user_id ORDER BY collected_at)
+  QUALIFY row_number() OVER w = 1 OR profile IS DISTINCT FROM lag(profile) OVER w
+)
+SELECT user_id, CAST(row_number() OVER w AS INTEGER) AS version, collected_at AS valid_from,
+       lead(collected_at) OVER w AS valid_to, username, user_location, user_description, verified,
+       verified_type
+FROM starts WINDOW w AS (PARTITION BY user_id ORDER BY collected_at)
+"""
+
+
+def profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each account's profile with the time it held, which the
+    insert-only user dimension discards. Written as a table and read back."""
+    fields = ["username", "user_location", "user_description", "verified", "verified_type"]
+    users = archive.users(spark, folder).withColumn("id", id_cast("id"))
+    raw = [F.col(c) for c in ("name", "location", "description", "verified", "verified_type")]
+    fetches = users_transform(search.first_per(users, ["id", "collected_at"], raw), keep=["collected_at"])
+    by_time = Window.partitionBy("user_id").orderBy("collected_at")
+    profile = F.struct(*fields)
+    starts = (fetches.withColumn("_same", profile.eqNullSafe(F.lag(profile).over(by_time)))
+              .where(~F.col("_same")))
+    versions = starts.select(
+        "user_id", F.row_number().over(by_time).alias("version"), F.col("collected_at").alias("valid_from"),
+        F.lead("collected_at").over(by_time).alias("valid_to"), *fields)
+    path = new_work_dir(spark, "profile-history")
+    versions.write.parquet(path)
+    return spark.read.parquet(path)

@@ -31,3 +31,17 @@ def flatten_places(pages: DataFrame) -> DataFrame:
 def data_size(c: str = "data") -> F.Column:
     """Elements of a list column, NULL counting as 0."""
     return F.when(F.col(c).isNull(), F.lit(0)).otherwise(F.size(c))
+
+
+def first_copies(pages: DataFrame, records: str) -> DataFrame:
+    """One row per id and keyword-day whose pages list it in ``records``.
+
+    Every keyword-day gets the same copy: that of the page fetched first (then
+    the least run, page and list position).
+    """
+    found = pages.select("keyword", "day", "fetched_at", "run_id", "page_no",
+                         F.posexplode(records).alias("at", "record"))
+    first = F.min_by("record", F.struct("fetched_at", "run_id", "page_no", "at"))
+    return (found.groupBy("record.id")
+            .agg(first.alias("record"), F.collect_set(F.struct("keyword", "day")).alias("batches"))
+            .select("record", F.explode("batches").alias("batch")).select("record.*", "batch.*"))
