@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyday.plans.quality import quarantine_split
 from keyday.operators.transforms import latest_profiles
+from keyday.plans.quality import load_passing
+from keyday.plans.warehouse import Warehouse
 from keyday.session import new_work_dir
 from keyday.sources import archive
 
@@ -168,10 +169,10 @@ def batch_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 def tweet_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Archive rows a load would reject, with the first reason that applies.
 
-    The rejected rows are written to a quarantine table (returned as read
-    back); passing rows are what a load continues with.
+    The rejected rows go to a quarantine table (returned as read back); the
+    others are loaded as facts.
     """
-    _, rejected = quarantine_split(archive.tweets(spark, folder))
-    path = new_work_dir(spark, "quarantine")
-    rejected.select("id", "collected_at", "reason").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    work = new_work_dir(spark, "quarantine")
+    rejected = load_passing(Warehouse(spark, f"{work}/warehouse"), archive.tweets(spark, folder),
+                            f"{work}/rejected")
+    return rejected.select("id", "collected_at", "reason")

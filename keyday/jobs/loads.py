@@ -370,9 +370,7 @@ def stage_replace(spark: SparkSession, folder: str) -> DataFrame:
     second = _land_batch(spark, folder, lake, "skyrail", "2026-03-14", f"{work}/run2")
     for request in (first, second):
         staged = L.stage(lake, request, mode="FAILFAST")
-        for entity, table in (("tweets", "staging_tweets"), ("users", "staging_users"),
-                              ("places", "staging_places")):
-            wh.replace(table, staged[entity])
+        wh.restage({f"staging_{entity}": rows for entity, rows in staged.items()})
     counts = [wh.read(t).select(F.lit(t).alias("table_name"),
                                 F.lit(1).alias("_one"))
               for t in STAGING_TABLES]
@@ -450,18 +448,23 @@ def _require_none(failed: DataFrame) -> None:
                          + ", ".join(f"{r.keyword} on {r.day}" for r in bad))
 
 
-def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every request's posts (no cap) twice; return the stored facts.
+def load_all(spark: SparkSession, folder: str, name: str) -> tuple[Lake, Warehouse]:
+    """Load every request's posts (no cap) into a new lake and warehouse.
 
     Fails if any batch holds a row that can't be loaded: the facts would be
     incomplete without it.
     """
-    reqs = archive.requests(spark, folder)
-    work = new_work_dir(spark, "warehouse-load")
-    _, wh, _, failed = run_batches(spark, folder, reqs, work, cap=False)
+    lake, wh, _, failed = run_batches(spark, folder, archive.requests(spark, folder),
+                                      new_work_dir(spark, name), cap=False)
     _require_none(failed)
-    staged = L.stage(Lake(spark, f"{work}/lake"), reqs)
-    L.load(wh, staged, reqs)
+    return lake, wh
+
+
+def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every request's posts twice; return the stored facts."""
+    lake, wh = load_all(spark, folder, "warehouse-load")
+    reqs = archive.requests(spark, folder)
+    L.load(wh, L.stage(lake, reqs), reqs)
     return wh.read("fact_tweets")
 
 

@@ -14,15 +14,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyday.functions.columns import id_cast, keyword_date_key, place_id_extract, strict_long
+from keyday.functions.columns import (
+    id_cast, keyword_date_key, place_id_extract, strict_long, text_tokens,
+)
 from keyday.operators import search
 from keyday.operators.sentiment import sentiment_scores
 from keyday.operators.sizing import broadcast_if_small
 from keyday.operators.transforms import canonical_places, latest_profiles
+from keyday.session import new_work_dir
 from keyday.sources import archive
 
 # Shared DuckDB fragment: every distinct request's posts, latest fetch per id.
-_BATCH_SQL = r"""
+REQUEST_POSTS_SQL = r"""
 WITH req AS (SELECT DISTINCT keyword, day FROM keyword_requests),
 kw AS (
   SELECT keyword, regexp_extract_all(lower(keyword), '[\p{L}\p{Nd}_]+') AS ktoks
@@ -42,11 +45,11 @@ batch AS (
 )
 """
 
-KEYWORD_DAY_COUNTS_SQL = _BATCH_SQL + """
+KEYWORD_DAY_COUNTS_SQL = REQUEST_POSTS_SQL + """
 SELECT keyword_date, count(*) AS cnt FROM batch GROUP BY keyword_date
 """
 
-KEYWORD_DAY_SUMMARY_SQL = _BATCH_SQL + """
+KEYWORD_DAY_SUMMARY_SQL = REQUEST_POSTS_SQL + """
 SELECT keyword_date, count(*) AS tweets, count(DISTINCT author_id) AS authors,
        count(*) FILTER (WHERE possibly_sensitive) AS sensitive,
        count(*) FILTER (WHERE coalesce(length(edit_history_tweet_ids[2]) > 0, false)) AS edited,
@@ -55,7 +58,7 @@ SELECT keyword_date, count(*) AS tweets, count(DISTINCT author_id) AS authors,
 FROM batch GROUP BY keyword_date
 """
 
-ENGAGEMENT_TOTALS_SQL = _BATCH_SQL + """
+ENGAGEMENT_TOTALS_SQL = REQUEST_POSTS_SQL + """
 SELECT keyword_date,
        coalesce(sum(public_metrics.retweet_count), 0)::BIGINT AS retweets,
        coalesce(sum(public_metrics.reply_count), 0)::BIGINT AS replies,
@@ -65,7 +68,7 @@ SELECT keyword_date,
 FROM batch GROUP BY keyword_date
 """
 
-VERIFIED_SHARE_SQL = _BATCH_SQL + """
+VERIFIED_SHARE_SQL = REQUEST_POSTS_SQL + """
 , prof AS (
   SELECT id, verified FROM user_archive
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY collected_at DESC, name NULLS FIRST,
@@ -78,7 +81,7 @@ SELECT b.keyword_date, count(*) AS tweets, count(p.id) AS with_profile,
 FROM batch b LEFT JOIN prof p ON b.author_id = p.id GROUP BY b.keyword_date
 """
 
-RESULT_CAP_SQL = _BATCH_SQL + """
+RESULT_CAP_SQL = REQUEST_POSTS_SQL + """
 SELECT keyword, day, tweet_id, rank FROM (
   SELECT keyword, day, CAST(id AS BIGINT) AS tweet_id,
          CAST(row_number() OVER (PARTITION BY keyword, day
@@ -86,7 +89,7 @@ SELECT keyword, day, tweet_id, rank FROM (
   FROM batch) WHERE rank <= 10
 """
 
-EXPAND_AUTHORS_SQL = _BATCH_SQL + """
+EXPAND_AUTHORS_SQL = REQUEST_POSTS_SQL + """
 , prof AS (
   SELECT id, name FROM user_archive
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY collected_at DESC, name NULLS FIRST,
@@ -97,13 +100,13 @@ SELECT DISTINCT b.keyword, b.day, CAST(b.author_id AS BIGINT) AS user_id, p.name
 FROM batch b JOIN prof p ON b.author_id = p.id
 """
 
-EXPAND_PLACES_SQL = _BATCH_SQL + """
+EXPAND_PLACES_SQL = REQUEST_POSTS_SQL + """
 , pl AS (SELECT id, min(country) AS country FROM place_archive GROUP BY id)
 SELECT DISTINCT b.keyword, b.day, pl.id AS place_id, pl.country
 FROM batch b JOIN pl ON b.geo.place_id = pl.id
 """
 
-SHARED_TWEETS_SQL = _BATCH_SQL + """
+SHARED_TWEETS_SQL = REQUEST_POSTS_SQL + """
 SELECT CAST(id AS BIGINT) AS tweet_id, day, CAST(count(DISTINCT keyword) AS INTEGER) AS n_keywords,
        list_sort(list_distinct(list(keyword))) AS keywords
 FROM batch GROUP BY id, day HAVING count(DISTINCT keyword) >= 2
@@ -284,7 +287,7 @@ def build_requests(spark: SparkSession, folder: str, as_of: str = "2026-03-15",
     return keywords.select("keyword", F.explode(span).alias("day"), "position")
 
 
-KEYWORD_HOURLY_VOLUME_SQL = _BATCH_SQL + """
+KEYWORD_HOURLY_VOLUME_SQL = REQUEST_POSTS_SQL + """
 SELECT keyword_date, CAST(substr(created_at, 12, 2) AS INTEGER) AS hour, count(*) AS tweets
 FROM batch GROUP BY 1, 2
 """
@@ -298,7 +301,7 @@ def keyword_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("tweets"))
 
 
-FETCH_GROWTH_SQL = _BATCH_SQL + """
+FETCH_GROWTH_SQL = REQUEST_POSTS_SQL + """
 , per AS (
   SELECT keyword || '_' || strftime(day, '%Y-%m-%d') AS keyword_date,
          arg_min(public_metrics, collected_at) AS f, arg_max(public_metrics, collected_at) AS l,
@@ -341,7 +344,7 @@ def fetch_growth(spark: SparkSession, folder: str) -> DataFrame:
                  gained("impression_count").alias("impressions_gained")))
 
 
-AUTHOR_REACH_SQL = _BATCH_SQL + """
+AUTHOR_REACH_SQL = REQUEST_POSTS_SQL + """
 , per AS (
   SELECT keyword_date, CAST(author_id AS BIGINT) AS user_id, count(*) AS tweets,
          coalesce(sum(public_metrics.impression_count), 0)::BIGINT AS impressions
@@ -375,7 +378,7 @@ def author_reach(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
             .select("keyword_date", "rank", "user_id", "tweets", "impressions"))
 
 
-KEYWORD_COOCCURRENCE_SQL = _BATCH_SQL + """
+KEYWORD_COOCCURRENCE_SQL = REQUEST_POSTS_SQL + """
 SELECT a.day, a.keyword AS keyword_a, b.keyword AS keyword_b, count(DISTINCT a.id) AS tweets
 FROM rp a JOIN rp b ON a.id = b.id AND a.collected_at = b.collected_at AND a.day = b.day
                    AND a.keyword < b.keyword
@@ -399,7 +402,7 @@ def keyword_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("tweets")))
 
 
-VOLUME_TREND_SQL = _BATCH_SQL + """
+VOLUME_TREND_SQL = REQUEST_POSTS_SQL + """
 , n AS (
   SELECT req.keyword, req.day, count(batch.id) AS tweets
   FROM req LEFT JOIN batch ON batch.keyword = req.keyword AND batch.day = req.day GROUP BY 1, 2
@@ -421,3 +424,63 @@ def volume_trend(spark: SparkSession, folder: str) -> DataFrame:
             .select("keyword", "day", F.coalesce("tweets", F.lit(0)).alias("tweets"))
             .withColumn("baseline", F.avg("tweets").over(week))
             .withColumn("change", F.col("tweets") / F.nullif("baseline", F.lit(0.0))))
+
+
+DISTINCTIVE_TERMS_SQL = REQUEST_POSTS_SQL + r"""
+, held AS (
+  SELECT keyword, day, term, count(*) AS a FROM (
+    SELECT keyword, day, unnest(list_distinct(regexp_extract_all(lower(text), '[\p{L}\p{Nd}_]+'))) AS term
+    FROM batch) GROUP BY ALL
+),
+size AS (SELECT keyword, day, count(*) AS n, sum(count(*)) OVER (PARTITION BY keyword) AS posts
+         FROM batch GROUP BY keyword, day),
+cell AS (
+  SELECT h.keyword, h.day, h.term, h.a, n, posts, sum(a) OVER (PARTITION BY h.keyword, h.term) AS t
+  FROM held h JOIN size s ON h.keyword = s.keyword AND h.day = s.day
+),
+scored AS (
+  SELECT *, 2 * (a * ln(a * posts / (n * t))
+    + CASE WHEN n > a THEN (n - a) * ln((n - a) * posts / (n * (posts - t))) ELSE 0 END
+    + CASE WHEN t > a THEN (t - a) * ln((t - a) * posts / ((posts - n) * t)) ELSE 0 END
+    + CASE WHEN posts - n > t - a
+           THEN (posts - n - t + a) * ln((posts - n - t + a) * posts / ((posts - n) * (posts - t)))
+           ELSE 0 END) AS score
+  FROM cell WHERE a * (posts - n) > (t - a) * n
+)
+SELECT keyword || '_' || strftime(day, '%Y-%m-%d') AS keyword_date,
+       CAST(row_number() OVER (PARTITION BY keyword, day ORDER BY score DESC, term) AS INTEGER) AS rank,
+       term, a AS tweets, score
+FROM scored QUALIFY rank <= 10
+"""
+
+
+def _surprise(observed, row, column, total):
+    """One cell's part of the log-likelihood ratio; 0 for an empty cell."""
+    return F.when(observed > 0, observed * F.log(observed * total / (row * column))).otherwise(0.0)
+
+
+def distinctive_terms(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k words that most set a keyword-day apart from the keyword's other days.
+
+    Words are scored by the log-likelihood ratio of Dunning (1993). They are
+    counted in one pass; the empty word, which every post gets, counts the posts.
+    """
+    path = new_work_dir(spark, "term-counts")
+    (_batches(spark, folder)
+     .select("keyword", "day", F.explode(F.array_append(text_tokens("text"), "")).alias("term"))
+     .groupBy("keyword", "day", "term").agg(F.count(F.lit(1)).alias("tweets")).write.parquet(path))
+    counts = spark.read.parquet(path)
+    sizes = counts.where("term = ''").select(
+        "keyword", "day", F.col("tweets").alias("of_day"),
+        F.sum("tweets").over(Window.partitionBy("keyword")).alias("posts"))
+    days = (counts.where("term != ''")
+            .withColumn("holding", F.sum("tweets").over(Window.partitionBy("keyword", "term")))
+            .join(broadcast_if_small(sizes), ["keyword", "day"]))
+    a, n, t, posts = (F.col(c).cast("double") for c in ("tweets", "of_day", "holding", "posts"))
+    score = 2 * (_surprise(a, n, t, posts) + _surprise(n - a, n, posts - t, posts)
+                 + _surprise(t - a, posts - n, t, posts)
+                 + _surprise(posts - n - t + a, posts - n, posts - t, posts))
+    best = Window.partitionBy("keyword", "day").orderBy(F.desc("score"), F.asc("term"))
+    return (days.where(a * (posts - n) > (t - a) * n).withColumn("score", score)
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select(keyword_date_key("keyword", "day").alias("keyword_date"), "rank", "term", "tweets", "score"))

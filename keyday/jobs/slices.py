@@ -22,6 +22,9 @@ from keyday.operators.sizing import broadcast_if_small
 from keyday.operators.transforms import FACT_COLUMNS, canonical_places, fact_columns
 from keyday.sources import archive
 
+# Posts with more views than this would flatten the impression histogram.
+VIEW_LIMIT = 2000
+
 # Shared DuckDB fragment: the slice of (Quorvel, 2026-03-14) with fact columns.
 _SLICE_SQL = r"""
 WITH cand AS (
@@ -139,9 +142,13 @@ def keyword_day_tweets(spark: SparkSession, folder: str, keyword: str = DEFAULT_
 def top_impressions(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEYWORD,
                     day=DEFAULT_DAY, k: int = 10) -> DataFrame:
     """The k most viewed slice posts (NULL views last, then smallest id)."""
+    return most_viewed(keyword_day_tweets(spark, folder, keyword, day), k)
+
+
+def most_viewed(posts: DataFrame, k: int = 10) -> DataFrame:
+    """The k most viewed of any facts, from the archive or the warehouse."""
     order = [F.col("impression_cnt").desc_nulls_last(), F.col("tweet_id").asc()]
-    top = (keyword_day_tweets(spark, folder, keyword, day)
-           .select("tweet_id", "impression_cnt", "text").orderBy(*order).limit(k))
+    top = posts.select("tweet_id", "impression_cnt", "text").orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
                       "tweet_id", "impression_cnt", "text")
 
@@ -162,14 +169,14 @@ def sensitive_counts(spark: SparkSession, folder: str, keyword: str = DEFAULT_KE
 
 
 def impression_filter(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEYWORD,
-                      day=DEFAULT_DAY, limit: int = 2000) -> DataFrame:
+                      day=DEFAULT_DAY, limit: int = VIEW_LIMIT) -> DataFrame:
     """Slice impression counts strictly below ``limit`` (NULLs dropped)."""
     return (keyword_day_tweets(spark, folder, keyword, day)
             .where(F.col("impression_cnt") < limit).select("tweet_id", "impression_cnt"))
 
 
 def impression_histogram(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEYWORD,
-                         day=DEFAULT_DAY, bins: int = 50, limit: int = 2000) -> DataFrame:
+                         day=DEFAULT_DAY, bins: int = 50, limit: int = VIEW_LIMIT) -> DataFrame:
     return equal_width_histogram(
         impression_filter(spark, folder, keyword, day, limit), "impression_cnt", bins)
 

@@ -37,7 +37,7 @@ stored AS (
 place AS (
   SELECT * FROM place_archive
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY full_name NULLS FIRST,
-          country NULLS FIRST, place_type NULLS FIRST) = 1
+          country NULLS FIRST, place_type NULLS FIRST, contained_within NULLS FIRST) = 1
 )
 """
 
@@ -187,3 +187,56 @@ def profile_history(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "profile-history")
     versions.write.parquet(path)
     return spark.read.parquet(path)
+
+
+PLACE_ROLLUP_SQL = _STORED_SQL.replace("WITH", "WITH RECURSIVE", 1) + """
+, reach AS (
+  SELECT id, id AS up FROM place
+  UNION
+  SELECT r.id, q.id FROM reach r
+  JOIN (SELECT id, unnest(from_json(contained_within, '["VARCHAR"]')) AS parent FROM place) p ON p.id = r.up
+  JOIN place q ON q.id = p.parent
+)
+SELECT q.country, q.place_type, count(DISTINCT s.id) AS tweets
+FROM stored s JOIN reach r ON s.geo.place_id = r.id JOIN place q ON q.id = r.up
+GROUP BY q.country, q.place_type
+"""
+
+
+def _containing(links: DataFrame) -> DataFrame:
+    """All (id, up) pairs that chains of the given ones lead to.
+
+    ``links`` must pair every id with itself too. Each pass doubles the length
+    of the chains covered, so long chains take few passes, and loops add no new
+    pairs. Each pass is written, which keeps lineage short.
+    """
+    spark, pairs = links.sparkSession, None
+    while True:
+        path = new_work_dir(spark, "containing-places")
+        links.distinct().write.parquet(path)
+        links = spark.read.parquet(path)
+        before, pairs = pairs, links.count()
+        if pairs == before:
+            return links
+        links = (links.withColumnRenamed("up", "via")
+                 .join(links.select(F.col("id").alias("via"), "up"), "via").select("id", "up"))
+
+
+def place_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored posts per country and place type, each also counted for the places
+    that contain its own, so that posts from a city count toward its region.
+
+    A post has one place, so posts are counted per place first; only these
+    counts meet the place hierarchy.
+    """
+    order = ["full_name", "country", "place_type", "contained_within"]
+    places = search.first_per(archive.places(spark, folder).select("id", *order), ["id"],
+                              [F.col(c) for c in order])
+    parents = (places.select("id", F.explode(F.from_json("contained_within", "array<string>")).alias("up"))
+               .join(places.select(F.col("id").alias("up")), "up", "left_semi").select("id", "up"))
+    reach = _containing(parents.unionByName(places.select("id", F.col("id").alias("up"))))
+    kinds = (reach.join(places.select(F.col("id").alias("up"), "country", "place_type"), "up")
+             .select(F.col("id").alias("place_id"), "country", "place_type").distinct())
+    posts = (stored(spark, folder).groupBy(place_id_extract("geo").alias("place_id"))
+             .agg(F.count(F.lit(1)).alias("posts")))
+    return posts.join(kinds, "place_id").groupBy("country", "place_type").agg(F.sum("posts").alias("tweets"))

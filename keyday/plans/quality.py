@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyday.functions.columns import METRIC_FIELDS
+from keyday.operators.search import latest_per
+from keyday.operators.transforms import fact_columns
+from keyday.plans.warehouse import Warehouse
 
 # Creation times must be ISO 8601 UTC with milliseconds and a 'Z'.
 CREATED_AT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
@@ -36,3 +39,15 @@ def quarantine_split(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     tagged = posts.withColumn("reason", rejection_reason(posts))
     return (tagged.where(F.col("reason").isNull()).drop("reason"),
             tagged.where(F.col("reason").isNotNull()))
+
+
+def load_passing(wh: Warehouse, posts: DataFrame, quarantine: str) -> DataFrame:
+    """Store the posts that pass as facts, each at its latest fetch, and the rest under ``quarantine``.
+
+    Returns the rejected rows with their reasons, as stored.
+    """
+    passing, rejected = quarantine_split(posts)
+    rejected.write.parquet(quarantine)
+    latest = latest_per(passing.withColumn("_key", F.col("id").cast("long")), ["_key"])
+    wh.insert_new("fact_tweets", fact_columns(latest).withColumn("day", F.to_date("dt")))
+    return wh.spark.read.schema(rejected.schema).parquet(quarantine)

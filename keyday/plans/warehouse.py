@@ -66,8 +66,30 @@ class Warehouse:
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
+        if name in STAGING_TABLES:
+            return f"{self.root}/staging/{self._staging_set()}/{name}"
         return f"{self.root}/{name}"
 
+    def _staging_set(self) -> int:
+        """Number of the current set of staging tables; 0 before the first switch."""
+        sets = self._read(f"{self.root}/staging/sets", T.StructType([T.StructField("number", T.IntegerType())]))
+        return sets.agg(F.max("number")).first()[0] or 0
+
+    def restage(self, tables: dict[str, DataFrame]) -> None:
+        """Replace all staging tables together, columns bound by name.
+
+        The tables are written as a new set, and one small append then makes it
+        the current one. After a failure before that, the earlier set still holds.
+        """
+        if set(tables) != set(STAGING_TABLES):
+            raise ValueError(f"all of {', '.join(STAGING_TABLES)} are replaced together")
+        number = self._staging_set() + 1
+        for name, df in tables.items():
+            df.select(*STAGING_TABLES[name].names).write.mode("overwrite").parquet(
+                f"{self.root}/staging/{number}/{name}")
+        (self.spark.range(1).select(F.lit(number).alias("number")).coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/staging/sets"))
+
     def _write(self, df: DataFrame, name: str, mode: str) -> None:
         if name in DAY_PARTITIONED:
             # Rows of one day go to few tasks (a busy day is split by adaptive
@@ -86,19 +108,21 @@ class Warehouse:
 
     def read(self, name: str, with_day: bool = False) -> DataFrame:
         """A stored table (empty with its schema when not created yet)."""
-        schema = _stored_schema(name)
+        df = self._read(self.path(name), _stored_schema(name))
+        if name in DAY_PARTITIONED and not with_day:
+            df = df.drop("day")
+        return df
+
+    def _read(self, path: str, schema: T.StructType) -> DataFrame:
         try:
-            df = self.spark.read.schema(schema).parquet(self.path(name))
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            df = self.spark.createDataFrame([], schema)
-        if name in DAY_PARTITIONED and not with_day:
-            df = df.drop("day")
-        return df
+            return self.spark.createDataFrame([], schema)
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Overwrite a (staging) table with ``df``, columns bound by name."""
+        """Overwrite a table with ``df``, columns bound by name."""
         cols = [f.name for f in _stored_schema(name).fields]
         self._write(df.select(*cols), name, "overwrite")
 
