@@ -31,8 +31,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     printed = stored(docs.select(F.expr(WHOLE), F.monotonically_increasing_id().alias("row"),
                                  simhash.fingerprint(F.col("text"), words=4).alias("fingerprint")), "fingerprinted")
     groups = simhash.grouped(printed.select("row", F.col("doc.doc_id").alias("id"), "fingerprint"), radius=4)
-    first = groups.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("first"))
-    extra = groups.join(first, "group").where(F.col("row") != F.col("first")).select("row")
+    first = groups.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("row"))
+    extra = groups.select("row").join(first, "row", "left_anti")
     return printed.join(extra, "row", "left_anti").select("doc.*")
 
 
