@@ -18,6 +18,9 @@ from keyday.llm.buffers import mix
 K, SLOTS, ITEMS = 8, 64, 2
 SLOT_BITS = SLOTS.bit_length() - 1
 STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Low half of an item: its place in the text, which fits for any string. The high half is its hash,
+#: so that the same item has the same hash in texts of any length.
+BITS, LOW = np.uint64(32), np.uint64(2**32 - 1)
 
 
 def signature(data: bytes) -> np.ndarray:
@@ -31,17 +34,15 @@ def signature(data: bytes) -> np.ndarray:
     data = data.ljust(K, b"\0")
     n = len(data) - K + 1
     kmers = mix(np.ndarray(n, "<u8", data, strides=(1,)) * STEP)
-    bits = np.uint64(n.bit_length())
-    low = (np.uint64(1) << bits) - np.uint64(1)
     place = np.arange(n, dtype=np.uint64)
     # equal k-mers side by side, in text order: their occurrence numbers follow
-    order = np.sort(kmers & ~low | place)
-    kind = order >> bits
+    order = np.sort(kmers & ~LOW | place)
+    kind = order >> BITS
     at = np.arange(n)
     new = np.ones(n, bool)
     new[1:] = kind[1:] != kind[:-1]
     occurrence = at - np.maximum.accumulate(np.where(new, at, 0))
-    item = mix(mix(kind) + occurrence.astype(np.uint64) * STEP) & ~low | order & low
+    item = mix(mix(kind) + occurrence.astype(np.uint64) * STEP) & ~LOW | order & LOW
     edges = np.arange(SLOTS + 1, dtype=object) << 64 - SLOT_BITS
     if n > 64 * SLOTS:  # most items can't be among a slot's least
         few = item[item << np.uint64(SLOT_BITS) < np.uint64(2**64 * 16 * SLOTS // n)]
@@ -55,7 +56,7 @@ def signature(data: bytes) -> np.ndarray:
     size = np.diff(start, append=len(item))
     pick = start[:, None] + np.arange(ITEMS)
     there = np.arange(ITEMS) < size[:, None]
-    where = np.sort(np.where(there, (item & low)[np.minimum(pick, len(item) - 1)], np.uint64(n)), axis=1)
+    where = np.sort(np.where(there, (item & LOW)[np.minimum(pick, len(item) - 1)], np.uint64(n)), axis=1)
     values = np.append(kmers, np.uint64(0))[where.astype(np.int64)]
     slot = np.zeros(SLOTS, np.uint64)
     for column in values.T:

@@ -128,6 +128,13 @@ def test_order_minhash_sees_order():
     assert not sign("").any() and sign("a").any()
 
 
+@pytest.mark.parametrize("border", [2**10, 2**12, 2**16])
+def test_order_minhash_of_texts_around_a_power_of_two(border):
+    text = " ".join(f"word{k}" for k in range(border))[:border + 12].encode()
+    shorter, longer = order_minhash.signature(text[:-12]), order_minhash.signature(text)
+    assert (shorter == longer).mean() > 0.9
+
+
 def test_order_minhash_of_odd_rows(docs):
     rows = docs.select("text", order_minhash.fingerprint(F.col("text")).alias("own")).withColumn(
         "alike", order_minhash.likeness(F.col("own"), F.col("own"))).collect()
