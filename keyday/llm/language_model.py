@@ -2,9 +2,9 @@
 
 Counts are kept as powers of two: an n-gram seen 2**k times is entered k + 1
 times, each time with another number. Asking for the numbers in turn until one
-is missing gives the count back. The filter has a fixed size, so it can go to
-every worker however large the corpus is: it takes the most frequent n-grams
-that fit.
+is missing gives the count back. The filter grows with the corpus, so that it
+holds every n-gram. It goes to the workers in parts of bounded size; they look
+texts up in one part after another and hold one at a time.
 """
 
 from collections.abc import Iterator
@@ -12,14 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyday.llm.buffers import mix, slices, text_bytes, word_hashes
 from keyday.llm.tables import stored
 
-#: The filter: segments that are filled apart, and bytes of each.
-SEGMENTS, SEGMENT = 256, 1 << 17
+#: Bytes of the filter that a worker holds at once, about.
+PART = 1 << 25
 #: Bits asked for an n-gram's first entry, and for each further one.
 FIRST, FURTHER = 8, 3
 #: Word counts that workers get as an exact table; the other words are looked up by a join.
@@ -59,121 +60,147 @@ def _summed(grams: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray,
     return grams[new], np.diff(new, append=len(grams)) if n is None else np.add.reduceat(n, new) if len(n) else n
 
 
-def ngram_counts(texts: DataFrame) -> DataFrame:
-    """How often each word (order 1) and pair (order 2) occurs in the column ``text``.
+def ngram_counts(texts: DataFrame, ranges: int) -> DataFrame:
+    """How often each word occurs in the column ``text`` (gram, n), and the filter's segments (segment, bits).
 
     Tasks count what they read and send whole ranges of hashes, not single rows,
-    to be summed. The more text there is, the more and narrower are the ranges.
-    Pairs that occur less than LEAST_PAIR times are left out.
+    to be summed. Each range of words, then each range of pairs, is a segment of
+    the filter. Pairs that occur less than LEAST_PAIR times are left out.
     """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = max(64, size // RANGE)
     edges = np.array([k * 2**64 // ranges for k in range(ranges)], np.uint64)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in (part for batch in batches for part in slices(batch["text"], COUNTED)):
             words, starts = tokens(texts)
-            for order, grams in ((1, words), (2, pairs(words, starts))):
+            for first, grams in ((0, words), (ranges, pairs(words, starts))):
                 grams, n = _summed(grams)
                 cuts = np.append(np.searchsorted(grams, edges), len(grams))
                 used = np.flatnonzero(np.diff(cuts))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(used), order, np.int8)), pa.array(used),
+                    [pa.array(first + used),
                      *(pa.array([x[cuts[k]:cuts[k + 1]].tobytes() for k in used], pa.binary())
-                       for x in (grams, n.astype(np.uint32)))], ["order", "range", "grams", "n"])
+                       for x in (grams, n.astype(np.uint32)))], ["segment", "grams", "n"])
 
     def summed(key: tuple, rows: pa.Table) -> pa.Table:
         grams, n = _summed(*(np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("grams", np.uint64), ("n", np.uint32))))
-        order = key[0].as_py()
-        kept = n >= (LEAST_PAIR if order == 2 else 1)
-        return pa.table({"order": pa.array(np.full(kept.sum(), order, np.int8)), "gram": grams[kept].view(np.int64),
-                         "n": n[kept].astype(np.int64)})
+        segment = key[0].as_py()
+        if segment >= ranges:
+            grams, n = grams[n >= LEAST_PAIR], n[n >= LEAST_PAIR]
+        bits = pa.table({"segment": [segment], "bits": [filled(grams, np.frexp(n)[1]).tobytes()]})
+        words = pa.table({"gram": grams.view(np.int64), "n": n.astype(np.int64)})[:0 if segment >= ranges else None]
+        return pa.concat_tables([bits, words], promote_options="default")
 
-    return (texts.select("text").mapInArrow(counted, "order byte, range long, grams binary, n binary")
-            .groupBy("order", "range").applyInArrow(summed, "order byte, gram long, n long"))
+    return (texts.select("text").mapInArrow(counted, "segment long, grams binary, n binary")
+            .groupBy("segment").applyInArrow(summed, "segment long, bits binary, gram long, n long"))
 
 
-def _bits(grams: np.ndarray, entry: int, probes: int) -> np.ndarray:
-    """Bits of an entry, all in the n-gram's segment: an array for each probe."""
+def _bits(grams: np.ndarray, entry: int, size: np.ndarray | np.uint64) -> Iterator[np.ndarray]:
+    """Bits of an entry in segments of ``size`` bits: an array for each probe."""
     first = mix(grams + np.uint64(entry * 0x9E3779B97F4A7C15 & 2**64 - 1))
     step = first >> np.uint64(40) | np.uint64(1)
-    return [(first + np.uint64(k) * step) % np.uint64(SEGMENT * 8) for k in range(probes)]
+    return ((first + np.uint64(k) * step) % size for k in range(FIRST if entry == 1 else FURTHER))
 
 
-def _segment(grams: np.ndarray) -> np.ndarray:
-    return grams >> np.uint64(64 - SEGMENTS.bit_length() + 1)
+def filled(grams: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """The bytes of a segment with all these n-grams: half full at most, and never so small that chance fills it."""
+    size = 1024 + int((FIRST + FURTHER * (level.astype(np.int64) - 1)).sum() / np.log(2)) // 8 * 8
+    used = np.zeros(size, np.uint8)
+    for entry in range(1, int(level.max(initial=0)) + 1):
+        for bits in _bits(grams[level >= entry], entry, np.uint64(size)):
+            used[bits.astype(np.int64)] = 1
+    return np.packbits(used, bitorder="little")
 
 
-def _filled(key: tuple, rows: pa.Table) -> pa.Table:
-    """One segment of the filter."""
-    grams, level = rows["gram"].to_numpy().view(np.uint64), rows["level"].to_numpy()
-    used = np.zeros(SEGMENT * 8, np.uint8)
-    for entry in range(1, int(level.max()) + 1):
-        for bits in _bits(grams[level >= entry], entry, FIRST if entry == 1 else FURTHER):
-            used[bits.astype(np.int64)] = 1
-    return pa.table({"segment": [key[0].as_py()], "bits": [np.packbits(used, bitorder="little").tobytes()]})
+@dataclass
+class Part:
+    """Some of the filter's segments: where each one starts and its size, in bits (size 0: in another part)."""
 
+    starts: np.ndarray
+    sizes: np.ndarray
+    filled: np.ndarray
 
-def bloom_filter(counts: DataFrame) -> np.ndarray:
-    """The filter's bytes, from the columns gram and n (counts)."""
-    level = counts.select("gram", (F.floor(F.log2("n")) + 1).cast("int").alias("level"))
-    room, least = SEGMENTS * SEGMENT * 8 * np.log(2), 1
-    for row in level.groupBy("level").count().orderBy(F.desc("level")).collect():
-        room -= row["count"] * (FIRST + FURTHER * (row["level"] - 1))
-        if room < 0:
-            least = row["level"] + 1
-            break
-    segment = F.shiftrightunsigned("gram", 64 - SEGMENTS.bit_length() + 1)
-    parts = (level.where(F.col("level") >= least).groupBy(segment.alias("segment"))
-             .applyInArrow(_filled, "segment long, bits binary"))
-    filled = np.zeros((SEGMENTS, SEGMENT), np.uint8)
-    for row in parts.collect():
-        filled[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    return filled.ravel()
-
-
-def levels(filled: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """Each n-gram's level, 0 if it is not in the filter, by asking for one entry after another."""
-    level = np.zeros(len(grams), np.int64)
-    live, entry = np.arange(len(grams)), 1
-    while len(live):
-        own = grams[live]
-        base = _segment(own) * np.uint64(SEGMENT)
-        hit = np.ones(len(live), bool)
-        for bits in _bits(own, entry, FIRST if entry == 1 else FURTHER):
-            hit &= filled[base + (bits >> np.uint64(3))] >> (bits & np.uint64(7)).astype(np.uint8) & 1 == 1
-        live = live[hit]
-        level[live] = entry
-        entry += 1
-    return level
+    @classmethod
+    def of(cls, segments: dict[int, bytes], ranges: int) -> "Part":
+        sizes = np.zeros(2 * ranges, np.uint64)
+        sizes[list(segments)] = [8 * len(segments[k]) for k in segments]
+        starts = np.zeros(2 * ranges, np.uint64)
+        starts[list(segments)] = np.cumsum([0, *(8 * len(x) for x in segments.values())])[:-1]
+        return cls(starts, sizes, np.frombuffer(b"".join(segments.values()), np.uint8))
+
+    def levels(self, segment: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """Each n-gram's level, 0 if it is not in this part, by asking for one entry after another."""
+        level = np.zeros(len(grams), np.int64)
+        live, entry = np.flatnonzero(self.sizes[segment]), 1
+        while len(live):
+            start, size = self.starts[segment[live]], self.sizes[segment[live]]
+            hit = np.ones(len(live), bool)
+            for bits in _bits(grams[live], entry, size):
+                bits += start
+                hit &= self.filled[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 == 1
+            live = live[hit]
+            level[live] = entry
+            entry += 1
+        return level
+
+
+def shared_parts(counts: DataFrame, ranges: int) -> list[Broadcast]:
+    """The whole filter, sent to the workers part by part."""
+    share = lambda segments: counts.sparkSession.sparkContext.broadcast(Part.of(segments, ranges))
+    parts, held, size = [], {}, 0
+    for row in counts.where("bits is not null").select("segment", "bits").toLocalIterator():
+        if held and size + len(row["bits"]) > PART:
+            parts.append(share(held))
+            held, size = {}, 0
+        held[row["segment"]] = bytes(row["bits"])
+        size += len(row["bits"])
+    return [*parts, share(held)] if held else parts
+
+
+def _loaded(part: Broadcast) -> Part:
+    """A part read from the worker's disk; unlike ``value`` this doesn't keep it in memory."""
+    path = getattr(part, "_path", None)
+    return part.load_from_path(path) if path else part.value
 
 
 @dataclass
 class Model:
     """What workers need: the filter, training tokens, distinct words, and exact counts of frequent words."""
 
-    filled: np.ndarray
+    parts: list[Broadcast]
+    ranges: int
     tokens: int
     words: int
     head: np.ndarray
     head_counts: np.ndarray
 
+    def levels(self, words: np.ndarray, both: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Levels of words and of pairs in the whole filter."""
+        grams = np.concatenate([words, both])
+        segment = (grams >> np.uint64(65 - self.ranges.bit_length())).astype(np.int64)
+        segment[len(words):] += self.ranges
+        level = np.zeros(len(grams), np.int64)
+        for part in self.parts:
+            level += _loaded(part).levels(segment, grams)
+        return level[:len(words)], level[len(words):]
+
     def log_probabilities(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """log10 probability of each token: its pair's share of the word before, smoothed by its own."""
-        both = pairs(words, starts)
         count = lambda level: np.where(level > 1, 1.5 * 2.0 ** (level - 1), level)  # the middle of a level
         single, place = np.unique(words, return_inverse=True)
-        own = count(levels(self.filled, single))[place]
-        context = np.append(0, own[:-1])
-        context[starts[:-1]] = count(levels(self.filled, np.array([END])))[0]  # texts start as often as they end
-        share = np.where(context > 0, np.minimum(count(levels(self.filled, both)) / np.maximum(context, 1), 1), 0)
+        both, spot = np.unique(pairs(words, starts), return_inverse=True)
+        own, shared = (count(level)[at] for level, at in zip(self.levels(single, both), (place, spot)))
+        context = np.append(0, own[:-1])[:len(own)]
+        context[starts[:-1]] = own[-1:]  # texts start as often as they end
+        share = np.where(context > 0, np.minimum(shared / np.maximum(context, 1), 1), 0)
         return np.log10(BEFORE * share + (1 - BEFORE) * (own + 1) / (self.tokens + self.words + 1))
 
 
 def train(texts: DataFrame) -> tuple[Model, DataFrame]:
     """A model of the column ``text``, and the exact counts of all words (gram, n)."""
-    counts = stored(ngram_counts(texts), "ngrams")
-    words = counts.where("order = 1").select("gram", "n")
+    text_size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = 1 << (max(64, text_size // RANGE) - 1).bit_length()  # the more text, the more and narrower
+    counts = stored(ngram_counts(texts, ranges), "ngrams")
+    words = counts.where("gram is not null").select("gram", "n")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
     room, least = HEAD, 1
     level = F.floor(F.log2("n"))
@@ -183,7 +210,7 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
             least = 2 ** (row["level"] + 1)
             break
     head = words.where(F.col("n") >= least).toArrow().sort_by("gram")
-    return Model(bloom_filter(counts), size["n"], size["words"], head["gram"].to_numpy(),
+    return Model(shared_parts(counts, ranges), ranges, size["n"], size["words"], head["gram"].to_numpy(),
                  head["n"].to_numpy()), words
 
 
@@ -212,13 +239,14 @@ def score(docs: DataFrame, model: Model, words: DataFrame, text: str = "text") -
     Frequent words are counted where the text is read; of the others only hashes
     travel, to be joined with ``words``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+    parts = model.parts
+    shared = docs.sparkSession.sparkContext.broadcast({k: v for k, v in vars(model).items() if k != "parts"})
 
     @F.arrow_udf("n_tokens long, n_known long, logs double, score double, rare array<long>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = Model(**shared.value)
+        own = Model(parts, **shared.value)
         for batch in batches:
-            yield pa.concat_arrays([_scored(own, texts) for texts in slices(batch)] or [_scored(own, batch)])
+            yield pa.concat_arrays([_scored(own, texts) for texts in slices(batch, COUNTED)] or [_scored(own, batch)])
 
     others = [c for c in docs.columns if c != text]
     rows = stored(docs.select(F.struct(*others).alias("doc"), F.monotonically_increasing_id().alias("row"),

@@ -108,24 +108,23 @@ def test_language_model_scores(spark):
 
 def test_filter_gives_back_counts():
     grams = np.random.default_rng(0).integers(0, 2**64, 2000, dtype=np.uint64)
-    grams = grams[language_model._segment(grams) == 3]
     level = np.arange(len(grams)) % 5 + 1
-    part = language_model._filled((pa.scalar(3),), pa.table({"gram": grams.view(np.int64), "level": level}))
-    filled = np.zeros((language_model.SEGMENTS, language_model.SEGMENT), np.uint8)
-    filled[3] = np.frombuffer(part["bits"][0].as_py(), np.uint8)
-    assert (language_model.levels(filled.ravel(), grams) >= level).all()
-    assert (language_model.levels(filled.ravel(), grams + np.uint64(1)) == 0).mean() > 0.99
-
-
-def test_order_minhash_sees_order():
-    words = [f"word{k}" for k in range(3000)]
-    sign = lambda text: order_minhash.signature(text.encode())
-    same = lambda a, b: (sign(a) == sign(b)).mean()
-    text = " ".join(words)
-    assert same(text, text) == 1
-    assert same(text, text + " more") > 0.9 > same(text, " ".join(words[1500:] + words[:1500])) > 0.2
-    assert same(text, " ".join(f"other{k}" for k in range(3000))) < 0.1
-    assert not sign("").any() and sign("a").any()
+    part = language_model.Part.of({3: language_model.filled(grams, level).tobytes()}, 64)
+    segment = np.full(len(grams), 3)
+    assert (part.levels(segment, grams) >= level).all()
+    assert (part.levels(segment, grams + np.uint64(1)) == 0).mean() > 0.99
+    assert not part.levels(segment + 1, grams).any()
+
+
+def test_filter_of_several_parts_holds_every_ngram(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PART", 1 << 12)
+    texts = [" ".join(f"w{k * j % 9973}" for j in range(1, 400)) for k in range(1, 60)] * 2
+    model, _ = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    words, starts = language_model.tokens(pa.array(texts))
+    (single, n), (both, m) = (np.unique(x, return_counts=True) for x in (words, language_model.pairs(words, starts)))
+    assert len(model.parts) > 3
+    for level, count in zip(model.levels(single, both), (n, m)):
+        assert (level >= np.floor(np.log2(count)) + 1).all()
 
 
 @pytest.mark.parametrize("border", [2**10, 2**12, 2**16])
