@@ -27,12 +27,12 @@ FIRST, FURTHER = 8, 3
 HEAD = 1_000_000
 #: Weight of the word before in a word's probability.
 BEFORE = 0.2
-#: Pairs of words enter the model from this count on.
-LEAST_PAIR = 2
 END = np.uint64(0x5851F42D4C957F2D)
 START = np.uint64(0x14057B7EF767814F)
 #: Bytes of text whose n-grams a task counts at once, and whose n-grams are summed in one group.
 COUNTED, RANGE = 1 << 23, 1 << 24
+#: N-grams looked up at once.
+ASKED = 1 << 17
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +65,7 @@ def ngram_counts(texts: DataFrame, ranges: int) -> DataFrame:
 
     Tasks count what they read and send whole ranges of hashes, not single rows,
     to be summed. Each range of words, then each range of pairs, is a segment of
-    the filter. Pairs that occur less than LEAST_PAIR times are left out.
+    the filter.
     """
     edges = np.array([k * 2**64 // ranges for k in range(ranges)], np.uint64)
 
@@ -84,8 +84,6 @@ def ngram_counts(texts: DataFrame, ranges: int) -> DataFrame:
     def summed(key: tuple, rows: pa.Table) -> pa.Table:
         grams, n = _summed(*(np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("grams", np.uint64), ("n", np.uint32))))
         segment = key[0].as_py()
-        if segment >= ranges:
-            grams, n = grams[n >= LEAST_PAIR], n[n >= LEAST_PAIR]
         bits = pa.table({"segment": [segment], "bits": [filled(grams, np.frexp(n)[1]).tobytes()]})
         words = pa.table({"gram": grams.view(np.int64), "n": n.astype(np.int64)})[:0 if segment >= ranges else None]
         return pa.concat_tables([bits, words], promote_options="default")
@@ -179,8 +177,9 @@ class Model:
         segment = (grams >> np.uint64(65 - self.ranges.bit_length())).astype(np.int64)
         segment[len(words):] += self.ranges
         level = np.zeros(len(grams), np.int64)
-        for part in self.parts:
-            level += _loaded(part).levels(segment, grams)
+        for part in map(_loaded, self.parts):
+            for k in range(0, len(grams), ASKED):
+                level[k:k + ASKED] += part.levels(segment[k:k + ASKED], grams[k:k + ASKED])
         return level[:len(words)], level[len(words):]
 
     def log_probabilities(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -217,13 +216,14 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
 def _scored(model: Model, texts: pa.Array) -> pa.StructArray:
     """Sums over each text's tokens, and the hashes of those that the exact table lacks."""
     hashes, starts = tokens(texts)
+    scores = model.log_probabilities(hashes, starts)
     signed = hashes.view(np.int64)
     place = np.searchsorted(model.head, signed)
     found = np.append(model.head, 0)[place] == signed
     found &= place < len(model.head)
     count = np.where(found, np.append(model.head_counts, 0)[place], 0)
     known, logs, scores = (np.add.reduceat(x, starts[:-1]) if len(x) else x for x in (
-        found.astype(np.int64), np.log10(count + 1.0), model.log_probabilities(hashes, starts)))
+        found.astype(np.int64), np.log10(count + 1.0), scores))
     upto = np.concatenate([[0], np.cumsum(~found)])[starts].astype(np.int32)
     rare = pa.ListArray.from_arrays(pa.array(upto), pa.array(signed[~found]))
     return pa.StructArray.from_arrays([pa.array(np.diff(starts)), pa.array(known), pa.array(logs), pa.array(scores), rare],

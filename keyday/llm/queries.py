@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyday.llm import (byte_bpe, language_id, language_model, mixing, neighbours, secret_scan, simhash, token_counts,
                         toxicity)
-from keyday.llm.tables import documents, stored
+from keyday.llm.tables import documents, in_small_batches, stored
 from keyday.session import new_work_dir
 
 #: A document with more tokens does not fit one training sequence.
@@ -125,6 +125,7 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability by word counts and by the n-gram model; a seventh of the ids is held out."""
+    in_small_batches(spark, 2500)
     docs = documents(spark, folder).select("doc_id", (remainder(7) == 2).alias("held_out"), "text")
     model, words = language_model.train(docs.where(~F.col("held_out")))
     return language_model.score(docs, model, words).select(

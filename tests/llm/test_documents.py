@@ -106,6 +106,14 @@ def test_language_model_scores(spark):
     assert next(r.score for r in rows if r.doc_id == 3) > next(r.score for r in rows if r.doc_id == 5)
 
 
+def test_pairs_seen_once_count(spark):
+    model, words = language_model.train(spark.createDataFrame([("the amber finch",), ("a quiet harbour",)], "text string"))
+    docs = spark.createDataFrame([(0, "the amber finch"), (1, "finch amber the")], "doc_id long, text string")
+    seen, turned = sorted(language_model.score(docs, model, words).collect(), key=lambda r: r.doc_id)
+    assert seen.base_score == pytest.approx(turned.base_score)
+    assert seen.score > turned.score + 1
+
+
 def test_filter_gives_back_counts():
     grams = np.random.default_rng(0).integers(0, 2**64, 2000, dtype=np.uint64)
     level = np.arange(len(grams)) % 5 + 1
