@@ -5,8 +5,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyday.llm import (byte_bpe, language_id, language_model, mixing, neighbours, secret_scan, simhash, token_counts,
-                        toxicity)
+from keyday.llm import (byte_bpe, decontamination, fill_middle, language_id, language_model, mixing, neighbours,
+                        secret_scan, simhash, token_counts, toxicity)
 from keyday.llm.tables import documents, in_small_batches, stored
 from keyday.session import new_work_dir
 
@@ -137,3 +137,26 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the least id of its group of near duplicates."""
     return simhash.near_duplicates(documents(spark, folder), radius=4, words=4).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words inside passages of benchmark items, and which items these are."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    leaks = F.col("leaks")
+    items = F.array_join(F.sort_array(leaks["items"].cast("array<string>")), ",")
+    hit = F.size(leaks["hit_words"])
+    return decontamination.with_leaks(documents(spark, folder).select("doc_id", "text"), benchmark).select(
+        "doc_id", leaks["n_words"].cast("long").alias("n_words"), hit.cast("long").alias("n_hit"),
+        F.size(leaks["items"]).cast("long").alias("n_items"), F.sha2(items.cast("binary"), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"))
+
+
+def documents_with_a_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document reordered for fill-in-the-middle training, as digests of the new text and of the text restored from it."""
+    in_small_batches(spark)
+    fim = F.col("fim")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return fill_middle.fill_middle(documents(spark, folder).select("doc_id", "text")).select(
+        "doc_id", fim["n"].alias("n"), fim["form"].alias("form"), fim["prefix_chars"].alias("prefix_chars"),
+        fim["middle_chars"].alias("middle_chars"), digest(fim["output"]).alias("output_sha256"),
+        digest(fill_middle.restore(fim["output"], fim["form"])).alias("restored_sha256"))
