@@ -48,6 +48,14 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(powers)
 
 
+def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each ``first`` to before its ``last``; equal bytes hash alike anywhere."""
+    salt = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(salt[data] * _powers(BASE, len(data)), out=total[1:])
+    return mix((total[last] - total[first]) * _powers(pow(BASE, -1, 2**64), len(data) + 1)[first])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and how many words come before each text's start.
 

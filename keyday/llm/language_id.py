@@ -10,8 +10,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyday.llm.buffers import slices, text_bytes
@@ -20,26 +22,24 @@ from keyday.llm.buffers import slices, text_bytes
 ORDER = 3
 #: Labelled documents that a language is learned from, about; rarer languages use all of theirs.
 SAMPLE = 4000
-#: Context-and-byte counts kept for a language, and contexts kept in all: they bound the model's size.
-GRAMS, CONTEXTS = 200_000, 8_000
-#: Bytes handled at once.
+#: Bytes of text handled at once.
 PIECE = 1 << 20
 
 
-def _windows(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """Pieces of the data: their start, and each byte's contexts, farthest first, then the byte. Before a text stand zeros."""
+def grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Pieces of the data: their start, and each byte with the three before it as one number. Before a text stand zeros."""
     for lo in range(0, len(data), PIECE):
         hi = min(lo + PIECE, len(data))
-        columns = []
-        for back in range(ORDER, 0, -1):
-            column = np.zeros(hi - lo, np.uint8)
+        code = data[lo:hi].astype(np.uint32)
+        for back in range(1, ORDER + 1):
+            column = np.zeros(hi - lo, np.uint32)
             skip = max(0, back - lo)
             column[skip:] = data[lo + skip - back:hi - back]
             for k in range(back):
                 first = offsets[:-1] + k
                 column[first[(first >= lo) & (first < hi)] - lo] = 0
-            columns.append(column)
-        yield lo, [*columns, data[lo:hi]]
+            code |= column << np.uint32(8 * back)
+        yield lo, code
 
 
 def gram_counts(docs: DataFrame) -> DataFrame:
@@ -50,115 +50,113 @@ def gram_counts(docs: DataFrame) -> DataFrame:
             langs = batch["lang"].dictionary_encode()
             for k, lang in enumerate(langs.dictionary.to_pylist()):
                 data, offsets = text_bytes(batch["text"].filter(pa.compute.equal(langs.indices, k)))
-                for _, window in _windows(data, offsets):
-                    code = np.zeros(len(window[0]), np.uint32)
-                    for column in window:
-                        code = code << np.uint32(8) | column
-                    code.sort()
-                    new = np.flatnonzero(np.diff(code, prepend=~code[:1]))
+                for _, codes in grams(data, offsets):
+                    code, n = np.unique(codes, return_counts=True)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(new), pa.string()), pa.array(code[new].astype(np.int64)),
-                         pa.array(np.diff(new, append=len(code)))], ["lang", "gram", "n"])
+                        [pa.array([lang] * len(code), pa.string()), pa.array(code.astype(np.int64)), pa.array(n)], ["lang", "gram", "n"])
 
     return (docs.select("lang", "text").mapInArrow(counted, "lang string, gram long, n long")
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
 
+@dataclass
+class Tree:
+    """One language's contexts of each length, as sorted numbers with natural logarithms.
+
+    ``seen``: bytes with their context, and their probability. ``escapes``: contexts,
+    and what the probability in the next shorter one is multiplied by for an unseen byte.
+    """
+
+    seen: list[tuple[np.ndarray, np.ndarray]]
+    escapes: list[tuple[np.ndarray, np.ndarray]]
+
+    @classmethod
+    def of(cls, gram: np.ndarray, n: np.ndarray) -> "Tree":
+        """From all counts of bytes with three bytes before them."""
+        tree, shorter = cls([], []), None
+        for order in range(ORDER + 1):
+            code, at = np.unique(gram & 256 ** (order + 1) - 1, return_inverse=True)
+            count = np.bincount(at, n)
+            context, own = np.unique(code >> 8, return_inverse=True)
+            total, kinds = np.bincount(own, count), np.bincount(own)
+            # What was seen here was also seen in the shorter context, and is ruled out there.
+            below = np.full(len(code), 1 / 256) if shorter is None else shorter[np.searchsorted(tree.seen[-1][0], code & 256**order - 1)]
+            rest = np.maximum(1 - np.bincount(own, below), 1e-12)
+            shorter = count / (total + kinds)[own]
+            tree.seen.append((code.astype(np.uint32), np.log(shorter).astype(np.float32)))
+            tree.escapes.append((context.astype(np.uint32), np.log(kinds / (total + kinds) / rest).astype(np.float32)))
+        return tree
+
+    def log_probabilities(self, gram: np.ndarray) -> np.ndarray:
+        """Of each byte after the three before it. ``gram`` is sorted."""
+        result, left = np.zeros(len(gram)), np.arange(len(gram))
+        for order in range(ORDER, -1, -1):
+            code = gram[left] & np.uint32(256 ** (order + 1) - 1)
+            value, found = _looked_up(*self.seen[order], code)
+            result[left] += value
+            left, code = left[~found], code[~found]
+            result[left] += _looked_up(*self.escapes[order], code >> np.uint32(8))[0]
+        result[left] -= np.log(256)
+        return result
+
+
+def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of the wanted keys, 0 for others, and which are there."""
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    found = keys[place] == wanted
+    return np.where(found, values[place], 0), found
+
+
 @dataclass
 class Model:
-    """Frozen statistics: log probabilities of each byte class after each kept context, for all languages."""
+    """A tree for each language. Its size is that of the counts, however many languages there are."""
 
     langs: list[str]
-    classes: np.ndarray  # class of each byte; 0: never seen
-    rows: np.ndarray  # row of the longest kept context, by the classes of the last bytes
-    costs: np.ndarray  # rows x classes x languages, natural logarithms
+    trees: list[Tree]
 
     def log_probabilities(self, texts: pa.Array) -> np.ndarray:
         """Of each text under each language."""
         data, offsets = text_bytes(texts)
-        size = int(self.classes.max()) + 1
-        table = self.costs.reshape(-1, len(self.langs))
         total = np.zeros((len(texts), len(self.langs)))
-        for lo, window in _windows(data, offsets):
-            at = np.zeros(len(window[0]), np.int32)
-            for column in window[:-1]:
-                at = at * size + self.classes[column]
-            costs = table[self.rows[at] * size + self.classes[window[-1]]]
-            hi = lo + len(costs)
+        for lo, codes in grams(data, offsets):
+            gram, at = np.unique(codes, return_inverse=True)
+            hi = lo + len(codes)
             own = np.flatnonzero((offsets[1:] > lo) & (offsets[:-1] < hi) & (offsets[1:] > offsets[:-1]))
-            total[own] += np.add.reduceat(costs, np.maximum(offsets[own] - lo, 0), axis=0, dtype=np.float64)
+            for k, tree in enumerate(self.trees):
+                total[own, k] += np.add.reduceat(tree.log_probabilities(gram)[at], np.maximum(offsets[own] - lo, 0))
         return total
 
 
-def _blend(counts: np.ndarray, lower: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """PPM's estimate: seen bytes by count, the rest share the escape as the shorter context has it."""
-    seen = counts > 0
-    n, kinds = counts.sum(-1, keepdims=True), seen.sum(-1, keepdims=True)
-    rest = np.maximum((lower * weight * ~seen).sum(-1, keepdims=True), 1e-12)
-    with np.errstate(invalid="ignore"):
-        return np.where(n == 0, lower, np.where(seen, counts, kinds * lower / rest) / np.maximum(n + kinds, 1))
-
-
-def build(langs: list[str], lang: np.ndarray, gram: np.ndarray, n: np.ndarray, contexts: int = CONTEXTS) -> Model:
-    """A model from counts: language number, context and byte as one number, count."""
-    columns = [(gram >> 8 * k & 255).astype(np.int64) for k in range(ORDER, -1, -1)]
-    known = np.unique(np.concatenate(columns))
-    known = known[known > 0]
-    classes = np.zeros(256, np.int32)
-    classes[known] = np.arange(1, len(known) + 1)
-    size = len(known) + 1
-    weight = np.ones(size)
-    weight[0] = 256 - len(known)
-    columns = [classes[c].astype(np.int64) for c in columns]
-    rows = np.zeros(1, np.int32)
-    table = np.zeros((0, len(langs), size))
-    for order in range(ORDER + 1):
-        code = np.zeros(len(n), np.int64)
-        for column in columns[ORDER - order:ORDER]:
-            code = code * size + column
-        seen, at = np.unique(code, return_inverse=True)
-        kept = np.sort(np.argsort(-np.bincount(at, n), kind="stable")[:contexts])
-        place = np.full(len(seen), -1)
-        place[kept] = np.arange(len(kept))
-        use = place[at] >= 0
-        counts = np.zeros((len(kept), len(langs), size))
-        np.add.at(counts, (place[at[use]], lang[use], columns[-1][use]), n[use])
-        if order:
-            shorter = table[rows[seen[kept] % len(rows)]]  # without the farthest byte, the leading digit
-            rows = np.tile(rows, size)
-        else:
-            shorter = np.full_like(counts, 1 / 256)
-        rows[seen[kept]] = len(table) + np.arange(len(kept))
-        table = np.concatenate([table, _blend(counts, shorter, weight)])
-    return Model(langs, classes, rows, np.log(table.transpose(0, 2, 1)).astype(np.float32))
-
-
 def train(docs: DataFrame, sample: int = SAMPLE) -> Model | None:
     """Learn from the texts and languages of ``docs``; rows without either are left out.
 
     Of each language about ``sample`` documents are used, picked at random with a
-    fixed seed; None if nothing is labelled.
+    fixed seed, and everything counted in them is kept; None if nothing is labelled.
     """
     docs = docs.select("lang", "text").where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
     if not sizes:
         return None
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n))))
-    picked = docs.where(F.rand(7) < share[F.col("lang")])
-    heavy = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    counts = (gram_counts(picked).withColumn("place", F.row_number().over(heavy)).where(F.col("place") <= GRAMS)
-              .toArrow().to_pandas().sort_values(["lang", "gram"]))
-    langs = sorted(counts["lang"].unique())
-    if not langs:
+
+    def tree(counts: pd.DataFrame) -> pd.DataFrame:
+        own = Tree.of(counts["gram"].to_numpy(), counts["n"].to_numpy())
+        return pd.DataFrame({"lang": counts["lang"].iloc[:1], "tree": [[x.tobytes() for pair in own.seen + own.escapes for x in pair]]})
+
+    rows = (gram_counts(docs.where(F.rand(7) < share[F.col("lang")])).groupBy("lang")
+            .applyInPandas(tree, "lang string, tree array<binary>").collect())
+    if not rows:
         return None
-    number = counts["lang"].map({x: k for k, x in enumerate(langs)}).to_numpy()
-    return build(langs, number, counts["gram"].to_numpy(), counts["n"].to_numpy())
+    rows.sort(key=lambda r: r["lang"])
+    pairs = [[(np.frombuffer(a, np.uint32), np.frombuffer(b, np.float32)) for a, b in zip(r["tree"][::2], r["tree"][1::2])] for r in rows]
+    return Model([r["lang"] for r in rows], [Tree(p[:ORDER + 1], p[ORDER + 1:]) for p in pairs])
 
 
 def predict(text: Column, model: Model | None) -> Column:
     """Struct of lang and score, the language's probability given the text.
 
-    Texts that are null or have no letter are ``und``, with score 0.
+    Texts that are null or have no letter are ``und``, with score 0. Of equally
+    likely languages the first by name is told.
     """
     @F.arrow_udf("lang string, score double")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

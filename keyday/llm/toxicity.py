@@ -13,49 +13,55 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyday.llm.buffers import text_bytes
+from keyday.llm.buffers import span_hashes, text_bytes
 from keyday.llm.tables import stored
 
 #: Labelled documents that the chain learns from, about; terms that it keeps for each category.
 SAMPLE, TERMS = 10_000, 300
-#: A term is the first so many bytes of a word, in lower case. Suffixes then don't hide a stem.
+#: Terms are whole words in lower case and their first so many bytes, as suffixes would hide a stem.
 STEMS = (5, 6, 7, 8)
-FOLDS, PENALTY = 3, 1.0
+FOLDS, PENALTY = 5, 1.0
+#: First bytes of kana, Chinese characters and Hangul. Where no blanks part words, each character and each pair is a term.
+IDEOGRAPH = np.isin(np.arange(256), range(0xE3, 0xEE))
 LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
 LOWER = np.arange(256, dtype=np.uint8) + 32 * np.isin(np.arange(256), range(65, 91)).astype(np.uint8)
 #: Texts whose terms are held at once, in bytes.
 TOGETHER = 1 << 21
 
 
-def stems(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Groups of texts: first and last text, words of each, and every stem with its text."""
+def terms_of(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Groups of texts: first and last text, words of each, and the hash of every term with its text."""
     data, offsets = text_bytes(texts)
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + TOGETHER, "right")) - 1)
-        piece = np.concatenate([data[offsets[first]:offsets[last]], np.zeros(8, np.uint8)])
+        piece = LOWER[data[offsets[first]:offsets[last]]]
         cuts = offsets[first:last + 1] - offsets[first]
-        inside = LETTER[piece]
-        new = np.ones(len(piece), bool)
-        new[1:] = ~inside[:-1]
+        inside, sign = LETTER[piece], IDEOGRAPH[piece]
+        new = np.ones(len(piece) + 1, bool)  # where a word may start: behind a gap, in a new text, around an ideograph
+        new[1:-1] = ~inside[:-1]
         new[cuts] = True
-        start = np.flatnonzero(inside & new)
-        breaks = np.flatnonzero(~inside | new)
-        size = np.append(breaks, len(piece))[np.searchsorted(breaks, start, "right")] - start
-        head = np.ndarray(len(piece) - 7, "<u8", LOWER[piece].tobytes(), strides=(1,))[start]
+        new[:-1] |= sign
+        new[np.minimum(np.flatnonzero(sign) + 3, len(piece))] = True
+        start = np.flatnonzero(inside & new[:-1])
+        breaks = np.append(np.flatnonzero(~inside | new[:-1]), len(piece))
+        end = breaks[np.searchsorted(breaks, start, "right")]
         text = np.searchsorted(cuts, start, "right") - 1
-        long = [(size >= n, np.uint64(2 ** (8 * n) - 1)) for n in STEMS]
-        yield (first, last, np.bincount(text, minlength=last - first), np.concatenate([head[ok] & keep for ok, keep in long]),
-               np.concatenate([text[ok] for ok, _ in long]))
+        pair = np.flatnonzero(sign[start[:-1]] & sign[start[1:]] & (end[:-1] == start[1:]) & (text[:-1] == text[1:]))
+        long = [np.flatnonzero(end - start > n) for n in STEMS]
+        whole = np.arange(len(start))
+        word = np.concatenate([whole, pair, *long])
+        stop = np.concatenate([end, end[pair + 1], *(start[own] + n for own, n in zip(long, STEMS))])
+        yield first, last, np.bincount(text, minlength=last - first), span_hashes(piece, start[word], stop), text[word]
         first = last
 
 
 def shares(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
     """How much each text uses each term: the square root of its share of the words. ``terms`` is sorted."""
     used = np.zeros((len(texts), len(terms)), np.float32)
-    for first, last, words, stem, text in stems(texts):
-        place = np.minimum(np.searchsorted(terms, stem), len(terms) - 1)
-        hit = terms[place] == stem
+    for first, last, words, term, text in terms_of(texts):
+        place = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
+        hit = terms[place] == term
         count = np.bincount(text[hit] * len(terms) + place[hit], minlength=(last - first) * len(terms))
         used[first:last] = np.sqrt(count.reshape(-1, len(terms)) / np.maximum(words, 1)[:, None])
     return used
@@ -67,13 +73,13 @@ def telling_terms(docs: DataFrame, categories: list[str], keep: int = TERMS) ->
     def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = np.stack([batch[c].to_numpy(zero_copy_only=False) for c in categories])
-            for first, last, words, stem, text in stems(batch["text"]):
-                order = np.lexsort((text, stem))
-                stem, text = stem[order], text[order]
-                new = np.flatnonzero(np.diff(stem, prepend=~stem[:1]).astype(bool) | np.diff(text, prepend=-1).astype(bool))
-                share = np.diff(new, append=len(stem)) / words[text[new]]
+            for first, last, words, term, text in terms_of(batch["text"]):
+                order = np.lexsort((text, term))
+                term, text = term[order], text[order]
+                new = np.flatnonzero(np.diff(term, prepend=~term[:1]).astype(bool) | np.diff(text, prepend=-1).astype(bool))
+                share = np.diff(new, append=len(term)) / words[text[new]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(stem[new].view(np.int64)), pa.array(np.sqrt(share)),
+                    [pa.array(term[new].view(np.int64)), pa.array(np.sqrt(share)),
                      *(pa.array(x[first:last][text[new]].astype(np.int64)) for x in labels)], ["term", "x", *categories])
 
     rows = docs.select("text", *categories).mapInArrow(
@@ -130,7 +136,8 @@ class Chain:
 def train(docs: DataFrame, labels: DataFrame, categories: list[str], sample: int = SAMPLE) -> Chain | None:
     """Learn from the texts of ``docs`` and their ``labels`` (0 or 1 for each category), joined by doc_id.
 
-    Rows with a null text, id or label are left out; of the labels about
+    Rows with a null text, id or label are left out, and repeated ids give a row
+    for each pair of text and label; texts are used whole. Of the labels about
     ``sample`` are used, so few that they can go to where the texts are read.
     None if there are none.
     """

@@ -4,6 +4,7 @@ import math
 import os
 import re
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -71,15 +72,45 @@ def test_secret_ledger_scans_only_what_is_new(spark):
 def test_language_model_of_contexts(spark):
     rows = [(lang, f"{word} {k % 7} {word}") for k in range(60) for lang, word in (("en", "the house"), ("fr", "la maison"))]
     model = language_id.train(spark.createDataFrame([*rows, (None, "x"), ("en", None)], "lang string, text string"))
-    classes = np.bincount(model.classes, minlength=model.costs.shape[1])
-    sums = np.tensordot(np.exp(model.costs.astype(float)), classes, axes=(1, 0))
-    assert np.allclose(sums, 1, atol=1e-5)  # every context spreads a probability of one over 256 bytes
+    for tree in model.trees:  # every context, also an unseen one, spreads a probability of one over 256 bytes
+        for context in (b"the", b"\0\0\0", b"\0\0l", b" mX", b"XYZ", b"ais"):
+            code = np.uint32(int.from_bytes(context, "big") << 8) + np.arange(256, dtype=np.uint32)
+            assert np.exp(tree.log_probabilities(code)).sum() == pytest.approx(1, abs=1e-4)
     texts = ["house the", "maison", None, "", "12 34", "the house " * 200_000]
     told = [r.told.lang for r in spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
             .select(language_id.predict(F.col("text"), model).alias("told")).collect()]
     assert told == ["en", "fr", "und", "und", "und", "en"]
 
 
+def test_partial_matching_equals_a_plain_version():
+    """Probabilities of single bytes, by counting in the text itself."""
+    text = b"banana bandana cabana"
+    (_, codes), = language_id.grams(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    tree = language_id.Tree.of(*np.unique(codes.astype(np.int64), return_counts=True))
+    padded = b"\0\0\0" + text
+
+    @cache
+    def plain(byte, context):
+        after = [padded[k] for k in range(3, len(padded)) if padded[k - len(context):k] == context]
+        seen = Counter(after)
+        shorter = lambda b: plain(b, context[1:]) if context else 1 / 256
+        if not after:
+            return shorter(byte)
+        if byte in seen:
+            return seen[byte] / (len(after) + len(seen))
+        return len(seen) / (len(after) + len(seen)) * shorter(byte) / sum(shorter(b) for b in range(256) if b not in seen)
+
+    for context in (b"ban", b"\0\0\0", b"nab", b"zzz", b"zan"):
+        codes = np.uint32(int.from_bytes(context, "big") << 8) + np.arange(256, dtype=np.uint32)
+        assert np.exp(tree.log_probabilities(codes)) == pytest.approx([plain(b, context) for b in range(256)], rel=1e-4)
+
+
+def test_equally_likely_languages(spark):
+    model = language_id.train(spark.createDataFrame([(lang, "same text") for lang in ("fr", "en")] * 3, "lang string, text string"))
+    told = spark.createDataFrame([("text",)], "text string").select(language_id.predict(F.col("text"), model).alias("t")).first()
+    assert told.t.lang == "en" and told.t.score == pytest.approx(0.5)
+
+
 def test_no_labelled_documents_leave_the_language_open(spark):
     empty = spark.createDataFrame([], "lang string, text string")
     assert language_id.train(empty) is None
