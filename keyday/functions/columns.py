@@ -29,10 +29,16 @@ def text_tokens(c) -> Column:
         F.regexp_extract_all(F.lower(_col(c)), F.lit(TOKEN_PATTERN), 0))
 
 
+def exact_long(c) -> Column:
+    """Decimal text to a signed 64-bit integer; NULL for anything else, white space included."""
+    c = _col(c)
+    return F.when(c.rlike(r"\A-?[0-9]+\z"), c.try_cast("long"))
+
+
 def strict_long(c, what: str = "id") -> Column:
     """Decimal text to a signed 64-bit integer; fails on anything else."""
     c = _col(c)
-    parsed = c.try_cast("long")
+    parsed = exact_long(c)
     return (F.when(c.isNotNull() & parsed.isNull(),
                    F.raise_error(F.concat(F.lit(f"not a 64-bit {what}: "), c)))
             .otherwise(parsed))

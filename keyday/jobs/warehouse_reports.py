@@ -6,8 +6,6 @@ Both tables are partitioned by day, so one keyword-day reads one day of each.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -105,30 +103,22 @@ def keyword_day_report(wh: Warehouse, lexicon: DataFrame) -> DataFrame:
 def remove_keyword(wh: Warehouse, keyword: str) -> DataFrame:
     """Remove a keyword's index rows and the posts, accounts and places nothing else needs.
 
-    Returns (table_name, rows_before, removed, rows_after). Tables are rewritten
-    from the index down to the dimensions, so that at no time a row refers to a
-    removed one; after a failure in between, running it again ends the work. The
-    kept rows of a table are stored before it is replaced. A table that loses
-    nothing isn't written.
+    Returns (table_name, rows_before, removed, rows_after). All tables change in one
+    commit, and only the parts that lose rows are written anew.
     """
+    needed = {
+        "mapping_table": lambda rows: rows.where(F.col("keyword_date") != keyword_date_key(F.lit(keyword), "day")),
+        "fact_tweets": lambda rows: rows.join(wh.read("mapping_table", with_day=True), ["tweet_id", "day"], "left_semi"),
+        "dim_users": lambda rows: rows.join(wh.read("fact_tweets"), "user_id", "left_semi"),
+        "dim_places": lambda rows: rows.join(wh.read("fact_tweets"), "place_id", "left_semi"),
+    }
     counts = []
-
-    def keep(name: str, rows: DataFrame) -> DataFrame:
-        path = f"{wh.root}/_removals/{name}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(path)
-        kept = wh.spark.read.schema(rows.schema).parquet(path)
-        before, after = wh.count(name), kept.count()
-        if after < before:
-            wh.replace(name, kept)
-        counts.append((name, before, before - after, after))
-        return kept
-
-    index = wh.read("mapping_table", with_day=True)
-    index = keep("mapping_table", index.where(F.col("keyword_date") != keyword_date_key(F.lit(keyword), "day")))
-    facts = wh.read("fact_tweets", with_day=True)
-    facts = keep("fact_tweets", facts.join(index, ["tweet_id", "day"], "left_semi"))
-    keep("dim_users", wh.read("dim_users").join(facts, "user_id", "left_semi"))
-    keep("dim_places", wh.read("dim_places").join(facts, "place_id", "left_semi"))
+    with wh.transaction():
+        for name, kept in needed.items():
+            before = wh.count(name)
+            wh.rewrite(name, kept)
+            after = wh.count(name)
+            counts.append((name, before, before - after, after))
     return wh.spark.createDataFrame(counts, "table_name string, rows_before long, removed long, rows_after long")
 
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyday.functions.columns import keyword_date_key
+from keyday.functions.columns import exact_long, keyword_date_key
 from keyday.operators import search
 from keyday.operators.sizing import broadcast_if_small
 from keyday.operators.transforms import (
@@ -116,8 +116,8 @@ def stage(lake: Lake, requests: DataFrame, mode: str = "PERMISSIVE") -> dict[str
 def _bad_post_batches(staged: DataFrame) -> DataFrame:
     """Batches whose posts fail validation: malformed line, missing id, or a
     value that does not cast."""
-    tid = F.col("id").try_cast("long")
-    uid = F.col("author_id").try_cast("long")
+    tid = exact_long("id")
+    uid = exact_long("author_id")
     ts = F.try_to_timestamp(F.substring("created_at", 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
     metrics = F.from_json("public_metrics", "struct<retweet_count:string,reply_count:string,"
                           "like_count:string,quote_count:string,impression_count:string>")
@@ -137,7 +137,7 @@ def _bad_record_batches(staged: DataFrame, key: Column) -> DataFrame:
 
 def load(wh: Warehouse, staged: dict[str, DataFrame], requests: DataFrame,
          stop_after_dimensions: bool = False) -> DataFrame:
-    """Insert-only load of users, places, facts and index from staged batches.
+    """Insert-only load of users, places, facts and index from staged batches, in one commit.
 
     Returns the (keyword, day) batches that were failed and left out. Inside
     one load, a key seen in several batches keeps the row of the batch that
@@ -148,7 +148,7 @@ def load(wh: Warehouse, staged: dict[str, DataFrame], requests: DataFrame,
     prio = broadcast_if_small(requests.groupBy("keyword", "day").agg(
         F.min("position").alias("_pos")))
     failed = (_bad_post_batches(staged["tweets"])
-              .unionByName(_bad_record_batches(staged["users"], F.col("id").try_cast("long")))
+              .unionByName(_bad_record_batches(staged["users"], exact_long("id")))
               .unionByName(_bad_record_batches(staged["places"], F.col("id"))).distinct())
     failed.write.mode("overwrite").parquet(f"{work}/failed_batches")
     failed = broadcast_if_small(spark.read.parquet(f"{work}/failed_batches"))
@@ -157,24 +157,20 @@ def load(wh: Warehouse, staged: dict[str, DataFrame], requests: DataFrame,
     order = [F.col("day").desc(), F.col("_pos").asc()]
     batch_cols = ["keyword", "day", "_pos"]
 
-    dim_users = users_transform(good["users"], keep=batch_cols)
-    wh.insert_new("dim_users", one_per_key(dim_users, ["user_id"], order).drop(*batch_cols))
-    dim_places = places_transform(good["places"], keep=batch_cols)
-    wh.insert_new("dim_places", one_per_key(dim_places, ["place_id"], order).drop(*batch_cols))
-    if stop_after_dimensions:
-        return failed
-
-    # Parse and type the staged posts once; facts and index both read this.
-    typed = fact_transform_staged(good["tweets"], keep=["keyword", "_pos"]).withColumn(
-        "day", F.to_date("dt"))
-    typed.write.mode("overwrite").parquet(f"{work}/typed_posts")
-    typed = spark.read.parquet(f"{work}/typed_posts")
-
-    facts = one_per_key(typed, ["tweet_id"], order).drop("keyword", "_pos")
-    wh.insert_new("fact_tweets", facts)
-
-    index = (typed.select("tweet_id", keyword_date_key("keyword", "day").alias("keyword_date"),
-                          "day")
-             .distinct())
-    wh.insert_new("mapping_table", index)
+    with wh.transaction():
+        dim_users = users_transform(good["users"], keep=batch_cols)
+        wh.insert_new("dim_users", one_per_key(dim_users, ["user_id"], order).drop(*batch_cols))
+        dim_places = places_transform(good["places"], keep=batch_cols)
+        wh.insert_new("dim_places", one_per_key(dim_places, ["place_id"], order).drop(*batch_cols))
+        if stop_after_dimensions:
+            return failed
+
+        # Parse and type the staged posts once; facts and index both read this.
+        typed = fact_transform_staged(good["tweets"], keep=["keyword", "_pos"]).withColumn(
+            "day", F.to_date("dt"))
+        typed.write.mode("overwrite").parquet(f"{work}/typed_posts")
+        typed = spark.read.parquet(f"{work}/typed_posts")
+        wh.insert_new("fact_tweets", one_per_key(typed, ["tweet_id"], order).drop("keyword", "_pos"))
+        wh.insert_new("mapping_table", typed.select(
+            "tweet_id", keyword_date_key("keyword", "day").alias("keyword_date"), "day").distinct())
     return failed

@@ -1,26 +1,31 @@
 """The Parquet star schema: facts, two dimensions and the keyword-day index.
 
-Tables live under one root folder (a shared, cluster-visible location). Loads
-are insert-only: rows whose key is already stored are never updated, so a
-rerun or a retry after a partial load converges to the same tables. Facts and
-index are partitioned by the post's creation day, so the key check of a load
-reads only the days the batch touches.
-
-Plain Parquet has no multi-table commit: dimensions are written first, then
-facts, then the index, and each write is atomic per task through Spark's
-commit protocol. One writer at a time per warehouse.
+Tables live under one root folder (a shared, cluster-visible location). A table
+is a set of parts, each a folder of Parquet files that never changes. A log says
+which parts belong to which table; one small append to it makes the new parts of
+all tables visible together. A reader therefore never sees facts without their
+index rows, and a load that stops before its commit leaves everything as it was.
+One writer at a time per warehouse.
+
+Loads are insert-only: rows whose key is already stored are never updated, so a
+rerun or a retry converges to the same tables. Facts and index are partitioned by
+the post's creation day, so the key check of a load reads only the days the batch
+touches.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyday.operators.sizing import BROADCAST_ROW_LIMIT, bounded_collect
+from keyday.operators.sizing import BROADCAST_ROW_LIMIT, bounded_collect, broadcast_if_small
 from keyday.schemas import STAGING_TABLES, WAREHOUSE_TABLES
 
 # Tables stored with a ``day`` partition column (the post's UTC creation day).
@@ -35,12 +40,22 @@ KEYS = {
 
 ALL_TABLES = {**STAGING_TABLES, **WAREHOUSE_TABLES}
 
+# When a streamed fact was fetched; null for facts of other loads, which nothing replaces.
+FETCHED_AT = T.StructField("fetched_at", T.TimestampType())
+
+LOG_SCHEMA = "version long, commit string, note string, table_name string, part string, kind string, added boolean"
+
+# Parts hold rows with new keys, or earlier fetches that take the place of stored rows when read.
+NEW, EARLIER = "new", "earlier"
+
 
 def _stored_schema(name: str) -> T.StructType:
-    schema = ALL_TABLES[name]
+    fields = list(ALL_TABLES[name].fields)
+    if name == "fact_tweets":
+        fields.append(FETCHED_AT)
     if name in DAY_PARTITIONED:
-        return T.StructType(schema.fields + [T.StructField("day", T.DateType())])
-    return schema
+        fields.append(T.StructField("day", T.DateType()))
+    return T.StructType(fields)
 
 
 def require_keys(df: DataFrame, keys: list[str], table: str) -> DataFrame:
@@ -58,128 +73,224 @@ def replace_days(df: DataFrame, path: str) -> None:
      .partitionBy("day").parquet(path))
 
 
+@dataclass
+class Change:
+    """What a commit adds to the tables and takes away, and the parts that they then have."""
+
+    parts: dict[str, dict[str, str]]  # table, part, kind
+    entries: list[tuple[str | None, str | None, str | None, bool]] = field(default_factory=list)
+
+    def add(self, table: str, part: str, kind: str) -> None:
+        self.parts.setdefault(table, {})[part] = kind
+        self.entries.append((table, part, kind, True))
+
+    def remove(self, table: str, part: str) -> None:
+        self.entries.append((table, part, self.parts[table].pop(part), False))
+
+
 class Warehouse:
-    """Staging and warehouse tables as Parquet folders under ``root``."""
+    """Staging and warehouse tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._open: Change | None = None
+
+    def log(self) -> list:
+        """All entries of the log in the order of their commits."""
+        rows = sorted(self._read(f"{self.root}/_log", LOG_SCHEMA).collect(), key=lambda r: (r.version, r.added))
+        if len({r.version for r in rows}) != len({r.commit for r in rows}):
+            raise RuntimeError(f"two writers committed to {self.root} at the same time")
+        return rows
+
+    def _parts(self, version: int | None = None) -> dict[str, dict[str, str]]:
+        """Parts and their kinds of each table, by the open transaction or as of a version."""
+        if self._open is not None and version is None:
+            return self._open.parts
+        state = Change({})
+        for r in self.log():
+            if r.part is not None and (version is None or r.version <= version):
+                state.add(r.table_name, r.part, r.kind) if r.added else state.remove(r.table_name, r.part)
+        return state.parts
+
+    @contextmanager
+    def transaction(self, note: str | None = None) -> Iterator[None]:
+        """All writes inside become visible together at its end, and none if it fails.
+
+        Reads inside see the writes before them. A transaction inside another
+        one is part of it. ``note`` is kept in the log.
+        """
+        if self._open is not None:
+            yield
+            return
+        self._open = change = Change(self._parts())
+        try:
+            yield
+        finally:
+            self._open = None
+        if change.entries or note is not None:
+            version = max((r.version for r in self.log()), default=0) + 1
+            commit = uuid.uuid4().hex
+            rows = [(version, commit, note, *entry) for entry in change.entries or [(None, None, None, True)]]
+            self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+
+    def _read(self, path: str, schema) -> DataFrame:
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
 
-    def path(self, name: str) -> str:
-        if name in STAGING_TABLES:
-            return f"{self.root}/staging/{self._staging_set()}/{name}"
-        return f"{self.root}/{name}"
-
-    def _staging_set(self) -> int:
-        """Number of the current set of staging tables; 0 before the first switch."""
-        sets = self._read(f"{self.root}/staging/sets", T.StructType([T.StructField("number", T.IntegerType())]))
-        return sets.agg(F.max("number")).first()[0] or 0
+    def _rows(self, name: str, parts) -> DataFrame:
+        """All rows of the given parts, with a ``part`` column."""
+        schema = T.StructType([*_stored_schema(name).fields, T.StructField("part", T.StringType())])
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        folder = f"{self.root}/{name}"
+        rows = self.spark.read.schema(schema).option("basePath", folder).parquet(*(f"{folder}/part={p}" for p in sorted(parts)))
+        return rows.select(*schema.names)
+
+    def _current(self, name: str, version: int | None = None) -> DataFrame:
+        """A table's rows; where earlier fetches of a row were added later, the earliest counts."""
+        parts = self._parts(version).get(name, {})
+        rows = self._rows(name, [p for p, kind in parts.items() if kind == NEW])
+        late = [p for p, kind in parts.items() if kind == EARLIER]
+        if late:
+            earliest = one_per_key(self._rows(name, late), KEYS[name], [F.asc("fetched_at")])
+            key = [*KEYS[name], "day"]
+            rows = rows.join(broadcast_if_small(earliest.select(*key)), key, "left_anti").unionByName(earliest)
+        return rows.drop("part")
+
+    def read(self, name: str, with_day: bool = False, version: int | None = None) -> DataFrame:
+        """A stored table, now or as of a version (empty with its schema when not created yet)."""
+        columns = ALL_TABLES[name].names
+        return self._current(name, version).select(*columns, *(["day"] if with_day and name in DAY_PARTITIONED else []))
 
-    def restage(self, tables: dict[str, DataFrame]) -> None:
-        """Replace all staging tables together, columns bound by name.
+    def count(self, name: str) -> int:
+        return self.read(name).count()
 
-        The tables are written as a new set, and one small append then makes it
-        the current one. After a failure before that, the earlier set still holds.
-        """
-        if set(tables) != set(STAGING_TABLES):
-            raise ValueError(f"all of {', '.join(STAGING_TABLES)} are replaced together")
-        number = self._staging_set() + 1
-        for name, df in tables.items():
-            df.select(*STAGING_TABLES[name].names).write.mode("overwrite").parquet(
-                f"{self.root}/staging/{number}/{name}")
-        (self.spark.range(1).select(F.lit(number).alias("number")).coalesce(1)
-         .write.mode("append").parquet(f"{self.root}/staging/sets"))
-
-    def _write(self, df: DataFrame, name: str, mode: str) -> None:
+    def _write(self, name: str, df: DataFrame, kind: str = NEW) -> str:
+        """Write a part, columns bound by name; without rows it isn't added to the table."""
+        part = uuid.uuid4().hex
+        path = f"{self.root}/{name}/part={part}"
+        if name == "fact_tweets" and "fetched_at" not in df.columns:
+            df = df.withColumn("fetched_at", F.lit(None).cast("timestamp"))
+        df = df.select(*_stored_schema(name).names)
         if name in DAY_PARTITIONED:
             # Rows of one day go to few tasks (a busy day is split by adaptive
             # execution), so each day folder gets a few right-sized files
             # instead of one small file per task.
-            df.hint("rebalance", "day").write.mode(mode).partitionBy("day").parquet(
-                self.path(name))
+            df.hint("rebalance", "day").write.partitionBy("day").parquet(path)
         else:
-            df.write.mode(mode).parquet(self.path(name))
+            df.write.parquet(path)
+        if not self._read(path, _stored_schema(name)).isEmpty():
+            self._open.add(name, part, kind)
+        return part
 
-    def create_tables(self, names=None) -> None:
-        """Drop and recreate tables, empty, with their fixed columns."""
-        for name in names or ALL_TABLES:
-            empty = self.spark.createDataFrame([], _stored_schema(name))
-            self._write(empty, name, "overwrite")
-
-    def read(self, name: str, with_day: bool = False) -> DataFrame:
-        """A stored table (empty with its schema when not created yet)."""
-        df = self._read(self.path(name), _stored_schema(name))
-        if name in DAY_PARTITIONED and not with_day:
-            df = df.drop("day")
-        return df
-
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], schema)
+    def append(self, name: str, df: DataFrame) -> None:
+        """Append rows; stored rows are untouched."""
+        with self.transaction():
+            self._write(name, df)
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Overwrite a table with ``df``, columns bound by name."""
-        cols = [f.name for f in _stored_schema(name).fields]
-        self._write(df.select(*cols), name, "overwrite")
+        """Let a table hold the rows of ``df`` only."""
+        with self.transaction():
+            before = list(self._parts().get(name, {}))
+            self._write(name, df)
+            for part in before:
+                self._open.remove(name, part)
 
-    def replace_days(self, name: str, df: DataFrame) -> None:
-        """Replace the days that ``df`` has rows for; other days stay as they are."""
-        replace_days(df.select(*[f.name for f in _stored_schema(name).fields]), self.path(name))
+    def restage(self, tables: dict[str, DataFrame]) -> None:
+        """Replace all staging tables together."""
+        if set(tables) != set(STAGING_TABLES):
+            raise ValueError(f"all of {', '.join(STAGING_TABLES)} are replaced together")
+        with self.transaction():
+            for name, df in tables.items():
+                self.replace(name, df)
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append rows, binding columns by name; stored rows are untouched."""
-        cols = [f.name for f in _stored_schema(name).fields]
-        self._write(df.select(*cols), name, "append")
+    def create_tables(self, names=None) -> None:
+        """Drop and recreate tables, empty, with their fixed columns."""
+        with self.transaction():
+            for name in names or ALL_TABLES:
+                for part in list(self._parts().get(name, {})):
+                    self._open.remove(name, part)
 
-    def insert_new(self, name: str, incoming: DataFrame, return_inserted: bool = False):
-        """Insert rows whose key is not stored yet.
-
-        ``incoming`` must already hold one row per key. The anti-join reads
-        the table's current files and the append commits new files at job end,
-        so the write never sees its own output. For day-partitioned tables only
-        the days ``incoming`` falls on are read. With ``return_inserted`` the
-        new rows are first written to an insert log next to the table (an exact
-        record of the load, also cutting lineage), appended from there, and
-        returned.
+    def compact(self, name: str) -> None:
+        """Write a table's parts as one, with earlier fetches merged in. Readers find the same rows.
+
+        The replaced parts stay on disk for readers of earlier versions.
+        """
+        if len(self._parts().get(name, {})) > 1:
+            self.replace(name, self._current(name))
+
+    def rewrite(self, name: str, kept: Callable[[DataFrame], DataFrame]) -> None:
+        """Drop the rows that ``kept`` leaves out; only parts that lose rows are written anew."""
+        with self.transaction():
+            parts = dict(self._parts().get(name, {}))
+            rows = self._rows(name, parts)
+            counts = lambda df: {r.part: r["count"] for r in df.groupBy("part").count().collect()}
+            before, after = counts(rows), counts(kept(rows))
+            for kind in (NEW, EARLIER):
+                shrunk = [p for p in parts if parts[p] == kind and before.get(p) != after.get(p)]
+                if any(p in after for p in shrunk):
+                    self._write(name, kept(self._rows(name, shrunk)), kind)
+                for part in shrunk:
+                    self._open.remove(name, part)
+
+    def _aside(self, df: DataFrame) -> DataFrame:
+        """``df`` written once, so that the steps of an insert don't derive its rows again."""
+        path = f"{self.root}/_batches/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _stored_matches(self, name: str, incoming: DataFrame, *columns: str) -> tuple[DataFrame, list[str]]:
+        """Keys (and ``columns``) of stored rows that ``incoming`` may meet, and the columns to join on.
+
+        For day-partitioned tables only the days ``incoming`` falls on are read.
         """
-        keys = KEYS[name]
-        with_day = name in DAY_PARTITIONED
-        target = self.read(name, with_day=with_day)
-        join_keys = keys + (["day"] if with_day else [])
-        # Written once: the day list, the size check, the key lookup and the
-        # insert all read this instead of deriving the rows again.
-        batch = f"{self.root}/_inserts/{name}-batch-{uuid.uuid4().hex[:12]}"
-        incoming.write.parquet(batch)
-        incoming = self.spark.read.schema(incoming.schema).parquet(batch)
-        if with_day:
+        target, keys = self._current(name), list(KEYS[name])
+        if name in DAY_PARTITIONED:
+            keys.append("day")
             # As literals the days prune the table's partitions before the scan.
             found = bounded_collect(incoming.select("day").distinct(), 10_000)
             if found is not None:
                 target = target.where(F.col("day").isin([r.day for r in found]))
-        stored = target.select(*join_keys)
-        incoming_keys = incoming.select(*join_keys)
+        stored, incoming_keys = target.select(*keys, *columns), incoming.select(*keys)
         if incoming_keys.count() <= BROADCAST_ROW_LIMIT:
             # Few incoming keys: find which of them are stored with a broadcast
-            # semi-join (the table is scanned, not shuffled), then drop those.
-            stored = F.broadcast(stored.join(F.broadcast(incoming_keys), join_keys, "left_semi"))
-        new = incoming.join(stored, join_keys, "left_anti")
-        cols = [f.name for f in _stored_schema(name).fields]
-        new = require_keys(new.select(*cols), keys, name)
-        if not return_inserted:
-            self.append(name, new)
-            return None
-        log = f"{self.root}/_inserts/{name}-{uuid.uuid4().hex[:12]}"
-        new.write.mode("overwrite").parquet(log)
-        inserted = self.spark.read.schema(_stored_schema(name)).parquet(log)
-        self.append(name, inserted)
-        return inserted.drop("day") if with_day else inserted
+            # semi-join (the table is scanned, not shuffled), then use only those.
+            stored = F.broadcast(stored.join(F.broadcast(incoming_keys), keys, "left_semi"))
+        return stored, keys
 
-    def count(self, name: str) -> int:
-        return self.read(name).count()
+    def insert_new(self, name: str, incoming: DataFrame, return_inserted: bool = False):
+        """Insert rows whose key is not stored yet; ``incoming`` must already hold one row per key.
+
+        With ``return_inserted`` the new rows are returned as stored.
+        """
+        incoming = self._aside(incoming)
+        with self.transaction():
+            stored, keys = self._stored_matches(name, incoming)
+            new = incoming.join(stored, keys, "left_anti")
+            part = self._write(name, require_keys(new, KEYS[name], name))
+        if return_inserted:
+            return self._read(f"{self.root}/{name}/part={part}", _stored_schema(name)).select(*ALL_TABLES[name].names)
+        return None
+
+    def insert_earliest(self, incoming: DataFrame) -> None:
+        """Insert streamed facts, one row per post with ``fetched_at``, in whatever order they arrive.
+
+        New posts are inserted. An earlier fetch of a post that was streamed before is
+        added beside it and counts from then on; nothing stored is written again.
+        Facts of other loads stay as they are.
+        """
+        incoming = self._aside(incoming)
+        with self.transaction():
+            stored, keys = self._stored_matches("fact_tweets", incoming, "fetched_at")
+            known = stored.withColumnRenamed("fetched_at", "known_at").withColumn("known", F.lit(True))
+            met = incoming.join(known, keys, "left")
+            self._write("fact_tweets", require_keys(met.where("known is null"), ["tweet_id"], "fact_tweets"))
+            self._write("fact_tweets", met.where(F.col("fetched_at") < F.col("known_at")), EARLIER)
 
 
 def one_per_key(df: DataFrame, keys: list[str], priority: list) -> DataFrame:

@@ -1,10 +1,11 @@
 """Daily loads as restartable Structured Streaming queries.
 
-The archive (or a folder of response pages) is read as a file stream. Each
-micro-batch adds its rows, with their fetch times, to a table of arrivals, and
-the days it touches are derived again from all arrivals of those days. So the
-result depends neither on the order of the files nor on restarts, and no state
-is held in memory; the streaming checkpoint records which input files are done.
+The archive (or a folder of response pages) is read as a file stream. The daily
+increment appends to the warehouse, which merges earlier fetches when it is read.
+The other streams add their rows, with fetch times, to a table of arrivals, and
+derive the days they touch again from all arrivals of those days. So results
+depend neither on the order of the files nor on restarts, and no state is held
+in memory; the streaming checkpoint records which input files are done.
 No watermark is used: posts arrive up to days late, and none may be dropped.
 """
 
@@ -75,7 +76,8 @@ def daily_incremental(spark: SparkSession, source: str, schema, requests: DataFr
     """Stream archive rows from ``source`` (a path or glob of Parquet files)
     into facts and index. Facts keep the row fetched first per post, in whatever
     order the files arrive; the index holds distinct (post, keyword-day) pairs of
-    the requests. Facts that other loads stored stay.
+    the requests. Facts that other loads stored stay. Each micro-batch appends what
+    is new and is one commit, so a replayed one changes nothing.
 
     With the ``users`` and ``places`` archives given, each micro-batch first
     inserts the profiles and places its new facts refer to. Returns the
@@ -83,7 +85,6 @@ def daily_incremental(spark: SparkSession, source: str, schema, requests: DataFr
     arrived since the last run.
     """
     wh = Warehouse(spark, warehouse_root)
-    arrivals = Arrivals(f"{warehouse_root}/_arrivals")
     reqs = requests.select("keyword", "day").distinct()
     reqs.write.mode("overwrite").parquet(f"{warehouse_root}/_requests")
     earliest = [F.col("collected_at").asc()]
@@ -92,20 +93,17 @@ def daily_incremental(spark: SparkSession, source: str, schema, requests: DataFr
         s = batch.sparkSession
         found = fact_columns(search.request_posts(batch, s.read.parquet(f"{warehouse_root}/_requests")),
                              keep=["keyword", "day", "collected_at"])
-        added = arrivals.add(one_per_key(found, ["keyword", "day", "tweet_id"], earliest), batch_id)
-        if added.isEmpty():
+        path = f"{warehouse_root}/_found/{batch_id}"
+        one_per_key(found, ["keyword", "day", "tweet_id"], earliest).write.mode("overwrite").parquet(path)
+        found = s.read.parquet(path)
+        if found.isEmpty():
             return
-        _load_dimensions(wh, added, users, places)
-        arrived, touched = arrivals.of_days(added)
-        first = one_per_key(arrived, ["tweet_id"], earliest).drop("keyword", "collected_at")
-        others = wh.read("fact_tweets", with_day=True).where(touched).join(
-            arrived.select("tweet_id"), "tweet_id", "left_anti")
-        # Written aside first, as the days that it replaces are also read for it.
-        merged = f"{warehouse_root}/_merged/{batch_id}"
-        first.unionByName(others).write.mode("overwrite").parquet(merged)
-        wh.replace_days("fact_tweets", s.read.parquet(merged))
-        wh.insert_new("mapping_table", added.select(
-            "tweet_id", keyword_date_key("keyword", "day").alias("keyword_date"), "day").distinct())
+        with wh.transaction():
+            _load_dimensions(wh, found, users, places)
+            first = one_per_key(found.drop("keyword"), ["tweet_id"], earliest)
+            wh.insert_earliest(first.withColumnRenamed("collected_at", "fetched_at"))
+            wh.insert_new("mapping_table", found.select(
+                "tweet_id", keyword_date_key("keyword", "day").alias("keyword_date"), "day").distinct())
 
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files_per_batch).parquet(source))
