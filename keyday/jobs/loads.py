@@ -21,7 +21,7 @@ from keyday.operators.transforms import (
     canonical_places, fact_columns, latest_profiles, places_transform, users_transform,
 )
 from keyday.plans import load as L
-from keyday.plans.warehouse import ALL_TABLES, Warehouse
+from keyday.plans.warehouse import ALL_TABLES, Warehouse, one_per_key
 from keyday.schemas import STAGING_TABLES
 from keyday.session import new_work_dir
 from keyday.sources import archive
@@ -231,6 +231,14 @@ SELECT CAST(t.id AS BIGINT) AS tweet_id, t.possibly_sensitive,
 FROM e QUALIFY row_number() OVER (PARTITION BY t.id ORDER BY fetched_at, run_id, page_no, pos) = 1
 """
 
+NIGHTLY_LOADS_SQL = _FOUND_SQL + """
+, req AS (SELECT DISTINCT keyword, day FROM keyword_requests),
+b AS (SELECT f.id, f.keyword, f.day FROM found f JOIN req r ON f.keyword = r.keyword AND f.day = r.day)
+SELECT d.day, count(DISTINCT b.id) AS tweets, count(b.id) AS index_rows
+FROM (SELECT DISTINCT day FROM req) d LEFT JOIN b ON b.day <= d.day
+GROUP BY d.day
+"""
+
 
 def _tables(spark: SparkSession, folder: str):
     return (archive.tweets(spark, folder), archive.users(spark, folder),
@@ -529,6 +537,38 @@ def places_insert_new(spark: SparkSession, folder: str, first_day: str = "2026-0
     return inserted
 
 
+def nightly_loads(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Load the requested days one by one, oldest first, each as one commit.
+
+    Returns for each day how many facts and index rows readers found from its
+    commit on. ``work`` is the folder of an earlier run that stopped: days that it
+    committed are not loaded again.
+    """
+    reqs = archive.requests(spark, folder)
+    days = bounded_collect(reqs.select("day").distinct(), MAX_REPORTED_DAYS)
+    if days is None:
+        raise ValueError(f"more than {MAX_REPORTED_DAYS} days to load one by one")
+    days = sorted(r.day for r in days)
+    wh = Warehouse(spark, f"{work or new_work_dir(spark, 'nightly-loads')}/warehouse")
+    done = {r.note for r in wh.log()}
+    left = [d for d in days if str(d) not in done]
+    if left:
+        # The archive is searched once for all nights.
+        posts = search.request_batches(archive.tweets(spark, folder), reqs.where(F.col("day").isin(left)))
+        path = new_work_dir(spark, "nightly-posts")
+        fact_columns(posts, keep=["keyword_date", "day"]).hint("rebalance", "day").write.partitionBy("day").parquet(path)
+        posts = spark.read.schema(fact_columns(posts, keep=["keyword_date", "day"]).schema).parquet(path)
+    for day in left:
+        found = posts.where(F.col("day") == F.lit(day))
+        with wh.transaction(note=str(day)):
+            wh.insert_new("fact_tweets", one_per_key(found.drop("keyword_date"), ["tweet_id"], []))
+            wh.insert_new("mapping_table", found.select("tweet_id", "keyword_date", "day"))
+    version = {r.note: r.version for r in wh.log()}
+    facts, index = wh.sizes("fact_tweets"), wh.sizes("mapping_table")
+    rows = [(d, facts[version[str(d)]], index[version[str(d)]]) for d in days]
+    return spark.createDataFrame(rows, "day date, tweets long, index_rows long")
+
+
 def response_page_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the posts, accounts and places of stored response pages; return the facts.
 

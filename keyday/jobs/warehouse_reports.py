@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from keyday.functions.columns import keyword_date_key, text_length
 from keyday.jobs.loads import load_all
-from keyday.jobs.requests import REQUEST_POSTS_SQL
+from keyday.jobs.requests import KEYWORD_SEARCH_SQL, REQUEST_POSTS_SQL
 from keyday.jobs.slices import VIEW_LIMIT
 from keyday.operators.histogram import histograms_by_group
 from keyday.operators.sentiment import sentiment_scores
 from keyday.operators.sizing import broadcast_if_small
+from keyday.plans.token_index import index_posts, search_index
 from keyday.plans.warehouse import Warehouse
 from keyday.session import new_work_dir
 from keyday.sources import archive
@@ -41,6 +42,8 @@ SELECT table_name, count(*) AS rows_before, count(*) FILTER (WHERE gone) AS remo
 FROM stored GROUP BY table_name
 """
 
+INDEXED_KEYWORD_SEARCH_SQL = KEYWORD_SEARCH_SQL
+
 
 def indexed_posts(wh: Warehouse, keyword: str, day) -> DataFrame:
     """The stored facts that ``keyword`` found on ``day``, looked up in the index."""
@@ -132,3 +135,10 @@ def keyword_removal(spark: SparkSession, folder: str, keyword: str = "skyrail")
     """Load every request, then stop tracking one keyword; report what left each table."""
     _, wh = load_all(spark, folder, "keyword-removal")
     return remove_keyword(wh, keyword)
+
+
+def indexed_keyword_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the archive by token, then answer every requested keyword from the index alone."""
+    wh = Warehouse(spark, new_work_dir(spark, "token-index"))
+    index_posts(wh, archive.tweets(spark, folder))
+    return search_index(wh, archive.requests(spark, folder).select("keyword"))

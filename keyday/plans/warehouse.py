@@ -15,6 +15,7 @@ touches.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -26,31 +27,38 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyday.operators.sizing import BROADCAST_ROW_LIMIT, bounded_collect, broadcast_if_small
-from keyday.schemas import STAGING_TABLES, WAREHOUSE_TABLES
+from keyday.schemas import STAGING_TABLES, TOKEN_INDEX, WAREHOUSE_TABLES
 
 # Tables stored with a ``day`` partition column (the post's UTC creation day).
-DAY_PARTITIONED = {"fact_tweets", "mapping_table"}
+DAY_PARTITIONED = {"fact_tweets", "mapping_table", "token_index"}
+
+# Tables whose files are sorted, so that a filter on the column skips most of them.
+SORTED_BY = {"token_index": "token"}
 
 KEYS = {
     "fact_tweets": ["tweet_id"],
     "dim_users": ["user_id"],
     "dim_places": ["place_id"],
     "mapping_table": ["tweet_id", "keyword_date"],
+    "token_index": ["token", "tweet_id"],
 }
 
 ALL_TABLES = {**STAGING_TABLES, **WAREHOUSE_TABLES}
+SCHEMAS = {**ALL_TABLES, "token_index": TOKEN_INDEX}
 
 # When a streamed fact was fetched; null for facts of other loads, which nothing replaces.
 FETCHED_AT = T.StructField("fetched_at", T.TimestampType())
 
-LOG_SCHEMA = "version long, commit string, note string, table_name string, part string, kind string, added boolean"
+LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
+                           *(T.StructField(n, T.StringType()) for n in ("commit", "note", "table_name", "part", "kind")),
+                           T.StructField("added", T.BooleanType())])
 
 # Parts hold rows with new keys, or earlier fetches that take the place of stored rows when read.
 NEW, EARLIER = "new", "earlier"
 
 
 def _stored_schema(name: str) -> T.StructType:
-    fields = list(ALL_TABLES[name].fields)
+    fields = list(SCHEMAS[name].fields)
     if name == "fact_tweets":
         fields.append(FETCHED_AT)
     if name in DAY_PARTITIONED:
@@ -131,22 +139,28 @@ class Warehouse:
         if change.entries or note is not None:
             version = max((r.version for r in self.log()), default=0) + 1
             commit = uuid.uuid4().hex
-            rows = [(version, commit, note, *entry) for entry in change.entries or [(None, None, None, True)]]
-            self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+            rows = [dict(zip(LOG_SCHEMA.names, (version, commit, note, *entry)))
+                    for entry in change.entries or [(None, None, None, True)]]
+            entries = F.from_json(F.lit(json.dumps(rows)), T.ArrayType(LOG_SCHEMA))
+            self.spark.range(1).coalesce(1).select(F.inline(entries)).write.mode("append").parquet(f"{self.root}/_log")
 
-    def _read(self, path: str, schema) -> DataFrame:
+    def _read(self, path: str, schema: T.StructType) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(path)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], schema)
+            return self._empty(schema)
+
+    def _empty(self, schema: T.StructType) -> DataFrame:
+        """No rows, in a form that Spark takes out of plans."""
+        return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
 
     def _rows(self, name: str, parts) -> DataFrame:
         """All rows of the given parts, with a ``part`` column."""
         schema = T.StructType([*_stored_schema(name).fields, T.StructField("part", T.StringType())])
         if not parts:
-            return self.spark.createDataFrame([], schema)
+            return self._empty(schema)
         folder = f"{self.root}/{name}"
         rows = self.spark.read.schema(schema).option("basePath", folder).parquet(*(f"{folder}/part={p}" for p in sorted(parts)))
         return rows.select(*schema.names)
@@ -164,12 +178,27 @@ class Warehouse:
 
     def read(self, name: str, with_day: bool = False, version: int | None = None) -> DataFrame:
         """A stored table, now or as of a version (empty with its schema when not created yet)."""
-        columns = ALL_TABLES[name].names
+        columns = SCHEMAS[name].names
         return self._current(name, version).select(*columns, *(["day"] if with_day and name in DAY_PARTITIONED else []))
 
     def count(self, name: str) -> int:
         return self.read(name).count()
 
+    def sizes(self, name: str) -> dict[int, int]:
+        """How many rows of a table a reader found after each commit.
+
+        Earlier fetches take the place of other rows and don't count.
+        """
+        log = [r for r in self.log() if r.kind != EARLIER]
+        own = {r.part for r in log if r.table_name == name}
+        rows = {r.part: r["count"] for r in self._rows(name, own).groupBy("part").count().collect()}
+        size, after = 0, {}
+        for r in log:
+            if r.table_name == name:
+                size += rows[r.part] if r.added else -rows[r.part]
+            after[r.version] = size
+        return after
+
     def _write(self, name: str, df: DataFrame, kind: str = NEW) -> str:
         """Write a part, columns bound by name; without rows it isn't added to the table."""
         part = uuid.uuid4().hex
@@ -181,7 +210,10 @@ class Warehouse:
             # Rows of one day go to few tasks (a busy day is split by adaptive
             # execution), so each day folder gets a few right-sized files
             # instead of one small file per task.
-            df.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+            df = df.hint("rebalance", "day")
+            if name in SORTED_BY:
+                df = df.sortWithinPartitions("day", SORTED_BY[name])
+            df.write.partitionBy("day").parquet(path)
         else:
             df.write.parquet(path)
         if not self._read(path, _stored_schema(name)).isEmpty():
@@ -274,7 +306,7 @@ class Warehouse:
             new = incoming.join(stored, keys, "left_anti")
             part = self._write(name, require_keys(new, KEYS[name], name))
         if return_inserted:
-            return self._read(f"{self.root}/{name}/part={part}", _stored_schema(name)).select(*ALL_TABLES[name].names)
+            return self._read(f"{self.root}/{name}/part={part}", _stored_schema(name)).select(*SCHEMAS[name].names)
         return None
 
     def insert_earliest(self, incoming: DataFrame) -> None:

@@ -117,6 +117,12 @@ MAPPING_TABLE = T.StructType([
     T.StructField("keyword_date", S),
 ])
 
+# Which posts hold a token; one row for each pair.
+TOKEN_INDEX = T.StructType([
+    T.StructField("token", S),
+    T.StructField("tweet_id", T.LongType()),
+])
+
 STAGING_TABLES = {
     "staging_tweets": STAGING_TWEETS,
     "staging_places": STAGING_PLACES,
