@@ -15,19 +15,29 @@ from keyday.llm.tables import stored
 
 #: Edges of a vector, and how much nearer a kept edge's end may be to another one (squared distances).
 EDGES, RELAX = 24, 1.2**2
-#: Width of the beam when edges are proposed, and when queries search.
+#: Width of the beam when edges are proposed, and at least when queries search. It grows with the shard.
 BUILD_BEAM, BEAM = 48, 128
-#: Vectors of a shard at most, and at least if there are cores for more shards.
-LARGEST, SMALLEST = 1_000_000, 4_000
+#: Vectors of a shard at most, and at least if there are cores for more shards; numbers in its vectors at most.
+LARGEST, SMALLEST, NUMBERS = 100_000, 4_000, 25_000_000
 #: Queries that search a shard in one task.
 QUERIES = 20_000
 TOGETHER = 256
 
 
+def distinct(ids: np.ndarray) -> np.ndarray:
+    """The ids with -1 in place of those that their row holds already."""
+    order = np.argsort(ids, 1, kind="stable")
+    ranked = np.take_along_axis(ids, order, 1)
+    ranked[:, 1:][ranked[:, 1:] == ranked[:, :-1]] = -1
+    result = np.empty_like(ids)
+    np.put_along_axis(result, order, ranked, 1)
+    return result
+
+
 def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, start: int, width: int):
     """The ``width`` best points met for each query, nearest first, and their squared distances.
 
-    Missing ones are -1 and infinitely far. ``edges`` has a row per point, -1 for none.
+    Missing ones are -1 and infinitely far. ``edges`` has a row per point, without repeats, -1 for none.
     """
     n, rows = len(queries), np.arange(len(queries))[:, None]
     norms = np.einsum("ij,ij->i", points, points)
@@ -60,7 +70,7 @@ def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, star
 
 def prune(points: np.ndarray, own: np.ndarray, near: np.ndarray) -> np.ndarray:
     """Up to EDGES diverse edges for each point of ``own`` from its candidates ``near`` (-1: none)."""
-    rows = np.arange(len(own))
+    rows, near = np.arange(len(own)), distinct(near)
     there = (near >= 0) & (near != own[:, None])
     vectors = points[near]
     gap = np.where(there, ((vectors - points[own][:, None]) ** 2).sum(2), np.inf)
@@ -86,7 +96,7 @@ def build(points: np.ndarray, seed: int = 0) -> tuple[np.ndarray, int]:
     n = len(points)
     start = int(((points - points.mean(0)) ** 2).sum(1).argmin())
     random = np.random.default_rng(seed)
-    edges = random.integers(0, n, (n, EDGES))
+    edges = distinct(random.integers(0, n, (n, EDGES)))
     for at in np.split(random.permutation(n), range(TOGETHER, n, TOGETHER)):
         near, _ = beam_search(points, edges, points[at], start, BUILD_BEAM)
         edges[at] = prune(points, at, np.concatenate([near, edges[at]], 1))
@@ -143,8 +153,8 @@ def index(vectors: DataFrame, most: int) -> DataFrame:
     points = (vectors.distinct().withColumn("n", F.row_number().over(same)).where(F.col("n") <= most)
               .groupBy("dims", "vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
     points = stored(points, "points")
-    n = points.count()
-    shards = max(-(-n // LARGEST), min(cores, n // SMALLEST), 1)
+    n, numbers = points.agg(F.count("*"), F.coalesce(F.sum("dims"), F.lit(0))).first()
+    shards = max(-(-n // LARGEST), -(-numbers // NUMBERS), min(cores, n // SMALLEST), 1)
     sharded = points.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int"))
     graph = sharded.groupBy("dims", "shard").applyInArrow(
         _graph, "dims int, shard int, place long, start boolean, point binary, edges binary, ids array<long>, vector array<double>")
@@ -176,10 +186,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id: str = "id",
             sought = own["vector"].combine_chunks().values.to_numpy().reshape(len(own), -1)
             members = points["ids"].to_pylist()
             start = int(np.flatnonzero(points["start"].to_numpy())[0])
+            width = max(BEAM, 2 * k, int(2 * len(points) ** 0.5))
             for at in range(0, len(own), TOGETHER):
                 part = sought[at:at + TOGETHER]
                 flat = np.hstack([part, np.zeros((len(part), 1))]).astype(np.float32)
-                found, _ = beam_search(matrix, edges, flat, start, max(BEAM, 2 * k))
+                found, _ = beam_search(matrix, edges, flat, start, width)
                 for me, vector, near in zip(own["id"][at:at + TOGETHER].to_pylist(), part, found):
                     near = near[near >= 0]
                     products = (exact[near] * vector).sum(1)

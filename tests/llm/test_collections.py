@@ -56,6 +56,18 @@ def test_mix_reaches_quotas(spark):
     assert mixed.equals(mixing.mix(docs, quotas, seed=3).toPandas())
 
 
+def test_near_copies_are_listed_once():
+    """Many vectors that differ by rounding errors only."""
+    random = np.random.default_rng(4)
+    points = np.repeat(random.normal(size=(60, 16)), 40, 0) + random.normal(size=(2400, 16)) * 1e-4
+    points = points.astype(np.float32)
+    edges, start = neighbours.build(points)
+    found, _ = neighbours.beam_search(points, edges, points[::20], start, 64)
+    for row in [*edges, *found]:
+        row = row[row >= 0]
+        assert len(set(row.tolist())) == len(row)
+
+
 def test_toxicity_chain_on_held_out_documents(spark):
     random = np.random.default_rng(0)
     word = lambda: "".join(random.choice(list("aeionrst"), 7))
