@@ -8,10 +8,10 @@ compared as bags of rows.
 import pytest
 
 from helpers import data_dir, rows_of, sql_rows
-from keyday.jobs import audits, columns, loads, pages, requests, slices, stored, streams, warehouse_reports
+from keyday.jobs import audience, audits, columns, loads, pages, requests, slices, stored, streams, warehouse_reports
 
 # Jobs that only read and report; they also run on the odd tables.
-READ_ONLY = (audits, columns, pages, requests, slices, stored)
+READ_ONLY = (audience, audits, columns, pages, requests, slices, stored)
 WRITING = (loads, streams, warehouse_reports)
 
 
