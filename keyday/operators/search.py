@@ -25,8 +25,7 @@ INLINE_KEYWORD_LIMIT = 512
 # Up to this many keywords, rows are first screened with plain substring tests
 # on the lower-cased text, so only candidates pay for tokenization. The archive
 # holds what searches returned, so with a longer list nearly every post
-# contains some keyword and the screen costs more than it saves (measured:
-# 40% faster for one keyword, 55% slower for ten).
+# contains some keyword and the screen costs more than it saves.
 SCREEN_KEYWORD_LIMIT = 3
 
 # Requests spanning up to this many distinct days restrict the archive scan to
