@@ -33,7 +33,6 @@ BLANK, REPEATED, TRUNCATED = "blank", "duplicate", "truncated"
 SPACES = r"\x20\x09-\x0D"
 
 
-@cache
 def step(after: tuple[int, ...], initial: str, fault: str | None) -> tuple[tuple[int, ...], int]:
     """One turn of the program: costs from each state to the end, less the least one, and the edits to choose.
 
@@ -74,13 +73,13 @@ def _turns(rows: DataFrame, conversation: str, turn: str) -> DataFrame:
 
 
 def _backwards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    after, place = END, 1
+    after, place, known = END, 1, cache(step)  # there are few different steps
     for batch in batches:
         choices = []
         for now, role, fault in zip(batch["place"].tolist(), batch["role"].tolist(), batch["fault"].tolist()):
             if place == 1:  # the row before was the first turn of another conversation
                 after = END
-            after, choice = step(after, role[:1], fault if isinstance(fault, str) else None)
+            after, choice = known(after, role[:1], fault if isinstance(fault, str) else None)
             choices.append(choice)
             place = now
         yield batch.assign(choices=choices)
