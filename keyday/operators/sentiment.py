@@ -6,18 +6,20 @@ negators up to three words back, a contrast word that shifts weight to what
 follows it, and punctuation emphasis. The word list is a table
 (``lexicon(token, kind, valence)``), so the job runs wherever the table does.
 
-Plan: words are split out of the text with array functions, exploded, joined
-to the lexicon (broadcast after a size check), looked back on with ``lag``
-over a window per post and summed per post. When the input is already
-hash-partitioned by the key (as a deduplicated slice is), no shuffle is added.
+Plan: everything happens inside the row. The word list goes to the tasks as a
+constant hash table, and array functions look words up, look back on their
+neighbours and add the scores up, so no word and no post is shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyday.operators.sizing import broadcast_if_small
+from keyday.operators.sizing import bounded_collect
 
 # Rule constants of the method, as the analyses use them.
 CAPS_BOOST = 0.733                 # all-capitals word, when not every word is capitals
@@ -31,6 +33,9 @@ EXCLAMATION_MAX = 4
 QUESTION_STEP = 0.18               # per '?' when there are two or three
 QUESTION_MANY = 0.96               # when there are more than three
 
+# Words that the list may hold, as every task gets a copy of it.
+LEXICON_LIMIT = 200_000
+
 # White space as str.split() sees it, and ASCII punctuation at word edges.
 WHITESPACE = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]+"
 EDGE_PUNCTUATION = r"^[!-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+$"
@@ -51,71 +56,89 @@ def words_of(text: Column) -> Column:
     return F.filter(stripped, lambda w: F.length(w) >= 2)
 
 
+def _word_table(lexicon: DataFrame) -> tuple[Column, int]:
+    """The word list as a constant array of buckets, each a small map from word to its
+    kind and valence, and the number of buckets.
+
+    Spark searches a map from end to end, so one map of all words would be slow.
+    """
+    words = lexicon.select("token", "kind", "valence").where(F.col("token").isNotNull())
+    buckets = 2 * max(words.count(), 1)
+    place = F.pmod(F.xxhash64("token"), F.lit(buckets)).alias("place")
+    rows = bounded_collect(words.select("token", "kind", "valence", place), LEXICON_LIMIT)
+    if rows is None:
+        raise ValueError(f"The word list has more than {LEXICON_LIMIT} rows")
+    table = defaultdict(dict)
+    for r in rows:
+        table[r.place][r.token] = {"kind": r.kind, "valence": r.valence}
+    text = json.dumps([table.get(k, {}) for k in range(buckets)])
+    return F.from_json(F.lit(text), "array<map<string,struct<kind:string,valence:double>>>"), buckets
+
+
+def _word_score(known: Column, i: Column, shout: Column) -> Column:
+    """The score of word ``i``, from its own entry and those of the three words before it."""
+    value = F.coalesce(F.get(known, i)["valence"], F.lit(0.0))
+    score = value + F.when(shout & (value > 0), CAPS_BOOST).when(shout & (value < 0), -CAPS_BOOST).otherwise(0.0)
+    for back, decay in enumerate(LOOKBACK_DECAY, start=1):
+        before = F.get(known, i - back)["kind"]
+        step = (F.when(before == "booster", BOOSTER_STEP * decay)
+                .when(before == "dampener", -BOOSTER_STEP * decay).otherwise(0.0))
+        turn = F.when(before == "negator", NEGATION_FACTOR).otherwise(1.0)
+        score = _let(score, lambda v: (v + F.when(v < 0, -step).otherwise(step)) * turn)
+    return F.when(F.get(known, i)["kind"] == "valence", score).otherwise(0.0)
+
+
+def _let(value: Column, body) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, v: total + v)
+
+
+def _shares(known: Column, words: Column, exclamations: Column, questions: Column) -> Column:
+    """pos_score and neg_score of one text from its words and their entries."""
+    mixed = F.exists(words, _is_caps) & F.exists(words, lambda w: ~_is_caps(w))
+    raw = _let(mixed, lambda m: F.transform(words, lambda w, i: _word_score(known, i, m & _is_caps(w))))
+    contrast = F.array_position(F.transform(known, lambda k: k["kind"]), "contrast") - 1  # -1: none
+
+    def weighed(at: Column) -> Column:
+        return F.transform(raw, lambda v, i: v * F.when((at < 0) | (i == at), 1.0)
+                           .when(i < at, BEFORE_CONTRAST).otherwise(AFTER_CONTRAST))
+
+    emphasis = (F.least(exclamations, F.lit(EXCLAMATION_MAX)) * EXCLAMATION_STEP
+                + F.when(questions > 3, QUESTION_MANY).when(questions > 1, questions * QUESTION_STEP).otherwise(0.0))
+
+    def shares(v: Column) -> Column:
+        sums = F.struct(_sum(F.transform(F.filter(v, lambda x: x > 0), lambda x: x + 1)).alias("p"),
+                        _sum(F.transform(F.filter(v, lambda x: x < 0), lambda x: 1 - x)).alias("n"),
+                        F.size(F.filter(v, lambda x: x == 0)).alias("z"), emphasis.alias("more"))
+        louder = _let(sums, lambda s: F.struct(
+            (s["p"] + F.when(s["p"] > s["n"], s["more"]).otherwise(0.0)).alias("p"),
+            (s["n"] + F.when(s["n"] > s["p"], s["more"]).otherwise(0.0)).alias("n"), s["z"].alias("z")))
+        share = lambda part, s: F.when(s["p"] + s["n"] + s["z"] > 0, F.bround(part / (s["p"] + s["n"] + s["z"]), 3)).otherwise(0.0)
+        return _let(louder, lambda s: F.struct(share(s["p"], s).alias("pos_score"), share(s["n"], s).alias("neg_score")))
+
+    return _let(_let(contrast, weighed), shares)
+
+
 def sentiment_scores(posts: DataFrame, lexicon: DataFrame, key="tweet_id",
                      text: str = "text") -> DataFrame:
     """(key..., pos_score, neg_score) for every row of ``posts``; no words gives 0, 0.
 
-    ``key`` (a column name or a list of them) must identify a row of
-    ``posts``. Passing the columns ``posts`` is already hash-partitioned by
-    lets the per-post windows and sums run without another shuffle.
+    ``key`` is a column name or a list of them. Every row is scored on its own, so
+    repeated keys give repeated rows. ``lexicon`` must hold each word once and at
+    most LEXICON_LIMIT words; a longer one is refused.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    lex = broadcast_if_small(
-        lexicon.select(F.col("token").alias("_lw"), F.col("kind").alias("_kind"),
-                       F.col("valence").alias("_val")), 1_000_000)
-    t = F.col(text)
-    prepared = posts.select(
-        *keys,
-        words_of(t).alias("_words"),
-        _count_char(F.coalesce(t, F.lit("")), "!").alias("_ex"),
-        _count_char(F.coalesce(t, F.lit("")), "?").alias("_qm"),
-    ).withColumn("_capdiff",
-                 F.exists("_words", _is_caps)
-                 & F.exists("_words", lambda w: ~_is_caps(w)))
-    words = (prepared
-             .select(*keys, "_ex", "_qm", "_capdiff",
-                     F.posexplode_outer("_words").alias("_pos", "_word"))
-             .withColumn("_lw", F.lower("_word"))
-             .join(lex, "_lw", "left"))
-
-    w = Window.partitionBy(*keys).orderBy("_pos")
-    whole = Window.partitionBy(*keys)
-    kind = F.col("_kind")
-    v = F.when(kind == "valence", F.coalesce(F.col("_val"), F.lit(0.0))).otherwise(F.lit(0.0))
-    is_val = kind == "valence"
-    v = F.when(is_val & F.col("_capdiff") & _is_caps(F.col("_word")) & (v != 0),
-               v + F.when(v > 0, CAPS_BOOST).otherwise(-CAPS_BOOST)).otherwise(v)
-    scored = words.withColumn("_v", v)
-    for j, decay in enumerate(LOOKBACK_DECAY, start=1):
-        prev = F.lag("_kind", j).over(w)
-        step = (F.when(prev == "booster", BOOSTER_STEP * decay)
-                .when(prev == "dampener", -BOOSTER_STEP * decay).otherwise(0.0))
-        cur = F.col("_v")
-        boosted = cur + F.when(cur < 0, -step).otherwise(step)
-        boosted = F.when(prev == "negator", boosted * NEGATION_FACTOR).otherwise(boosted)
-        scored = scored.withColumn("_v", F.when(is_val, boosted).otherwise(cur))
-    contrast = F.min(F.when(kind == "contrast", F.col("_pos"))).over(whole)
-    scored = scored.withColumn("_c", contrast).withColumn(
-        "_v", F.when(F.col("_c").isNull(), F.col("_v"))
-        .when(F.col("_pos") < F.col("_c"), F.col("_v") * BEFORE_CONTRAST)
-        .when(F.col("_pos") > F.col("_c"), F.col("_v") * AFTER_CONTRAST)
-        .otherwise(F.col("_v")))
-
-    sums = scored.groupBy(*keys).agg(
-        F.sum(F.when(F.col("_v") > 0, F.col("_v") + 1)).alias("_p"),
-        F.sum(F.when(F.col("_v") < 0, 1 - F.col("_v"))).alias("_n"),
-        F.count(F.when(F.col("_word").isNotNull() & (F.col("_v") == 0), 1)).alias("_z"),
-        F.max("_ex").alias("_ex"), F.max("_qm").alias("_qm"))
-    p = F.coalesce(F.col("_p"), F.lit(0.0))
-    n = F.coalesce(F.col("_n"), F.lit(0.0))
-    qm = F.col("_qm")
-    amp = (F.least(F.col("_ex"), F.lit(EXCLAMATION_MAX)) * EXCLAMATION_STEP
-           + F.when(qm > 3, QUESTION_MANY).when(qm > 1, qm * QUESTION_STEP).otherwise(0.0))
-    p2 = F.when(p > n, p + amp).otherwise(p)
-    n2 = F.when(n > p, n + amp).otherwise(n)
-    total = p2 + n2 + F.col("_z")
-    return sums.select(
-        *keys,
-        F.when(total > 0, F.bround(p2 / total, 3)).otherwise(0.0).alias("pos_score"),
-        F.when(total > 0, F.bround(n2 / total, 3)).otherwise(0.0).alias("neg_score"),
-    )
+    table, buckets = _word_table(lexicon)
+
+    def entry(word: Column) -> Column:
+        return F.get(table, F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int"))[word]
+
+    t = F.coalesce(F.col(text), F.lit(""))
+    scores = _let(words_of(t), lambda words: _let(
+        F.transform(words, lambda w: _let(F.lower(w), entry)),
+        lambda known: _shares(known, words, _count_char(t, "!"), _count_char(t, "?"))))
+    return posts.select(*keys, scores.alias("_s")).select(*keys, "_s.pos_score", "_s.neg_score")
