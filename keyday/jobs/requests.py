@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyday.functions.columns import (
@@ -241,8 +241,17 @@ def keyword_day_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def result_cap_job(spark: SparkSession, folder: str, cap: int = 10) -> DataFrame:
-    """The ``cap`` newest posts of each requested keyword-day, ranked."""
-    capped = search.result_cap(_batches(spark, folder), cap, ["keyword", "day"])
+    """The ``cap`` newest posts of each requested keyword-day, ranked.
+
+    The posts found are written first, as their creation times are read twice.
+    """
+    batch = ["keyword", "day"]
+    path = new_work_dir(spark, "found")
+    (search.request_posts(archive.tweets(spark, folder), _requests(spark, folder))
+     .select(*batch, "id", "created_at", "collected_at").write.parquet(path))
+    caps = _requests(spark, folder).select(*batch).distinct().withColumn("_cap", F.lit(cap))
+    near = search.near_cap(spark.read.parquet(path), caps, batch)
+    capped = search.result_cap(search.latest_per(near, [*batch, "id"]), cap, batch)
     return capped.select("keyword", "day", id_cast("id").alias("tweet_id"),
                          F.col("rank").cast("int").alias("rank"))
 
@@ -484,3 +493,49 @@ def distinctive_terms(spark: SparkSession, folder: str, k: int = 10) -> DataFram
     return (days.where(a * (posts - n) > (t - a) * n).withColumn("score", score)
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select(keyword_date_key("keyword", "day").alias("keyword_date"), "rank", "term", "tweets", "score"))
+
+
+# A link ends with the last letter, digit or slash before white space; group 1 or 2 holds that character.
+LINK = r"(?i:https?):/(?:/[^\s\p{Z}\x{1C}-\x{1F}\x{85}]*([\p{L}\p{Nd}/])|(/))"
+# A hashtag or mention (group 1) does not follow a letter, digit or underscore.
+SIGNED_WORD = r"(?:^|[^\p{L}\p{Nd}_])([#@][\p{L}\p{Nd}_]+)"
+
+SHARED_ENTITIES_SQL = REQUEST_POSTS_SQL + rf"""
+, held AS (
+  SELECT DISTINCT keyword_date, id, 'link' AS kind, unnest(regexp_extract_all(text, '{LINK}')) AS entity FROM batch
+  UNION ALL
+  SELECT DISTINCT keyword_date, id, CASE entity[1] WHEN '#' THEN 'hashtag' ELSE 'mention' END, entity FROM (
+    SELECT keyword_date, id, lower(unnest(regexp_extract_all(
+             regexp_replace(text, '{LINK}', ' \1\2', 'g'), '{SIGNED_WORD}', 1))) AS entity FROM batch)
+),
+counted AS (SELECT keyword_date, kind, entity, count(*) AS tweets FROM held GROUP BY ALL)
+SELECT keyword_date, kind,
+       CAST(row_number() OVER (PARTITION BY keyword_date, kind ORDER BY tweets DESC, entity) AS INTEGER) AS rank,
+       entity, tweets
+FROM counted QUALIFY rank <= 10
+"""
+
+
+def shared_entities_in(text: Column) -> Column:
+    """The different links, hashtags and mentions of a text, as an array of (kind, entity).
+
+    Hashtags and mentions are shown with their sign and in lower case; none is
+    looked for inside a link. A null text holds nothing.
+    """
+    text = F.coalesce(text, F.lit(""))
+    links = F.transform(F.regexp_extract_all(text, F.lit(LINK), 0),
+                        lambda e: F.struct(F.lit("link").alias("kind"), e.alias("entity")))
+    # The link's last character stays, as a sign right after a letter starts nothing.
+    signed = F.regexp_extract_all(F.regexp_replace(text, LINK, " $1$2"), F.lit(SIGNED_WORD), 1)
+    words = F.transform(signed, lambda e: F.struct(
+        F.when(e.startswith("#"), "hashtag").otherwise("mention").alias("kind"), F.lower(e).alias("entity")))
+    return F.array_distinct(F.concat(links, words))
+
+
+def shared_entities(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per keyword-day, the hashtags, mentions and links that most posts carry: what spreads along with a keyword."""
+    held = _batches(spark, folder).select("keyword_date", F.inline(shared_entities_in(F.col("text"))))
+    counted = held.groupBy("keyword_date", "kind", "entity").agg(F.count(F.lit(1)).alias("tweets"))
+    order = Window.partitionBy("keyword_date", "kind").orderBy(F.desc("tweets"), "entity")
+    return (counted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("keyword_date", "kind", "rank", "entity", "tweets"))

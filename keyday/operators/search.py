@@ -237,6 +237,26 @@ def slice_posts(archive: DataFrame, keyword: str, day) -> DataFrame:
     return latest_per(match_keyword(posts, keyword).drop("keyword"), ["id"])
 
 
+def near_cap(posts: DataFrame, caps: DataFrame, group: list[str]) -> DataFrame:
+    """Rows of ``posts`` that can be among the ``_cap`` newest posts of their group.
+
+    ``posts`` may hold several fetches of a post and is read twice, so pass a
+    stored table. Posts are counted per second of creation, from which follows
+    the second that holds each group's last post to keep; older rows are dropped
+    where they are read. ``caps`` has the columns of ``group`` and ``_cap``; groups
+    without a cap are dropped. A post's creation time is the same in every fetch.
+    """
+    second = F.substring("created_at", 1, 19).alias("_second")
+    seconds = (posts.select(*group, "id", second).distinct()
+               .groupBy(*group, "_second").agg(F.count(F.lit(1)).alias("_posts")))
+    newer = Window.partitionBy(*group).orderBy(F.col("_second").desc())
+    reached = (seconds.withColumn("_upto", F.sum("_posts").over(newer)).join(broadcast_if_small(caps), group)
+               .groupBy(*group).agg(F.max(F.when(F.col("_upto") >= F.col("_cap"), F.col("_second"))).alias("_from")))
+    # Groups with fewer posts than their cap have no such second and keep all.
+    return (posts.join(broadcast_if_small(reached), group)
+            .where(F.col("_from").isNull() | (F.col("created_at") >= F.col("_from"))).drop("_from"))
+
+
 def result_cap(posts: DataFrame, cap, group: list[str], salt_buckets: int = 32) -> DataFrame:
     """Keep the ``cap`` newest posts per group, ranked 1 (newest) upward.
 

@@ -49,12 +49,17 @@ def collect(tweets: DataFrame, users: DataFrame, places: DataFrame, requests: Da
     """
     spark = tweets.sparkSession
     reqs = search.distinct_requests(requests)
-    posts = search.request_batches(tweets, reqs.select("keyword", "day"))
+    posts = search.request_posts(tweets, reqs.select("keyword", "day")).select(
+        *search.SEARCH_FIELDS, "collected_at", "keyword", "day")
+    batch = ["keyword", "day"]
     if cap:
-        caps = broadcast_if_small(reqs.groupBy("keyword", "day").agg(
-            (F.max("max_page") * PAGE_SIZE).alias("_cap")))
-        posts = search.result_cap(posts.join(caps, ["keyword", "day"]), "_cap",
-                                  ["keyword", "day"]).drop("_cap", "rank")
+        caps = reqs.groupBy(*batch).agg((F.max("max_page") * PAGE_SIZE).alias("_cap"))
+        posts.write.mode("overwrite").parquet(f"{work}/found")
+        near = search.near_cap(spark.read.parquet(f"{work}/found"), caps, batch)
+        posts = search.result_cap(search.latest_per(near, [*batch, "id"]).join(broadcast_if_small(caps), batch),
+                                  "_cap", batch)
+    else:
+        posts = search.latest_per(posts, [*batch, "id"])
     posts = posts.select(*search.SEARCH_FIELDS, "keyword", "day")
     posts.write.mode("overwrite").parquet(f"{work}/collected/tweets")
     posts = spark.read.parquet(f"{work}/collected/tweets")

@@ -1,6 +1,7 @@
 """Keyword matching, day windows and the result cap, on rows built here."""
 
 import datetime as dt
+from collections import Counter
 
 import pandas as pd
 import regex
@@ -109,6 +110,24 @@ def test_result_cap_matches_pandas(spark):
     pd.testing.assert_frame_equal(got, exp, check_dtype=False)
 
 
+@pytest.mark.parametrize("cap", [1, 7, 1200])
+def test_near_cap_loses_no_newest_post(spark, cap):
+    """A busy and a quiet group, posts of equal seconds and repeated fetches."""
+    made = [("busy" if n % 5 else "quiet", str(n), f"2026-03-13T08:{n * 7 % 60:02d}:{n % 50:02d}.{n % 3}00Z", fetch)
+            for n in range(3000) for fetch in range(1 + (n % 4 == 0))]
+    posts = spark.createDataFrame(made, "keyword string, id string, created_at string, collected_at int")
+    caps = spark.createDataFrame([("busy", cap), ("quiet", cap)], "keyword string, _cap int")
+    near = search.near_cap(posts, caps, ["keyword"])
+    got = {(r.keyword, r.id) for r in search.result_cap(search.latest_per(near, ["keyword", "id"]), cap, ["keyword"]).collect()}
+    want = set()
+    for group in ("busy", "quiet"):
+        own = sorted({(at, int(i)) for k, i, at, _ in made if k == group}, reverse=True)
+        want |= {(group, str(i)) for _, i in own[:cap]}
+    assert got == want
+    seconds = Counter(at[:19] for k, at in {(k, i, at): (k, at) for k, i, at, _ in made}.values() if k == "busy")
+    assert near.where("keyword = 'busy'").select("id").distinct().count() < cap + max(seconds.values())
+
+
 def test_on_days_keeps_only_listed_days(spark):
     rows = [post(0, "x", "2026-03-13T08:00:00.000Z"), post(1, "x", "2026-03-14T08:00:00.000Z"),
             post(2, "x", "2026-03-15T23:59:59.999Z"), post(3, "x", "2026-03-16T00:00:00.000Z")]
