@@ -8,16 +8,18 @@ and the distances to all 64 are counted at once by bitwise adders.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyday.llm.components import connected_components
 from keyday.llm.tables import stored
+from keyday.operators.sizing import broadcast_if_small
 
 BITS = 64
 SEED = 42
@@ -26,6 +28,8 @@ ALL = np.uint64(2**64 - 1)
 COMPARED_AT_ONCE = 1 << 17
 #: Fingerprints gathered before they are compared; a run with one key is never cut.
 GATHERED = 200_000
+#: Fingerprints with one key that are compared in one task; more are split by further bits.
+ONE_KEY = 20_000
 
 
 def simhash(text: str | None, words: int = 4) -> int:
@@ -123,32 +127,65 @@ def least_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
-def _masks(prints: int, radius: int) -> list[int]:
-    """Bit masks of which two fingerprints within ``radius`` share at least one.
+def _shared(bits: list[int], blocks: int, radius: int) -> list[int]:
+    """Masks of ``bits`` in ``blocks`` blocks; fingerprints within ``radius`` agree on at least one.
 
-    64 bits fall into ``blocks`` blocks; at most ``radius`` of them can differ,
-    so all of the others are equal. More blocks give longer keys and more masks:
-    the fewest are taken that leave about 16 chance candidates for a key.
+    At most ``radius`` blocks can differ, so all of the others are equal.
     """
+    edges = [round(len(bits) * k / blocks) for k in range(blocks + 1)]
+    parts = [sum(1 << b for b in bits[lo:hi]) for lo, hi in zip(edges, edges[1:])]
+    return [sum(keep) for keep in combinations(parts, blocks - radius)]
+
+
+def _masks(prints: int, radius: int) -> list[int]:
+    """The masks to begin with. More blocks give longer keys and more masks: the
+    fewest are taken that leave about 16 chance candidates for a key."""
     for blocks in range(radius + 1, BITS):
-        edges = [round(BITS * k / blocks) for k in range(blocks + 1)]
-        parts = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
         if prints <= 16 * 2 ** (BITS * (blocks - radius) / blocks) and (blocks > radius + 1 or prints < 20_000):
             break
-    return [sum(keep) for keep in combinations(parts, blocks - radius)]
+    return _shared(list(range(BITS)), blocks, radius)
 
 
-def links(prints: DataFrame, radius: int = 4) -> DataFrame:
+def _signed(mask: int) -> int:
+    return mask - 2**64 if mask >= 2**63 else mask
+
+
+def _split(keyed: DataFrame, radius: int, most: int) -> DataFrame:
+    """Give fingerprints whose key more than ``most`` share longer keys, until no key has more.
+
+    Those within ``radius`` of each other also agree on some blocks of the bits that
+    their key leaves open, so no link is lost. A key that leaves at most radius + 1
+    bits open stays, as few distinct fingerprints can have it.
+    """
+    spark, done = keyed.sparkSession, []
+    while True:
+        large = stored(keyed.where(F.bit_count("mask") < BITS - radius - 1).groupBy("mask", "key")
+                       .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most).drop("n"), "large-keys")
+        held = [r["mask"] for r in large.select("mask").distinct().collect()]  # some of the masks in use
+        if not held:
+            return reduce(DataFrame.unionByName, done, keyed)
+        large = broadcast_if_small(large)
+        done.append(keyed.join(large, ["mask", "key"], "left_anti").select("print", "mask", "key"))
+        longer = [(m, _signed(m % 2**64 | more)) for m in held
+                  for more in _shared([b for b in range(BITS) if not m >> b & 1], radius + 2, radius)]
+        longer = F.broadcast(spark.createDataFrame(longer, "mask long, longer long"))
+        again = keyed.join(large, ["mask", "key"], "left_semi").join(longer, "mask")
+        keyed = stored(again.select("print", F.col("longer").alias("mask")).distinct()
+                       .withColumn("key", F.col("print").bitwiseAND(F.col("mask"))), "longer-keys")
+
+
+def links(prints: DataFrame, radius: int = 4, one_key: int = ONE_KEY) -> DataFrame:
     """Links a-b that connect all fingerprints within ``radius`` bits.
 
     ``prints``: one long column of distinct fingerprints. Of each key's
     candidates only a spanning star per linked group is returned, never all its
     pairs; the links of all keys together connect exactly what is within reach.
+    Keys that more than ``one_key`` fingerprints share are made longer first.
     """
-    name = prints.columns[0]
-    masks = [m - 2**64 if m >= 2**63 else m for m in _masks(prints.count(), radius)]
-    keyed = prints.select(F.col(name).alias("print"), F.posexplode(F.array(
-        *(F.col(name).bitwiseAND(F.lit(m).cast("long")) for m in masks))).alias("mask", "key")).where("print is not null")
+    masks = F.array(*(F.lit(_signed(m)).cast("long") for m in _masks(prints.count(), radius)))
+    keyed = (prints.select(F.col(prints.columns[0]).alias("print"), F.explode(masks).alias("mask")).where("print is not null")
+             .withColumn("key", F.col("print").bitwiseAND(F.col("mask"))))
+    keyed = _split(keyed, radius, one_key)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = []

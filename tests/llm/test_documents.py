@@ -204,3 +204,18 @@ def test_simhash_finds_every_link(spark):
     rows = spark.createDataFrame([(k, int(v)) for k, v in enumerate(value.view(np.int64))], "id long, fingerprint long")
     got = {r.id: r.component_id for r in simhash.grouped(rows, 4).collect()}
     assert got == dict(enumerate(want.tolist()))
+
+
+@pytest.mark.parametrize("one_key", [5, 60, 10_000])
+def test_splitting_large_keys_loses_no_link(spark, one_key):
+    """Fingerprints that agree on their upper 40 bits, a third of them close to one of the others."""
+    draw = np.random.default_rng(1)
+    own = draw.integers(0, 1 << 24, 800, dtype=np.uint64)
+    near = own[:400] ^ np.bitwise_or.reduce(np.uint64(1) << draw.integers(0, 24, (4, 400), dtype=np.uint64))
+    value = np.unique(np.concatenate([own, near]) | np.uint64(0xABCDEF1234 << 24))
+    a, b = np.nonzero(np.triu(np.bitwise_count(value[:, None] ^ value) <= 4, 1))
+    prints = spark.createDataFrame([(int(v),) for v in value.view(np.int64)], "fingerprint long")
+    place = {int(v): k for k, v in enumerate(value.view(np.int64))}
+    found = [(place[r.a], place[r.b]) for r in simhash.links(prints, 4, one_key).collect()]
+    i, j = np.array(found).T
+    assert np.array_equal(simhash.least_linked(len(value), i, j), simhash.least_linked(len(value), a, b))
