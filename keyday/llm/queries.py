@@ -66,14 +66,15 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return encoding_digests(documents(spark, folder))
 
 
-def encoding_digests(docs: DataFrame) -> DataFrame:
+def encoding_digests(docs: DataFrame, *more: str) -> DataFrame:
+    """Digests of every text's tokens and of what they decode to; ``more`` may name "ids", the tokens themselves."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     encoded = docs.select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
     decoded = encoded.withColumn("bytes", byte_bpe.decode(F.col("ids"), ranks))
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("bytes", 256).alias("decoded_sha256"))
+        F.sha2("bytes", 256).alias("decoded_sha256"), *more)
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
