@@ -52,9 +52,9 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text, and prove by decoding that nothing was lost."""
+    """Encode every text: its token ids, and the proof by decoding that nothing was lost."""
     in_small_batches(spark)
-    return encoding_digests(docs)
+    return encoding_digests(docs, "ids")
 
 
 STAGES = [
