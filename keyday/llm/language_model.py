@@ -25,14 +25,15 @@ PART = 1 << 25
 FIRST, FURTHER = 8, 3
 #: Word counts that workers get as an exact table; the other words are looked up by a join.
 HEAD = 1_000_000
-#: Weight of the word before in a word's probability.
-BEFORE = 0.2
+#: How many words of evidence the next shorter context counts for: with one word before, with two, with three.
+SHORTER = (3000, 30, 5)
 END = np.uint64(0x5851F42D4C957F2D)
 START = np.uint64(0x14057B7EF767814F)
 #: Bytes of text whose n-grams a task counts at once, and whose n-grams are summed in one group.
 COUNTED, RANGE = 1 << 23, 1 << 24
 #: N-grams looked up at once.
 ASKED = 1 << 17
+NO_WORDS = pa.table({"gram": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,12 +42,14 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, starts[1:], END), starts + np.arange(len(starts))
 
 
-def pairs(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The hash of each token with the one before it."""
-    before = np.empty_like(words)
-    before[1:] = words[:-1]
-    before[starts[:-1]] = START
-    return mix(before * np.uint64(3) + mix(words))
+def ngrams(words: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+    """Hashes of each token alone, with the one before it, with the two before it, and so on."""
+    yield (grams := words)
+    for _ in SHORTER:
+        before = np.empty_like(words)
+        before[1:] = grams[:-1]
+        before[starts[:-1]] = START
+        yield (grams := mix(before * np.uint64(3) + mix(words)))
 
 
 def _summed(grams: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -64,28 +67,33 @@ def ngram_counts(texts: DataFrame, ranges: int) -> DataFrame:
     """How often each word occurs in the column ``text`` (gram, n), and the filter's segments (segment, bits).
 
     Tasks count what they read and send whole ranges of hashes, not single rows,
-    to be summed. Each range of words, then each range of pairs, is a segment of
-    the filter.
+    to be summed. Each range of words, then each range of pairs and of longer
+    n-grams, is a segment of the filter. Longer n-grams are told apart within
+    their range by 32 bits; that mistakes far fewer of them than the filter does.
     """
     edges = np.array([k * 2**64 // ranges for k in range(ranges)], np.uint64)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in (part for batch in batches for part in slices(batch["text"], COUNTED)):
             words, starts = tokens(texts)
-            for first, grams in ((0, words), (ranges, pairs(words, starts))):
+            for order, grams in enumerate(ngrams(words, starts)):
                 grams, n = _summed(grams)
                 cuts = np.append(np.searchsorted(grams, edges), len(grams))
                 used = np.flatnonzero(np.diff(cuts))
+                grams = grams.astype(np.uint32 if order else np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(first + used),
+                    [pa.array(order * ranges + used),
                      *(pa.array([x[cuts[k]:cuts[k + 1]].tobytes() for k in used], pa.binary())
                        for x in (grams, n.astype(np.uint32)))], ["segment", "grams", "n"])
 
     def summed(key: tuple, rows: pa.Table) -> pa.Table:
-        grams, n = _summed(*(np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("grams", np.uint64), ("n", np.uint32))))
         segment = key[0].as_py()
+        kinds = {"grams": np.uint64 if segment < ranges else np.uint32, "n": np.uint32}
+        grams, n = _summed(*(np.frombuffer(b"".join(rows[c].to_pylist()), kind) for c, kind in kinds.items()))
         bits = pa.table({"segment": [segment], "bits": [filled(grams, np.frexp(n)[1]).tobytes()]})
-        words = pa.table({"gram": grams.view(np.int64), "n": n.astype(np.int64)})[:0 if segment >= ranges else None]
+        if segment >= ranges:
+            return pa.concat_tables([bits, NO_WORDS], promote_options="default")
+        words = pa.table({"gram": grams.view(np.int64), "n": n.astype(np.int64)})
         return pa.concat_tables([bits, words], promote_options="default")
 
     return (texts.select("text").mapInArrow(counted, "segment long, grams binary, n binary")
@@ -94,7 +102,7 @@ def ngram_counts(texts: DataFrame, ranges: int) -> DataFrame:
 
 def _bits(grams: np.ndarray, entry: int, size: np.ndarray | np.uint64) -> Iterator[np.ndarray]:
     """Bits of an entry in segments of ``size`` bits: an array for each probe."""
-    first = mix(grams + np.uint64(entry * 0x9E3779B97F4A7C15 & 2**64 - 1))
+    first = mix(grams.astype(np.uint32) + np.uint64(entry * 0x9E3779B97F4A7C15 & 2**64 - 1))
     step = first >> np.uint64(40) | np.uint64(1)
     return ((first + np.uint64(k) * step) % size for k in range(FIRST if entry == 1 else FURTHER))
 
@@ -119,9 +127,9 @@ class Part:
 
     @classmethod
     def of(cls, segments: dict[int, bytes], ranges: int) -> "Part":
-        sizes = np.zeros(2 * ranges, np.uint64)
+        sizes = np.zeros((1 + len(SHORTER)) * ranges, np.uint64)
         sizes[list(segments)] = [8 * len(segments[k]) for k in segments]
-        starts = np.zeros(2 * ranges, np.uint64)
+        starts = np.zeros_like(sizes)
         starts[list(segments)] = np.cumsum([0, *(8 * len(x) for x in segments.values())])[:-1]
         return cls(starts, sizes, np.frombuffer(b"".join(segments.values()), np.uint8))
 
@@ -171,27 +179,41 @@ class Model:
     head: np.ndarray
     head_counts: np.ndarray
 
-    def levels(self, words: np.ndarray, both: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Levels of words and of pairs in the whole filter."""
-        grams = np.concatenate([words, both])
-        segment = (grams >> np.uint64(65 - self.ranges.bit_length())).astype(np.int64)
-        segment[len(words):] += self.ranges
-        level = np.zeros(len(grams), np.int64)
+    def levels(self, grams: list[np.ndarray]) -> list[np.ndarray]:
+        """Levels in the whole filter of words, of pairs, and of longer n-grams."""
+        cuts = np.cumsum([len(own) for own in grams])
+        asked = np.concatenate(grams)
+        segment = (asked >> np.uint64(65 - self.ranges.bit_length())).astype(np.int32)
+        for cut in cuts[:-1]:
+            segment[cut:] += self.ranges
+        level = np.zeros(len(asked), np.uint8)
         for part in map(_loaded, self.parts):
-            for k in range(0, len(grams), ASKED):
-                level[k:k + ASKED] += part.levels(segment[k:k + ASKED], grams[k:k + ASKED])
-        return level[:len(words)], level[len(words):]
+            for k in range(0, len(asked), ASKED):
+                level[k:k + ASKED] += part.levels(segment[k:k + ASKED], asked[k:k + ASKED]).astype(np.uint8)
+        return np.split(level, cuts[:-1])
 
     def log_probabilities(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """log10 probability of each token: its pair's share of the word before, smoothed by its own."""
-        count = lambda level: np.where(level > 1, 1.5 * 2.0 ** (level - 1), level)  # the middle of a level
-        single, place = np.unique(words, return_inverse=True)
-        both, spot = np.unique(pairs(words, starts), return_inverse=True)
-        own, shared = (count(level)[at] for level, at in zip(self.levels(single, both), (place, spot)))
-        context = np.append(0, own[:-1])[:len(own)]
-        context[starts[:-1]] = own[-1:]  # texts start as often as they end
-        share = np.where(context > 0, np.minimum(shared / np.maximum(context, 1), 1), 0)
-        return np.log10(BEFORE * share + (1 - BEFORE) * (own + 1) / (self.tokens + self.words + 1))
+        """log10 probability of each token after the three before it.
+
+        Each context's own counts are mixed with what the next shorter one says,
+        which weighs the less the more often the context was seen.
+        """
+        distinct, places = [], []
+        for grams in ngrams(words, starts):
+            grams, place = np.unique(grams, return_inverse=True)
+            distinct.append(grams)
+            places.append(place.astype(np.int32))
+        middle = np.array([0, 1, *(1.5 * 2.0 ** np.arange(1, 64))])  # of the counts that share a level
+        counts = (middle[level][place] for level, place in zip(self.levels(distinct), places))
+        before = next(counts)
+        texts = before[-1:]  # as many start as end
+        p = (before + 1) / (self.tokens + self.words + 1)
+        for weight, own in zip(SHORTER, counts):
+            context = np.append(0, before[:-1])[:len(own)]
+            context[starts[:-1]] = texts
+            p = (np.minimum(own, context) + weight * p) / (context + weight)
+            before = own
+        return np.log10(p)
 
 
 def train(texts: DataFrame) -> tuple[Model, DataFrame]:

@@ -160,12 +160,45 @@ def test_filter_of_several_parts_holds_every_ngram(spark, monkeypatch):
     texts = [" ".join(f"w{k * j % 9973}" for j in range(1, 400)) for k in range(1, 60)] * 2
     model, _ = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
     words, starts = language_model.tokens(pa.array(texts))
-    (single, n), (both, m) = (np.unique(x, return_counts=True) for x in (words, language_model.pairs(words, starts)))
-    assert len(model.parts) > 3
-    for level, count in zip(model.levels(single, both), (n, m)):
+    grams, counts = zip(*(np.unique(x, return_counts=True) for x in language_model.ngrams(words, starts)))
+    assert len(model.parts) > 3 and len(grams) == 4
+    for level, count in zip(model.levels(grams), counts):
         assert (level >= np.floor(np.log2(count)) + 1).all()
 
 
+def test_score_follows_the_smoothing_formula(spark):
+    """Against counts kept in plain dictionaries; all counts here stand for themselves in the filter."""
+    texts = ["a b c d", "a b c e", "b c d"]
+    model, words = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    padded = [["<", "<", "<", *t.split(), "."] for t in texts]
+    seen = [Counter(tuple(t[k - n:k + 1]) for t in padded for k in range(3, len(t))) for n in range(4)]
+    near = lambda n: {0: 0, 1: 1, 2: 3, 3: 3}.get(n, 6)  # the middle of a level: 2 and 3 share one, 4 to 7 the next
+
+    def log_probability(text):
+        total, text = 0.0, ["<", "<", "<", *text.split(), "."]
+        for k in range(3, len(text)):
+            p = (near(seen[0][text[k],]) + 1) / (model.tokens + model.words + 1)
+            for n, weight in enumerate(language_model.SHORTER, 1):
+                context = near(len(texts)) if k == 3 else near(seen[n - 1][tuple(text[k - n:k])])
+                p = (min(near(seen[n][tuple(text[k - n:k + 1])]), context) + weight * p) / (context + weight)
+            total += math.log10(p)
+        return total
+
+    docs = spark.createDataFrame([(t,) for t in [*texts, "", "c b a", "new a b c d"]], "text string").withColumn("own", F.col("text"))
+    for row in language_model.score(docs, model, words).collect():
+        assert row.score == pytest.approx(log_probability(row.own), abs=1e-6)
+
+
+def test_repeated_texts_score_higher(spark):
+    random = np.random.default_rng(5)
+    texts = [" ".join(f"w{k}" for k in random.integers(0, 500, 60)) for _ in range(200)]
+    texts += texts[:20]
+    model, words = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    rows = language_model.score(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), model, words).collect()
+    twice = {texts[k] for k in range(20)}
+    assert min(r.score for r in rows if texts[r.id] in twice) > max(r.score for r in rows if texts[r.id] not in twice)
+
+
 @pytest.mark.parametrize("border", [2**10, 2**12, 2**16])
 def test_order_minhash_of_texts_around_a_power_of_two(border):
     text = " ".join(f"word{k}" for k in range(border))[:border + 12].encode()
