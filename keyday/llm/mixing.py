@@ -14,10 +14,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyday.llm.tables import stored
+from keyday.operators.sizing import bounded_collect, broadcast_if_small
+
 #: Times that a document may be used.
 MOST = 3
-#: Membership patterns that are routed on their own; the documents of rarer ones count for their first source.
-PATTERNS = 2000
+#: Membership patterns that are routed on their own; each document of a rarer one counts for a random one of its sources.
+PATTERNS = 50_000
 #: Seeded hash ranges in which documents of like size are taken.
 RANGES = 1024
 
@@ -44,38 +47,61 @@ def route(sizes: Mapping[tuple, int], quotas: Mapping[Hashable, int], most: int
     end before any second use, and so on; a path may move words that other
     patterns have given to sources that those can serve as well.
     """
-    need, given = dict(quotas), defaultdict(int)
-    flow: dict[Hashable, dict[tuple, int]] = {s: defaultdict(int) for s in quotas}
+    network, given = _Network(quotas), defaultdict(int)
     for use in range(1, most + 1):
         for pattern, size in sizes.items():
-            while (room := use * size - given[pattern]) > 0 and (path := _path(pattern, need, flow)):
-                amount = min(room, need[path[-1][1]], *(flow[s][p] for (_, s), (p, _) in zip(path, path[1:])))
-                for (p, s), after in zip(path, [*path[1:], None]):
-                    flow[s][p] += amount
-                    if after:
-                        flow[s][after[0]] -= amount
-                need[path[-1][1]] -= amount
-                given[pattern] += amount
+            while (room := use * size - given[pattern]) > 0 and (path := network.path(pattern)):
+                given[pattern] += network.send(path, room)
     return dict(given)
 
 
-def _path(pattern, need, flow):
-    """Shortest way to a source in need: pairs of a pattern and the source it gives to."""
-    came, todo = {}, deque([(pattern, None)])
-    while todo:
-        giver, before = todo.popleft()
-        for source in giver:
-            if source in came:
-                continue
-            came[source] = (giver, before)
-            if need[source] > 0:
-                path = [(giver, source)]
-                while before is not None:
-                    path.append((came[before][0], before))
-                    before = came[before][1]
+class _Network:
+    """Words that patterns give to sources, and what each source still needs."""
+
+    def __init__(self, quotas: Mapping[Hashable, int]):
+        self.need = dict(quotas)
+        self.flow = defaultdict(int)  # by pattern and source
+        self.movable = {s: defaultdict(dict) for s in quotas}  # patterns that give to a source and could serve another
+        self.closed = set()  # full sources from which no words can be moved to one in need, now or later
+
+    def path(self, pattern: tuple) -> list[tuple] | None:
+        """Shortest way to a source in need: pairs of a pattern and the source it gives to."""
+        came = {s: ((pattern, s), None) for s in pattern if s not in self.closed}  # last step, and the steps before it
+        todo = deque(came)
+        while todo:
+            source = todo.popleft()
+            if self.need[source] > 0:
+                path, steps = [], came[source]
+                while steps:
+                    step, steps = steps
+                    path.append(step)
                 return path[::-1]
-            todo.extend((other, source) for other, words in flow[source].items() if words > 0 and other != giver)
-    return None
+            for other, givers in self.movable[source].items():
+                if givers and other not in came and other not in self.closed:
+                    came[other] = ((next(iter(givers)), other), came[source])
+                    todo.append(other)
+        self.closed.update(came)
+        return None
+
+    def send(self, path: list[tuple], room: int) -> int:
+        """Send what the path can carry, ``room`` words at most."""
+        moved = [(after[0], source) for (_, source), after in zip(path, path[1:])]
+        amount = min(room, self.need[path[-1][1]], *(self.flow[arc] for arc in moved))
+        for arc in path:
+            self._change(arc, amount)
+        for arc in moved:
+            self._change(arc, -amount)
+        self.need[path[-1][1]] -= amount
+        return amount
+
+    def _change(self, arc: tuple, amount: int) -> None:
+        pattern, source = arc
+        self.flow[arc] += amount
+        for other in pattern:
+            if other != source and self.flow[arc]:
+                self.movable[source][other][pattern] = True
+            elif other != source:
+                self.movable[source][other].pop(pattern, None)
 
 
 def mix(docs: DataFrame, quotas: Mapping[Hashable, int], seed: int = 0) -> DataFrame:
@@ -88,25 +114,28 @@ def mix(docs: DataFrame, quotas: Mapping[Hashable, int], seed: int = 0) -> DataF
     partial round every size class gives its share, picked by seeded hashes, and
     what a class can't match exactly passes on to the next smaller one. So the
     words taken miss the flow by about one small document. The same rows, quotas
-    and seed give the same mix.
+    and seed give the same mix. Sizes that are null count as 0. Columns of any other
+    name pass through; an empty table gives an empty mix.
     """
-    spark = docs.sparkSession
-    docs = docs.withColumn("size", F.col("size").cast("long")).withColumn("sources", F.coalesce("sources", F.array().cast("array<string>")))
-    docs = docs.withColumn("pattern", F.to_json(F.array_sort(F.array_distinct("sources"))))
+    sources = F.coalesce("sources", F.array().cast("array<string>"))
+    docs = docs.select(F.struct("*").alias("doc"), F.array_sort(F.array_distinct(sources)).alias("sources"),
+                       F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("size"),
+                       F.xxhash64(F.lit(seed), "key").alias("hash")).withColumn("pattern", F.to_json("sources"))
     sizes = docs.groupBy("pattern").agg(F.sum("size").alias("words"), F.first("sources").alias("sources"))
-    rare = [r["pattern"] for r in sizes.orderBy(F.desc("words"), "pattern").offset(PATTERNS).limit(1).collect()]
-    if rare:
-        frequent = sizes.orderBy(F.desc("words"), "pattern").limit(PATTERNS).select("pattern", F.lit(True).alias("frequent"))
-        docs = (docs.join(F.broadcast(frequent), "pattern", "left")
-                .withColumn("sources", F.when(F.col("frequent"), F.col("sources")).otherwise(F.slice("sources", 1, 1)))
-                .drop("frequent").withColumn("pattern", F.to_json(F.array_sort(F.array_distinct("sources")))))
-        sizes = docs.groupBy("pattern").agg(F.sum("size").alias("words"), F.first("sources").alias("sources"))
-    found = sorted(sizes.collect(), key=lambda r: r["pattern"])
-    flow = route({tuple(dict.fromkeys(r["sources"])): r["words"] for r in found}, quotas)
-    given = {r["pattern"]: flow.get(tuple(dict.fromkeys(r["sources"])), 0) for r in found}
+    found = bounded_collect(sizes, PATTERNS)
+    if found is None:
+        largest = sizes.orderBy(F.desc("words"), "pattern").limit(PATTERNS)
+        one = F.slice("sources", F.pmod(F.shiftright("hash", 10), F.size("sources")).cast("int") + 1, 1)
+        docs = (docs.join(broadcast_if_small(largest.select("pattern", F.lit(True).alias("own"))), "pattern", "left")
+                .withColumn("sources", F.when(F.col("own") | (F.size("sources") == 0), F.col("sources")).otherwise(one))
+                .withColumn("pattern", F.to_json("sources")))
+        found = docs.groupBy("pattern").agg(F.sum("size").alias("words"), F.first("sources").alias("sources")).collect()
+    found = sorted(found, key=lambda r: r["pattern"])
+    flow = route({tuple(r["sources"]): r["words"] for r in found}, quotas)
+    given = {r["pattern"]: flow.get(tuple(r["sources"]), 0) for r in found}
 
     docs = (docs.withColumn("class", F.floor(F.log2(F.greatest("size", F.lit(1)))).cast("int"))
-            .withColumn("range", F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(RANGES)).cast("int")))
+            .withColumn("range", F.pmod("hash", F.lit(RANGES)).cast("int")))
 
     def rounds(ranges: pd.DataFrame) -> pd.DataFrame:
         """Whole rounds, and how many hash ranges of each size class one more round takes."""
@@ -123,6 +152,5 @@ def mix(docs: DataFrame, quotas: Mapping[Hashable, int], seed: int = 0) -> DataF
 
     cuts = (docs.groupBy("pattern", "class", "range").agg(F.sum("size").alias("words"))
             .groupBy("pattern").applyInPandas(rounds, "pattern string, class int, whole long, cut int"))
-    return (docs.join(F.broadcast(cuts), ["pattern", "class"], "left")
-            .withColumn("uses", F.col("whole") + (F.col("range") < F.col("cut")).cast("int"))
-            .drop("pattern", "class", "range", "whole", "cut"))
+    uses = F.col("whole") + (F.col("range") < F.col("cut")).cast("int")
+    return docs.join(broadcast_if_small(stored(cuts, "cuts")), ["pattern", "class"], "left").select("doc.*", uses.alias("uses"))

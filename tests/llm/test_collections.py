@@ -44,6 +44,58 @@ def test_flow_repeats_as_little_as_it_can():
     assert mixing.route({("a",): 10}, {"a": 50}) == {("a",): 30}
 
 
+def test_flow_costs_no_more_than_a_linear_program():
+    """Least repetition while as many words as possible are given, for random overlapping sources."""
+    random = np.random.default_rng(8)
+    for _ in range(60):
+        names = "abcde"[:random.integers(2, 6)]
+        sizes = {tuple(s for s in names if random.random() < 0.5) or (names[0],): int(random.integers(0, 30)) for _ in range(7)}
+        quotas = {s: int(random.integers(0, 60)) for s in names}
+        given = mixing.route(sizes, quotas)
+        cost = sum(max(n - sizes[p], 0) + max(n - 2 * sizes[p], 0) for p, n in given.items())
+        assert (sum(given.values()), cost) == cheapest_flow(sizes, quotas)
+
+
+def cheapest_flow(sizes, quotas):
+    """Most words and least cost by Bellman-Ford, one cheapest path after another."""
+    arcs = []  # from, to, room, cost; each is followed by its reverse
+    for p, size in sizes.items():
+        arcs += [a for cost in range(3) for a in (["in", p, size, cost], [p, "in", 0, -cost])]
+        arcs += [a for s in p for a in ([p, s, 10**6, 0], [s, p, 0, 0])]
+    arcs += [a for s, n in quotas.items() for a in ([s, "out", n, 0], ["out", s, 0, 0])]
+    words = cost = 0
+    while True:
+        far, by = {"in": 0}, {}
+        changed = True
+        while changed:
+            changed = False
+            for k, (a, b, room, price) in enumerate(arcs):
+                if room and a in far and far[a] + price < far.get(b, 10**9):
+                    far[b], by[b], changed = far[a] + price, k, True
+        if "out" not in far:
+            return words, cost
+        path, at = [], "out"
+        while at != "in":
+            path.append(by[at])
+            at = arcs[by[at]][0]
+        amount = min(arcs[k][2] for k in path)
+        for k in path:
+            arcs[k][2] -= amount
+            arcs[k ^ 1][2] += amount
+        words, cost = words + amount, cost + amount * far["out"]
+
+
+def test_rare_patterns_serve_all_their_sources(spark, monkeypatch):
+    """Columns of the operator's own names pass through as well."""
+    monkeypatch.setattr(mixing, "PATTERNS", 3)
+    rows = [(k, ["a"] if k < 300 else ["a", "b", f"s{k % 40}"], 10, "p", k) for k in range(900)]
+    docs = spark.createDataFrame(rows, "key long, sources array<string>, size long, pattern string, range long")
+    quotas = {"a": 3000, "b": 1500, **{f"s{k}": 30 for k in range(40)}}
+    mixed = mixing.mix(docs, quotas).toPandas()
+    assert list(mixed.columns) == [*docs.columns, "uses"] and (mixed["range"] == mixed["key"]).all()
+    assert abs((mixed["uses"] * mixed["size"]).sum() - sum(quotas.values())) < 200
+
+
 def test_mix_reaches_quotas(spark):
     rows = [(k, ["a", "b", None][k % 3:k % 3 + 1 + (k % 5 == 0)], 1 + k % 40) for k in range(900)] + [(None, None, 5), (900, ["a"], 0)]
     docs = spark.createDataFrame(rows, "key long, sources array<string>, size long")
