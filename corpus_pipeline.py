@@ -46,7 +46,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source's share; a document that the mix uses several times comes as so many rows."""
-    uses, _ = mixed(sized(docs, F.expr(WHOLE)))
+    uses, _ = mixed(stored(sized(docs, F.expr(WHOLE)), "sizes"))
     return (uses.where("uses > 0").select("doc", F.explode(F.sequence(F.lit(1), F.col("uses").cast("int"))))
             .select("doc.*"))
 
