@@ -25,8 +25,8 @@ PART = 1 << 25
 FIRST, FURTHER = 8, 3
 #: Word counts that workers get as an exact table; the other words are looked up by a join.
 HEAD = 1_000_000
-#: How many words of evidence the next shorter context counts for: with one word before, with two, with three.
-SHORTER = (3000, 30, 5)
+#: How many words of evidence the next shorter context counts for: with one word before, with two.
+SHORTER = (3000, 30)
 END = np.uint64(0x5851F42D4C957F2D)
 START = np.uint64(0x14057B7EF767814F)
 #: Bytes of text whose n-grams a task counts at once, and whose n-grams are summed in one group.
@@ -193,7 +193,7 @@ class Model:
         return np.split(level, cuts[:-1])
 
     def log_probabilities(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after the three before it.
+        """log10 probability of each token after the two before it.
 
         Each context's own counts are mixed with what the next shorter one says,
         which weighs the less the more often the context was seen.

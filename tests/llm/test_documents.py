@@ -161,7 +161,7 @@ def test_filter_of_several_parts_holds_every_ngram(spark, monkeypatch):
     model, _ = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
     words, starts = language_model.tokens(pa.array(texts))
     grams, counts = zip(*(np.unique(x, return_counts=True) for x in language_model.ngrams(words, starts)))
-    assert len(model.parts) > 3 and len(grams) == 4
+    assert len(model.parts) > 3 and len(grams) == 3
     for level, count in zip(model.levels(grams), counts):
         assert (level >= np.floor(np.log2(count)) + 1).all()
 
