@@ -26,7 +26,7 @@ FIRST, FURTHER = 8, 3
 #: Word counts that workers get as an exact table; the other words are looked up by a join.
 HEAD = 1_000_000
 #: How many words of evidence the next shorter context counts for: with one word before, with two.
-SHORTER = (3000, 30)
+SHORTER = (3000, 6)
 END = np.uint64(0x5851F42D4C957F2D)
 START = np.uint64(0x14057B7EF767814F)
 #: Bytes of text whose n-grams a task counts at once, and whose n-grams are summed in one group.
