@@ -16,6 +16,7 @@ from keyday.functions.columns import id_cast, place_id_extract, strict_long
 from keyday.operators import search
 from keyday.operators.sizing import broadcast_if_small
 from keyday.operators.transforms import canonical_places, latest_profiles, users_transform
+from keyday.plans.warehouse import KEYS, Warehouse
 from keyday.session import new_work_dir
 from keyday.sources import archive
 
@@ -170,23 +171,37 @@ FROM starts WINDOW w AS (PARTITION BY user_id ORDER BY collected_at)
 """
 
 
-def profile_history(spark: SparkSession, folder: str) -> DataFrame:
+def _changes(fetches: DataFrame) -> DataFrame:
+    """The fetches whose profile differs from the account's fetch before."""
+    by_time = Window.partitionBy("user_id").orderBy("valid_from")
+    profile = F.struct(*[c for c in fetches.columns if c not in KEYS["profile_changes"]])
+    # The first fetch has none before it, which counts as a difference.
+    same = profile.eqNullSafe(F.lag(profile).over(by_time))
+    return fetches.withColumn("_same", same).where(~F.col("_same")).drop("_same")
+
+
+def profile_history(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Every version of each account's profile with the time it held, which the
-    insert-only user dimension discards. Written as a table and read back."""
-    fields = ["username", "user_location", "user_description", "verified", "verified_type"]
+    insert-only user dimension discards.
+
+    The table ``profile_changes`` keeps when each profile was first seen. ``work``
+    is the folder of an earlier run: its table is extended by changes that it lacks,
+    also those of late fetches, so a rerun adds nothing. Version numbers and end
+    times follow from the stored changes when they are read.
+    """
+    wh = Warehouse(spark, f"{work or new_work_dir(spark, 'profile-history')}/warehouse")
     users = archive.users(spark, folder).withColumn("id", id_cast("id"))
     raw = [F.col(c) for c in ("name", "location", "description", "verified", "verified_type")]
-    fetches = users_transform(search.first_per(users, ["id", "collected_at"], raw), keep=["collected_at"])
-    by_time = Window.partitionBy("user_id").orderBy("collected_at")
-    profile = F.struct(*fields)
-    starts = (fetches.withColumn("_same", profile.eqNullSafe(F.lag(profile).over(by_time)))
-              .where(~F.col("_same")))
-    versions = starts.select(
-        "user_id", F.row_number().over(by_time).alias("version"), F.col("collected_at").alias("valid_from"),
-        F.lead("collected_at").over(by_time).alias("valid_to"), *fields)
-    path = new_work_dir(spark, "profile-history")
-    versions.write.parquet(path)
-    return spark.read.parquet(path)
+    fetches = (users_transform(search.first_per(users, ["id", "collected_at"], raw), keep=["collected_at"])
+               .withColumnRenamed("collected_at", "valid_from"))
+    known = wh.read("profile_changes")
+    fetches = fetches.join(known, KEYS["profile_changes"], "left_anti").unionByName(known)
+    wh.insert_new("profile_changes", _changes(fetches))
+    by_time = Window.partitionBy("user_id").orderBy("valid_from")
+    return _changes(wh.read("profile_changes")).select(
+        "user_id", F.row_number().over(by_time).alias("version"), "valid_from",
+        F.lead("valid_from").over(by_time).alias("valid_to"),
+        "username", "user_location", "user_description", "verified", "verified_type")
 
 
 PLACE_ROLLUP_SQL = _STORED_SQL.replace("WITH", "WITH RECURSIVE", 1) + """

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyday.operators.sizing import BROADCAST_ROW_LIMIT, bounded_collect, broadcast_if_small
-from keyday.schemas import STAGING_TABLES, TOKEN_INDEX, WAREHOUSE_TABLES
+from keyday.schemas import PROFILE_CHANGES, STAGING_TABLES, TOKEN_INDEX, WAREHOUSE_TABLES
 
 # Tables stored with a ``day`` partition column (the post's UTC creation day).
 DAY_PARTITIONED = {"fact_tweets", "mapping_table", "token_index"}
@@ -41,10 +41,11 @@ KEYS = {
     "dim_places": ["place_id"],
     "mapping_table": ["tweet_id", "keyword_date"],
     "token_index": ["token", "tweet_id"],
+    "profile_changes": ["user_id", "valid_from"],
 }
 
 ALL_TABLES = {**STAGING_TABLES, **WAREHOUSE_TABLES}
-SCHEMAS = {**ALL_TABLES, "token_index": TOKEN_INDEX}
+SCHEMAS = {**ALL_TABLES, "token_index": TOKEN_INDEX, "profile_changes": PROFILE_CHANGES}
 
 # When a streamed fact was fetched; null for facts of other loads, which nothing replaces.
 FETCHED_AT = T.StructField("fetched_at", T.TimestampType())

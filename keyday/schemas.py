@@ -123,6 +123,17 @@ TOKEN_INDEX = T.StructType([
     T.StructField("tweet_id", T.LongType()),
 ])
 
+# An account's profile from the fetch on that first showed it.
+PROFILE_CHANGES = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("valid_from", T.TimestampType()),
+    T.StructField("username", S),
+    T.StructField("user_location", S),
+    T.StructField("user_description", S),
+    T.StructField("verified", T.BooleanType()),
+    T.StructField("verified_type", S),
+])
+
 STAGING_TABLES = {
     "staging_tweets": STAGING_TWEETS,
     "staging_places": STAGING_PLACES,
